@@ -1,0 +1,48 @@
+"""Bounded-memory frequency summaries.
+
+Heavy hitters use Misra-Gries summaries: each task keeps at most ``capacity``
+counters for its partition, the summaries are summed per term, and a term's
+summed counter undercounts its true total by at most ``T / (capacity + 1)``
+where ``T`` is the number of items.  Memory per task is bounded by the
+capacity plus one Arrow batch, however skewed or large the input.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
+    counters = pd.Series(dtype="int64")
+    for batch in batches:
+        counts = batch["item"].value_counts()
+        counters = counters.add(counts, fill_value=0).astype("int64")
+        if len(counters) > capacity:
+            # Subtract the (capacity+1)-th largest count from every counter and
+            # keep the positive ones; each subtraction of v removes at least
+            # (capacity+1)*v items, which bounds the total undercount.
+            cut = counters.nlargest(capacity + 1).iloc[-1]
+            counters = counters[counters > cut] - cut
+    yield pd.DataFrame(
+        {"item": counters.index.astype("object"), "count": counters.values.astype("int64")}
+    )
+
+
+def heavy_hitters(items: DataFrame, item_col: str, capacity: int) -> DataFrame:
+    """Summed Misra-Gries counters ``(item, est_count)`` for one column.
+
+    Every item whose true count exceeds ``T / (capacity + 1)`` is present, and
+    each ``est_count`` is within that bound below the true count.
+    """
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _misra_gries(batches, capacity)
+
+    summaries = items.select(F.col(item_col).alias("item")).mapInPandas(
+        summarise, "item string, count long"
+    )
+    return summaries.groupBy("item").agg(F.sum("count").alias("est_count"))
