@@ -24,33 +24,54 @@ def running_sum(
     order: Sequence[Column],
     value: Column,
     out_col: str,
+    inclusive: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over the rows before each row.
 
-    Rows before means earlier in ``order`` within the same group.  ``bucket``
-    must be non-decreasing in ``order`` within a group, and ``order`` must be
-    total (ties make the sum depend on how they are broken).
+    Rows before means earlier in ``order`` within the same group (and the row
+    itself when ``inclusive``).  ``bucket`` must be non-decreasing in
+    ``order`` within a group, and ``order`` must be total.
     """
+    return _running(df, group_cols, bucket, order, value, out_col, inclusive, "sum")
+
+
+def running_max(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    bucket: Column,
+    order: Sequence[Column],
+    value: Column,
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col``: the largest non-null ``value`` up to and including each row."""
+    return _running(df, group_cols, bucket, order, value, out_col, True, "max")
+
+
+def _running(df, group_cols, bucket, order, value, out_col, inclusive, how):
+    combine = F.sum if how == "sum" else F.max
     keyed = df.withColumn("_bucket", bucket).withColumn("_value", value)
     keys = [*group_cols, "_bucket"]
-    totals = keyed.groupBy(*keys).agg(F.sum("_value").alias("_bucket_total"))
-    by_bucket = Window.partitionBy(*group_cols).orderBy("_bucket")
+    totals = keyed.groupBy(*keys).agg(combine("_value").alias("_bucket_total"))
+    earlier_buckets = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = totals.select(
-        *keys,
-        (F.sum("_bucket_total").over(by_bucket) - F.col("_bucket_total")).alias(
-            "_bucket_offset"
-        ),
+        *keys, combine("_bucket_total").over(earlier_buckets).alias("_bucket_offset")
     )
+    last = 0 if inclusive else -1
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = keyed.withColumn(
-        "_local", F.coalesce(F.sum("_value").over(within), F.lit(0))
+        Window.unboundedPreceding, last
     )
-    return (
-        local.join(offsets, keys, "inner")
-        .withColumn(out_col, F.col("_bucket_offset") + F.col("_local"))
-        .drop("_bucket", "_value", "_local", "_bucket_offset")
+    local = keyed.withColumn("_local", combine("_value").over(within))
+    joined = local.join(offsets, keys, "inner")
+    if how == "sum":
+        result = F.coalesce(F.col("_bucket_offset"), F.lit(0)) + F.coalesce(
+            F.col("_local"), F.lit(0)
+        )
+    else:
+        result = F.greatest(F.col("_bucket_offset"), F.col("_local"))
+    return joined.withColumn(out_col, result).drop(
+        "_bucket", "_value", "_local", "_bucket_offset"
     )
 
 
