@@ -61,3 +61,45 @@ def duration_seconds(
     if zero_value is None:
         return seconds
     return F.when(seconds == 0, F.lit(zero_value).cast("bigint")).otherwise(seconds)
+
+
+EPOCH_DATE = "1970-01-01"
+
+
+def wall_clock_seconds(ts: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a zone-less time, on the wall clock."""
+    value = _col(ts)
+    days = F.datediff(F.to_date(value), F.lit(EPOCH_DATE).cast("date")).cast("bigint")
+    return days * 86400 + _second_of_day(value)
+
+
+def event_time(ts: Column | str) -> Column:
+    """A zoned timestamp whose UTC reading equals the zone-less wall clock.
+
+    Streaming watermarks and windows need a zoned type; with this mapping,
+    hour windows align with hours of the wall clock in any session zone.
+    """
+    return F.timestamp_seconds(wall_clock_seconds(ts))
+
+
+def wall_clock_from_event_time(ts: Column | str) -> Column:
+    """Inverse of :func:`event_time`, back to a zone-less timestamp."""
+    seconds = F.unix_seconds(_col(ts))
+    day = F.date_add(F.lit(EPOCH_DATE).cast("date"), F.floor(seconds / 86400).cast("int"))
+    second_of_day = F.pmod(seconds, F.lit(86400))
+    return F.make_timestamp_ntz(
+        F.year(day),
+        F.month(day),
+        F.dayofmonth(day),
+        (second_of_day / 3600).cast("int"),
+        ((second_of_day % 3600) / 60).cast("int"),
+        (second_of_day % 60).cast("int"),
+    )
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The zone-less time truncated to its whole hour."""
+    value = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(value), F.month(value), F.dayofmonth(value), F.hour(value), F.lit(0), F.lit(0)
+    )
