@@ -41,11 +41,15 @@ from hackney.functions.text import label_of, tokenize
 from hackney.operators.positions import dense_row_ids, positions
 from hackney.operators.sketches import heavy_hitters
 from hackney.sources.landing import raw_complaint_fields
-from hackney.sources.tables import read_complaints, read_landed_lines, read_stop_terms
+from hackney.session import run_dir
+from hackney.sources.tables import read_complaints, read_landed_lines, read_stop_terms, stage_parquet
 
 VOCABULARY_SIZE = 128
 MAX_STOP_TERMS = 100_000
 MAX_LABELS = 10_000
+# Relative standard deviation of distinct-count sketches (HLL++ with 2^13
+# registers): about 1.15%, so a 5% error is more than four deviations.
+DISTINCT_RSD = 0.015
 SPLIT_SEED = 1234
 TRAIN_FRACTION = 0.75
 # Buckets of the 32-bit split hash used to spread a label over many tasks.
@@ -89,9 +93,20 @@ def with_tokens(
     return remover.transform(raw).drop("_raw_tokens")
 
 
+def explode_terms(tokens: DataFrame, keep: Sequence[str] = (), tokens_col: str = "tokens") -> DataFrame:
+    """One row per token occurrence, with the ``keep`` columns.
+
+    ``explode_outer`` plus a null filter after it, rather than ``explode``:
+    with ``explode`` the optimizer infers a ``size(tokens) > 0`` filter and
+    pushes it, with the whole tokeniser, below any repartition.
+    """
+    exploded = tokens.select(*keep, F.explode_outer(tokens_col).alias("term"))
+    return exploded.where(F.col("term").isNotNull())
+
+
 def word_counts(tokens: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """Total occurrences of each term; a partial aggregate runs before the shuffle."""
-    terms = tokens.select(F.explode(tokens_col).alias("term"))
+    terms = explode_terms(tokens, (), tokens_col)
     return terms.groupBy("term").agg(F.count("*").alias("count"))
 
 
@@ -255,16 +270,45 @@ class Corpus:
     model: TfidfModel
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan is narrower.
+
+    A large input already arrives in many splits and is left alone; a few
+    big files (or one row group) would otherwise tokenise in a few tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def stage_tokens(tokens: DataFrame, path: str) -> DataFrame:
+    """Write the token table once and read it back.
+
+    Every later pass (N, word counts, vocabulary, document frequencies and
+    the vectors) then scans the staged arrays instead of re-running the
+    regex and stop-word removal, and their lineage starts at the copy.
+    """
+    return stage_parquet(tokens, path)
+
+
 def complaint_corpus(spark: SparkSession, tables_dir: str, k: int = VOCABULARY_SIZE,
-                     dedup: bool = False) -> Corpus:
+                     dedup: bool = False, stage_dir: str | None = None) -> Corpus:
     complaints = read_complaints(spark, tables_dir)
     if dedup:
         complaints = complaints.dropDuplicates()
     stops = stop_list(read_stop_terms(spark, tables_dir))
-    tokens = with_tokens(valid_complaints(complaints), stops)
+    tokens = with_tokens(spread(valid_complaints(complaints)), stops)
+    if stage_dir is not None:
+        tokens = stage_tokens(tokens, f"{stage_dir}/tokens")
     return Corpus(tokens, fit_tfidf(tokens, k))
 
 
+def staged_corpus(spark: SparkSession, tables_dir: str, dedup: bool = False) -> Corpus:
+    """The complaint corpus with its token table staged in a fresh run folder."""
+    return complaint_corpus(spark, tables_dir, dedup=dedup, stage_dir=run_dir(spark, "complaint-corpus"))
+
+
 def complaint_features(corpus: Corpus) -> DataFrame:
     vectors = tfidf_vectors(corpus.model, corpus.tokens)
     return vectors.select("complaint_id", "label", "features")
@@ -298,7 +342,7 @@ def complaint_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     stops = stop_list(read_stop_terms(spark, tables_dir))
-    return with_tokens(valid_complaints(read_complaints(spark, tables_dir)), stops)
+    return with_tokens(spread(valid_complaints(read_complaints(spark, tables_dir))), stops)
 
 
 def complaint_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,12 +354,12 @@ def complaint_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complaint_term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    corpus = complaint_corpus(spark, tables_dir)
+    corpus = staged_corpus(spark, tables_dir)
     return term_rows(corpus.model, corpus.tokens).select("complaint_id", "term_index", "count", "tf")
 
 
 def complaint_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = complaint_corpus(spark, tables_dir).model
+    model = staged_corpus(spark, tables_dir).model
     rows = [
         (i, term, df, idf)
         for i, (term, df, idf) in enumerate(zip(model.vocabulary, model.doc_freq, model.idf))
@@ -325,38 +369,41 @@ def complaint_document_frequency_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def complaint_tfidf_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    corpus = complaint_corpus(spark, tables_dir)
+    corpus = staged_corpus(spark, tables_dir)
     return term_rows(corpus.model, corpus.tokens).select("complaint_id", "label", "term_index", "weight")
 
 
 def complaint_tfidf_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return complaint_features(complaint_corpus(spark, tables_dir))
+    return complaint_features(staged_corpus(spark, tables_dir))
 
 
 def complaint_label_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = complaint_features(complaint_corpus(spark, tables_dir))
+    docs = complaint_features(staged_corpus(spark, tables_dir))
     return label_index(docs).select("label", "n_rows", "label_index")
 
 
 def complaint_distinct_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = complaint_features(complaint_corpus(spark, tables_dir))
+    docs = complaint_features(staged_corpus(spark, tables_dir))
     return docs.select("label").distinct()
 
 
 def complaint_stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = complaint_features(complaint_corpus(spark, tables_dir))
+    docs = complaint_features(staged_corpus(spark, tables_dir))
     return hash_split(docs).select("complaint_id", "label", "is_train")
 
 
 def complaint_split_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = complaint_features(complaint_corpus(spark, tables_dir))
+    docs = complaint_features(staged_corpus(spark, tables_dir))
     return exact_split(docs.select("complaint_id", "label")).select("complaint_id", "label", "is_train")
 
 
 def complaint_raw_line_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stops = stop_list(read_stop_terms(spark, tables_dir))
     fields = raw_complaint_fields(read_landed_lines(spark, tables_dir))
-    tokens = with_tokens(fields, stops, text_col="text")
+    tokens = stage_tokens(
+        with_tokens(spread(fields), stops, text_col="text"),
+        f"{run_dir(spark, 'raw-line-corpus')}/tokens",
+    )
     model = fit_tfidf(tokens, VOCABULARY_SIZE)
     return tfidf_vectors(model, tokens).select("file_name", "line_no", "label", "features")
 
@@ -364,7 +411,7 @@ def complaint_raw_line_features_job(spark: SparkSession, tables_dir: str) -> Dat
 def approx_vocabulary_heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-128 terms from per-task Misra-Gries summaries of 4096 counters:
     each estimate is within T/4097 of the true count."""
-    terms = _tokens(spark, tables_dir).select(F.explode("tokens").alias("term"))
+    terms = explode_terms(_tokens(spark, tables_dir))
     summary = heavy_hitters(terms, "term", capacity=4096)
     order = [F.col("est_count").desc(), F.col("item").asc()]
     top = summary.orderBy(*order).limit(VOCABULARY_SIZE)
@@ -374,7 +421,9 @@ def approx_vocabulary_heavy_hitters_job(spark: SparkSession, tables_dir: str) ->
 def approx_distinct_terms_per_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = _tokens(spark, tables_dir)
     rows = tokens.groupBy("label").agg(F.count("*").alias("n_rows"))
-    terms = tokens.select("label", F.explode("tokens").alias("term"))
-    distinct = terms.groupBy("label").agg(F.approx_count_distinct("term", 0.01).alias("_approx"))
+    terms = explode_terms(tokens, ["label"])
+    distinct = terms.groupBy("label").agg(
+        F.approx_count_distinct("term", DISTINCT_RSD).alias("_approx")
+    )
     joined = rows.join(distinct, "label", "left")
     return joined.select("label", "n_rows", F.coalesce("_approx", F.lit(0)).cast("bigint").alias("approx_terms"))

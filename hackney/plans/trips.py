@@ -25,7 +25,7 @@ from hackney.sources.tables import TRIP_COLUMNS, read_trips, read_vendor_map
 # Approximate aggregates: quantile rank error is at most n / PERCENTILE_ACCURACY,
 # and distinct counts have relative standard deviation DISTINCT_RSD.
 PERCENTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.015
 
 
 def enrich_trips(trips: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.plans.text import stop_list, valid_complaints, with_tokens
+from hackney.plans.text import explode_terms, stop_list, valid_complaints, with_tokens
 from hackney.session import run_dir
 from hackney.sources.tables import COMPLAINT_SCHEMA, read_stop_terms
 from hackney.streaming.runner import file_stream, run_available, snapshot_writer
@@ -20,7 +20,7 @@ def complaint_stream(spark: SparkSession, source_dir: str, glob: str = "complain
 
 def running_word_counts(complaints: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     tokens = with_tokens(valid_complaints(complaints), stop_words)
-    return tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(
+    return explode_terms(tokens).groupBy("term").agg(
         F.count("*").alias("count")
     )
 
