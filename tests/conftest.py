@@ -58,3 +58,9 @@ def odd() -> str:
 @pytest.fixture(params=["sf0.01", "odd"], scope="session")
 def tables(request) -> str:
     return os.path.join(data_root(), request.param)
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_properties(spark):
+    """The shared session, for Hypothesis tests (which reject function-scoped fixtures)."""
+    return spark
