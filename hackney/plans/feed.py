@@ -97,16 +97,22 @@ class IncrementalTripIngest:
 
     State lives under ``state_dir`` in the shared file system:
 
-    * ``commits/batch=N`` - one small JSON record per finished batch, naming
-      its files and the table version it produced.  A batch counts as done
-      only once its record is written (Spark commits the record atomically).
-    * ``table/v=N``       - the trip table after batch N.
+    * ``commits/batch=N``    - one small JSON record per finished batch, naming
+      its files.  A batch counts as done only once its record is written
+      (Spark commits the record atomically).
+    * ``winners/batch=N``    - the latest landed version of each id in batch N,
+      with its arrival, file and line.
     * ``quarantine/batch=N`` - lines rejected in batch N.
 
-    A stop at any point loses nothing: on restart the last record tells which
-    files are done, and an unfinished batch is rebuilt from the previous
-    version, overwriting its partial output, so every file applies once and
-    every rejected line is quarantined once.
+    A batch writes only its own rows, so its cost follows the size of its
+    files, not of the trip table.  The current table is the initial table
+    with every id that has a committed landed version replaced by the latest
+    one; because files are taken in arrival order, that is the table a
+    sequential merge of each batch would give.  A stop at any point loses
+    nothing: on restart the records tell which files are done, and an
+    unfinished batch is redone under the same number, overwriting its
+    partial output, so every file applies once and every rejected line is
+    quarantined once.
     """
 
     def __init__(self, spark: SparkSession, initial_trips_path: str, state_dir: str,
@@ -125,22 +131,29 @@ class IncrementalTripIngest:
                 return []
             raise
         return sorted(
-            ({"batch": r["batch"], "files": list(r["files"]), "version": r["version"]} for r in rows),
+            ({"batch": r["batch"], "files": list(r["files"])} for r in rows),
             key=lambda c: c["batch"],
         )
 
+    def _batch_paths(self, kind: str) -> list[str]:
+        return [f"{self.state_dir}/{kind}/batch={c['batch']}" for c in self._commits()]
+
     def current_table(self) -> DataFrame:
-        commits = self._commits()
-        if not commits:
-            return self.spark.read.parquet(self.initial_trips_path)
-        return self.spark.read.parquet(commits[-1]["version"])
+        base = self.spark.read.parquet(self.initial_trips_path).select(*TRIP_COLUMNS)
+        paths = self._batch_paths("winners")
+        if not paths:
+            return base
+        landed = self.spark.read.parquet(*paths)
+        winners = latest_per_key(landed, ["id"], latest_landed())
+        return replace_by_key(base, winners.select(*TRIP_COLUMNS), ["id"])
 
     def quarantine(self) -> DataFrame:
-        batches = [c["batch"] for c in self._commits()]
-        paths = [f"{self.state_dir}/quarantine/batch={b}" for b in batches]
+        paths = self._batch_paths("quarantine")
         if not paths:
-            return self.spark.createDataFrame([], "file_name string, line_no bigint, raw_line string, reason string")
-        return self.spark.read.parquet(*paths)
+            return self.spark.createDataFrame(
+                [], "file_name string, line_no bigint, raw_line string, reason string"
+            )
+        return self.spark.read.parquet(*paths).select(*landing.QUARANTINE_COLUMNS)
 
     def pending_files(self, lines: DataFrame) -> list[str]:
         """Trip files not yet committed, in order of arrival then name."""
@@ -176,15 +189,15 @@ class IncrementalTripIngest:
     def apply_batch(self, lines: DataFrame, files: list[str], commit: bool = True) -> None:
         commits = self._commits()
         number = commits[-1]["batch"] + 1 if commits else 1
-        batch_lines = lines.where(F.col("file_name").isin(files))
-        judged = landing.classify_trip_lines(batch_lines)
+        judged = landing.classify_trip_lines(lines.where(F.col("file_name").isin(files)))
+        staged = stage_outcomes(judged, f"{self.state_dir}/judged/batch={number}")
         write_parquet(
-            landing.rejected_lines(judged), f"{self.state_dir}/quarantine/batch={number}"
+            landing.rejected_lines(staged), f"{self.state_dir}/quarantine/batch={number}"
         )
-        version = f"{self.state_dir}/table/v={number}"
-        write_parquet(merge_trip_feed(self.current_table(), landing.accepted_trips(judged)), version)
+        winners = latest_per_key(landing.accepted_trips(staged), ["id"], latest_landed())
+        write_parquet(winners, f"{self.state_dir}/winners/batch={number}")
         if commit:
-            record = json.dumps({"batch": number, "files": files, "version": version})
+            record = json.dumps({"batch": number, "files": files})
             self.spark.read.json(
                 self.spark.sparkContext.parallelize([record], 1)
             ).write.mode("overwrite").json(f"{self.state_dir}/commits/batch={number}")
