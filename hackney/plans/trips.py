@@ -112,6 +112,16 @@ def vendor_trip_counts(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     return joined.groupBy("vendor").agg(F.count("*").alias("n_trips"))
 
 
+def vendor_daily_trip_counts(trips: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Usable joined trips, total distance and mean duration per vendor and date."""
+    joined = enrich_trips(usable_trips(join_vendors(trips, vendors, drop_null_vendor=True)))
+    return joined.groupBy("vendor", trip_date("start_ts").alias("trip_date")).agg(
+        F.count("*").alias("n_trips"),
+        F.sum("distance_km").alias("total_km"),
+        F.avg("duration_s").alias("mean_duration_s"),
+    )
+
+
 def hourly_distance_duration(trips: DataFrame) -> DataFrame:
     usable = enrich_trips(usable_trips(trips))
     return usable.groupBy(hour_of_day("start_ts").alias("hour_of_day")).agg(
@@ -409,6 +419,10 @@ def vendor_trip_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor_trip_summary(*_both(spark, tables_dir))
 
 
+def vendor_daily_trip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_daily_trip_counts(*_both(spark, tables_dir))
+
+
 def hourly_distance_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_distance_duration(_trips(spark, tables_dir))
 
