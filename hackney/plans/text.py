@@ -244,6 +244,18 @@ def hash_split(docs: DataFrame, key_col: str = "complaint_id", fraction: float =
     return docs.withColumn("is_train", split_hash_fraction(key_col, seed) < fraction)
 
 
+def sampled_split(docs: DataFrame, label_col: str = "label_index", fraction: float = TRAIN_FRACTION,
+                  seed: int = SPLIT_SEED) -> DataFrame:
+    """The original job's split: ``sampleBy`` at ``fraction`` per label.
+
+    Approximate, and dependent on partitioning; kept as an option for
+    comparison with the hash splits, which are repeatable.
+    """
+    labels = [r[0] for r in docs.select(label_col).distinct().collect()]
+    train = docs.sampleBy(label_col, {label: fraction for label in labels}, seed)
+    return train
+
+
 def exact_split(docs: DataFrame, label_col: str = "label", key_col: str = "complaint_id",
                 fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` train rows per label, chosen in hash order.
