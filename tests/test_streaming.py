@@ -28,9 +28,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("module,name,sql", JOBS, ids=[j[1] for j in JOBS])
-def test_stream_ends_equal_to_batch(spark, sf001, module, name, sql):
+def test_stream_ends_equal_to_batch(spark, tables, module, name, sql):
     job = getattr(module, f"{name}_job")
-    check_against_sql(job(spark, sf001), sf001, sql, ordered=name == "streaming_hourly_pickup_centroid")
+    check_against_sql(job(spark, tables), tables, sql, ordered=name == "streaming_hourly_pickup_centroid")
 
 
 def _land(df, folder, n_files, prefix):

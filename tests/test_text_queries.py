@@ -141,3 +141,50 @@ def test_weights_reproduce_predictions(spark, sf001):
             for c in range(n_classes)
         ]
         assert scores.index(max(scores)) == int(row.prediction)
+
+
+def test_except_test_set_equals_python_set_difference(spark, sf001):
+    got = classify.complaint_test_set_except_job(spark, sf001).collect()
+    features = text.complaint_tfidf_features_job(spark, sf001)
+    labels = text.label_list(text.label_index(features))
+    rows = text.hash_split(text.index_labels(features, labels)).collect()
+
+    def key(r):
+        return (r.label_index, r.features.size, tuple(r.features.indices), tuple(r.features.values))
+
+    train = {key(r) for r in rows if r.is_train}
+    expected = {key(r) for r in rows} - train
+    assert sorted(key(r) for r in got) == sorted(expected)
+
+
+def test_dedup_classifier_keeps_ids_on_one_side(spark, sf001):
+    trained = classify.classify_complaints(spark, sf001, dedup=True)
+    train_ids = {r.complaint_id for r in trained.train.select("complaint_id").collect()}
+    test_ids = {r.complaint_id for r in trained.test.select("complaint_id").collect()}
+    assert not train_ids & test_ids
+    features = trained.train.unionByName(trained.test)
+    assert features.count() == features.dropDuplicates(["complaint_id"]).count()
+    metrics = trained.metrics(spark).first()
+    if metrics.n_test >= 100:
+        assert metrics.accuracy >= 0.80
+
+
+def test_fit_on_train_uses_only_train_rows_for_features(spark, sf001):
+    trained = classify.classify_fit_on_train(spark, sf001)
+    metrics = trained.metrics(spark).first()
+    assert metrics.n_test == trained.test.count()
+    train_labels = {r.label for r in trained.train.select("label").distinct().collect()}
+    assert {r.label for r in trained.test.select("label").distinct().collect()} <= train_labels
+    assert metrics.n_classes == len(train_labels)
+    if metrics.n_test >= 100:
+        assert metrics.accuracy >= 0.80
+
+
+def test_confusion_counts_sum_to_test_rows(spark, sf001):
+    trained = classify.classify_complaints(spark, sf001)
+    counts = classify.confusion_counts(trained, spark).collect()
+    n_test = trained.test.count()
+    assert sum(r.n_rows for r in counts) == n_test
+    diagonal = sum(r.n_rows for r in counts if r.true_label == r.predicted_label)
+    if n_test >= 100:
+        assert diagonal >= 0.8 * n_test
