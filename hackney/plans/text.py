@@ -33,15 +33,15 @@ from pyspark.ml.feature import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.functions.hashing import split_hash, split_hash_fraction
 from hackney.functions.text import label_of, tokenize
 from hackney.operators.positions import dense_row_ids, positions
 from hackney.operators.sketches import heavy_hitters
-from hackney.sources.landing import raw_complaint_fields
 from hackney.session import run_dir
+from hackney.sources.landing import raw_complaint_fields
 from hackney.sources.tables import read_complaints, read_landed_lines, read_stop_terms, stage_parquet
 
 VOCABULARY_SIZE = 128

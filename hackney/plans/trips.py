@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.functions.geo import grid_cell, trip_distance_km
 from hackney.functions.time import duration_seconds, hour_of_day, month_start, trip_date
 from hackney.functions.udf import typed_udf
-from hackney.operators.filters import COORDINATE_COLUMNS, nonzero_coordinates, usable_trips
+from hackney.operators.filters import COORDINATE_COLUMNS, usable_trips
 from hackney.operators.joins import join_vendors
 from hackney.operators.ranking import first_per_group, longest_first, top_n, top_n_per_group
 from hackney.sources.tables import TRIP_COLUMNS, read_trips, read_vendor_map
