@@ -10,7 +10,7 @@ from hackney.functions.time import (
     parse_timestamp,
     trip_date,
 )
-from hackney.functions.udf import typed_udf
+from hackney.functions.udf import typed_udf, vectorized_udf
 
 __all__ = [
     "duration_seconds",
@@ -25,4 +25,5 @@ __all__ = [
     "tokenize",
     "trip_date",
     "typed_udf",
+    "vectorized_udf",
 ]

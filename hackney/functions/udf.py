@@ -32,3 +32,19 @@ def typed_udf(
         return pd.Series(out, dtype="object")
 
     return F.pandas_udf(apply, returnType=return_type)
+
+
+def vectorized_udf(
+    fn: Callable[..., pd.Series], return_type: T.DataType | str
+) -> Callable[..., Column]:
+    """Wrap a function of whole pandas Series as an Arrow-batched pandas UDF.
+
+    ``fn`` receives one Series per argument for a whole batch and returns a
+    Series of the same length, so NumPy does the per-row work; prefer it to
+    :func:`typed_udf` whenever the logic can be written over arrays.
+    """
+
+    def apply(*series: pd.Series) -> pd.Series:
+        return fn(*series)
+
+    return F.pandas_udf(apply, returnType=return_type)

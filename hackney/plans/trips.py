@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.functions.geo import grid_cell, trip_distance_km
 from hackney.functions.time import duration_seconds, hour_of_day, month_start, trip_date
-from hackney.functions.udf import typed_udf
+from hackney.functions.udf import typed_udf, vectorized_udf
 from hackney.operators.filters import COORDINATE_COLUMNS, usable_trips
 from hackney.operators.joins import join_vendors
 from hackney.operators.ranking import first_per_group, longest_first, top_n, top_n_per_group
@@ -359,18 +360,30 @@ def with_udf_column(
     return trips.withColumn(out_col, udf(*[F.col(c) for c in input_cols]))
 
 
-def _minutes_per_km(distance_km: float, duration_s: int) -> float | None:
-    """Pace in minutes per kilometre; None when it is undefined."""
-    if distance_km <= 0:
-        return None
-    return (duration_s / 60.0) / distance_km
+def with_vectorized_column(
+    trips: DataFrame,
+    fn: Callable[..., pd.Series],
+    input_cols: Sequence[str],
+    return_type: T.DataType | str,
+    out_col: str,
+) -> DataFrame:
+    """Apply a caller-supplied function of whole pandas Series as a batched UDF."""
+    udf = vectorized_udf(fn, return_type)
+    return trips.withColumn(out_col, udf(*[F.col(c) for c in input_cols]))
+
+
+def minutes_per_km(distance_km: pd.Series, duration_s: pd.Series) -> pd.Series:
+    """Pace in minutes per kilometre; null where the distance is not positive
+    or the duration is unknown."""
+    pace = (duration_s.astype("float64") / 60.0) / distance_km.where(distance_km > 0)
+    return pace.where(pace.notna(), None)
 
 
 def trip_pace(trips: DataFrame) -> DataFrame:
     """Example use of a caller-supplied function: pace of every usable trip."""
     enriched = enrich_trips(usable_trips(trips))
-    paced = with_udf_column(
-        enriched, _minutes_per_km, ["distance_km", "duration_s"], T.DoubleType(), "minutes_per_km"
+    paced = with_vectorized_column(
+        enriched, minutes_per_km, ["distance_km", "duration_s"], T.DoubleType(), "minutes_per_km"
     )
     return paced.select("id", "start_ts", "distance_km", "duration_s", "minutes_per_km")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.time import duration_seconds, parse_timestamp
 from hackney.operators.positions import running_max, running_sum
+from hackney.sources.tables import split_fields
 
 TRIP_FILE_PREFIX = "trips_"
 VENDOR_FILE_PREFIX = "trip_vendors_"
@@ -257,7 +258,7 @@ def raw_complaint_fields(lines: DataFrame) -> DataFrame:
     lower-cased; the text therefore stops at its first comma.
     """
     complaint_lines = lines.where(F.col("file_name").startswith(COMPLAINT_FILE_PREFIX))
-    split = complaint_lines.withColumn("_f", F.split(F.col("raw_line"), ",", -1))
+    split = complaint_lines.withColumn("_f", split_fields("raw_line"))
     kept = split.where(
         (F.size("_f") >= 3)
         & F.get(F.col("_f"), 0).startswith("201")

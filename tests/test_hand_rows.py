@@ -207,3 +207,23 @@ def test_haversine_laws(spark_session_for_properties, lon1, lat1, lon2, lat2):
     assert math.isclose(row.ab, row.ba, rel_tol=1e-9, abs_tol=1e-9)
     assert row.aa == 0.0
     assert 0.0 <= row.ab <= math.pi * 6371.0 + 1e-9
+
+
+def test_udf_forms_agree_and_keep_nulls(spark, hand_trips):
+    from hackney.plans.trips import enrich_trips, minutes_per_km, with_udf_column, with_vectorized_column
+
+    def scalar_pace(distance_km, duration_s):
+        return None if distance_km <= 0 else (duration_s / 60.0) / distance_km
+
+    enriched = enrich_trips(hand_trips)
+    a = with_udf_column(enriched, scalar_pace, ["distance_km", "duration_s"], "double", "p")
+    b = with_vectorized_column(enriched, minutes_per_km, ["distance_km", "duration_s"], "double", "p")
+    left = {r.id: r.p for r in a.collect()}
+    right = {r.id: r.p for r in b.collect()}
+    assert left.keys() == right.keys()
+    for key in left:
+        if left[key] is None:
+            assert right[key] is None
+        else:
+            assert math.isclose(left[key], right[key])
+    assert left[8] is None and left[1] == pytest.approx(20 / 9.451569, rel=1e-6)
