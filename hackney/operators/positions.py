@@ -86,6 +86,56 @@ def positions(
     return running_sum(df, group_cols, bucket, order, F.lit(1).cast("bigint"), out_col)
 
 
+# Sub-buckets over which the copies of one frequent key are spread.
+HOT_KEY_SALTS = 64
+TIE_SEED = 17
+
+
+def positions_spreading_ties(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    bucket: Column,
+    order_cols: Sequence[str],
+    out_col: str,
+    frequent: Sequence[tuple],
+) -> DataFrame:
+    """Like :func:`positions`, for orders whose ties are interchangeable rows.
+
+    ``frequent`` lists (group..., order...) keys known to repeat often, e.g.
+    from :func:`hackney.operators.sketches.frequent_keys`.  Each frequent key
+    gets a tier of its own inside its bucket, above the keys before it and
+    below the keys after it, and its copies are split over salted
+    sub-buckets with a seeded random tie-breaker.  The positions stay exact
+    and dense; only which copy gets which position is arbitrary.
+    """
+    if not frequent:
+        return positions(df, group_cols, bucket, [F.col(c) for c in order_cols], out_col)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    columns = [*group_cols, *order_cols]
+
+    def row_struct(names: Sequence[str]) -> Column:
+        return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(names)])
+
+    def literal_struct(values: Sequence[object], names: Sequence[str]) -> Column:
+        return F.struct(
+            *[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (v, c) in enumerate(zip(values, names))]
+        )
+
+    key = row_struct(order_cols)
+    full = row_struct(columns)
+    hot_order = F.array(*[literal_struct(k[len(group_cols):], order_cols) for k in frequent])
+    hot_full = F.array(*[literal_struct(k, columns) for k in frequent])
+    is_hot = F.array_contains(hot_full, full)
+    below = F.size(F.filter(hot_order, lambda k: k < key))
+    tie = F.rand(TIE_SEED)
+    spread = df.withColumn("_tie", tie).withColumn(
+        "_tier", below * 2 + is_hot.cast("int")
+    ).withColumn("_salt", F.when(is_hot, F.floor(F.col("_tie") * HOT_KEY_SALTS)).otherwise(0))
+    salted_bucket = F.struct(bucket.alias("b"), F.col("_tier").alias("t"), F.col("_salt").alias("s"))
+    order = [*[F.col(c) for c in order_cols], F.col("_salt"), F.col("_tie")]
+    return positions(spread, group_cols, salted_bucket, order, out_col).drop("_tie", "_tier", "_salt")
+
+
 def quantile_splits(
     df: DataFrame, column: str, rows_per_bucket: int = 1_000_000, rel_error: float = 0.001
 ) -> list[float]:
@@ -122,16 +172,21 @@ def bucketize(df: DataFrame, column: str, splits: list[float], out_col: str) ->
 
 
 def dense_row_ids(
-    df: DataFrame, order_col: str, out_col: str = "row_id", rows_per_bucket: int = 1_000_000
+    df: DataFrame, order_col: str, out_col: str = "row_id", rows_per_bucket: int = 1_000_000,
+    min_hot_share: float = 0.01,
 ) -> DataFrame:
     """Number rows densely 0..n-1 in ``order_col`` order.
 
     Equal values get consecutive ids in an arbitrary order among themselves.
-    The work is spread over quantile buckets of ``order_col``; no task sees
-    more than about one bucket.
+    The work is spread over quantile buckets of ``order_col``, and the copies
+    of any value holding ``min_hot_share`` of the rows are spread further, so
+    no task sees much more than one bucket.
     """
+    from hackney.operators.sketches import frequent_keys
+
     splits = quantile_splits(df, order_col, rows_per_bucket)
     bucketed = bucketize(df, order_col, splits, "_id_bucket")
-    return positions(
-        bucketed, [], F.col("_id_bucket"), [F.col(order_col)], out_col
+    hot = frequent_keys(df, [order_col], min_hot_share)
+    return positions_spreading_ties(
+        bucketed, [], F.col("_id_bucket"), [order_col], out_col, hot
     ).drop("_id_bucket")

@@ -32,7 +32,9 @@ def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.
     )
 
 
-def heavy_hitters(items: DataFrame, item_col: str, capacity: int) -> DataFrame:
+def heavy_hitters(
+    items: DataFrame, item_col: str, capacity: int, item_type: str = "string"
+) -> DataFrame:
     """Summed Misra-Gries counters ``(item, est_count)`` for one column.
 
     Every item whose true count exceeds ``T / (capacity + 1)`` is present, and
@@ -42,7 +44,37 @@ def heavy_hitters(items: DataFrame, item_col: str, capacity: int) -> DataFrame:
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _misra_gries(batches, capacity)
 
-    summaries = items.select(F.col(item_col).alias("item")).mapInPandas(
-        summarise, "item string, count long"
+    summaries = items.select(F.col(item_col).cast(item_type).alias("item")).mapInPandas(
+        summarise, f"item {item_type}, count long"
     )
     return summaries.groupBy("item").agg(F.sum("count").alias("est_count"))
+
+
+def frequent_keys(
+    df: DataFrame, key_cols: list[str], min_share: float = 0.01, capacity: int = 1000
+) -> list[tuple]:
+    """Keys (tuples of ``key_cols``) holding at least ``min_share`` of the rows.
+
+    One pass of per-task Misra-Gries summaries over a 64-bit hash of the key
+    finds the candidates; their exact counts come from a filter on those few
+    hashes.  At most ``1 / min_share`` keys are returned, so the list is
+    small whatever the data.
+    """
+    hashed = df.select(*key_cols, F.xxhash64(*key_cols).alias("_key_hash"))
+    n_rows = hashed.count()
+    if n_rows == 0:
+        return []
+    threshold = min_share * n_rows
+    candidates = heavy_hitters(hashed, "_key_hash", capacity, "bigint").where(
+        F.col("est_count") >= threshold - n_rows / (capacity + 1)
+    )
+    hashes = [r[0] for r in candidates.select("item").collect()]
+    if not hashes:
+        return []
+    exact = (
+        hashed.where(F.col("_key_hash").isin(hashes))
+        .groupBy(*key_cols)
+        .agg(F.count("*").alias("_n"))
+        .where(F.col("_n") >= threshold)
+    )
+    return [tuple(r[c] for c in key_cols) for r in exact.collect()]

@@ -38,8 +38,8 @@ from pyspark.sql import functions as F
 
 from hackney.functions.hashing import split_hash, split_hash_fraction
 from hackney.functions.text import label_of, tokenize
-from hackney.operators.positions import dense_row_ids, positions
-from hackney.operators.sketches import heavy_hitters
+from hackney.operators.positions import dense_row_ids, positions_spreading_ties
+from hackney.operators.sketches import frequent_keys, heavy_hitters
 from hackney.session import run_dir
 from hackney.sources.landing import raw_complaint_fields
 from hackney.sources.tables import read_complaints, read_landed_lines, read_stop_terms, stage_parquet
@@ -261,11 +261,13 @@ def exact_split(docs: DataFrame, label_col: str = "label", key_col: str = "compl
     """Exactly ``ceil(fraction * n)`` train rows per label, chosen in hash order.
 
     Positions in (hash, key) order are computed per bucket of the hash, so a
-    label holding a third of all rows is still spread over many tasks.
+    label holding a third of all rows is still spread over many tasks, and
+    the copies of a complaint repeated very often are spread further.
     """
     hashed = docs.withColumn("_h", split_hash(key_col, seed))
     bucket = F.shiftright(F.col("_h"), 32 - HASH_BUCKET_BITS)
-    placed = positions(hashed, [label_col], bucket, [F.col("_h"), F.col(key_col)], "_pos")
+    hot = frequent_keys(hashed, [label_col, "_h", key_col])
+    placed = positions_spreading_ties(hashed, [label_col], bucket, ["_h", key_col], "_pos", hot)
     sizes = docs.groupBy(label_col).agg(F.count("*").alias("_n"))
     with_size = placed.join(sizes, label_col)
     train = F.col("_pos") < F.ceil(F.col("_n") * F.lit(fraction))

@@ -227,3 +227,24 @@ def test_udf_forms_agree_and_keep_nulls(spark, hand_trips):
         else:
             assert math.isclose(left[key], right[key])
     assert left[8] is None and left[1] == pytest.approx(20 / 9.451569, rel=1e-6)
+
+
+def test_positions_stay_dense_when_one_key_holds_a_third_of_rows(spark):
+    from hackney.operators.sketches import frequent_keys
+
+    # Made-up ids for the test: id 42 is copied 600 times among 1200 rows.
+    ids = [42] * 600 + list(range(1000, 1600))
+    df = spark.createDataFrame([(i,) for i in ids], "complaint_id long").repartition(6)
+    assert frequent_keys(df, ["complaint_id"]) == [(42,)]
+    got = sorted((r.row_id, r.complaint_id) for r in dense_row_ids(df, "complaint_id", rows_per_bucket=100).collect())
+    assert got == list(enumerate(sorted(ids)))
+
+
+def test_exact_split_with_a_hot_copied_complaint(spark):
+    rows = [(7, "a")] * 400 + [(i, "a" if i % 2 else "b") for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "complaint_id long, label string").repartition(5)
+    split = text.exact_split(df)
+    counts = split.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.col("is_train").cast("int")).alias("t")).collect()
+    for row in counts:
+        assert row.t == math.ceil(0.75 * row.n)
+    assert split.count() == len(rows)
