@@ -14,4 +14,13 @@ The package is organised by role:
 * ``hackney.streaming`` - Structured Streaming versions of the running jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks (pandas UDFs, the per-partition sketch) are
+# shipped with their code rather than by module name, so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
