@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,20 @@ def trip_stream(spark: SparkSession, source_dir: str, glob: str = "trip_records*
     return file_stream(spark, source_dir, TRIP_SCHEMA, glob, max_files_per_trigger)
 
 
+def partitioned_vendor_map(vendors: DataFrame) -> DataFrame:
+    """The static side of the stream-static joins, prepared once per run.
+
+    Rows with a vendor are hash-partitioned by ``id`` into the session's
+    shuffle partitions and persisted on disk.  Each micro-batch then shuffles
+    only its own trips to meet the map; the map, which grows with the trips,
+    is neither rescanned nor reshuffled per batch.  Release it with
+    ``unpersist()`` when the stream stops.
+    """
+    n = int(vendors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mapped = vendors.select("id", "vendor").where(F.col("vendor").isNotNull())
+    return mapped.repartition(n, "id").persist(StorageLevel.DISK_ONLY)
+
+
 def running_hourly_centroid(trips: DataFrame) -> DataFrame:
     """Mean pickup position per hour of day; late rows count like any other."""
     return usable_trips(trips).groupBy(hour_of_day("start_ts").alias("hour_of_day")).agg(
@@ -100,17 +115,21 @@ def streaming_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -
 
 
 def streaming_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = trip_stream(spark, tables_dir)
-    return _run_snapshot(
-        spark, "stream-longest", running_longest_per_vendor(stream, read_vendor_map(spark, tables_dir))
-    )
+    vendors = partitioned_vendor_map(read_vendor_map(spark, tables_dir))
+    try:
+        stream = trip_stream(spark, tables_dir)
+        return _run_snapshot(spark, "stream-longest", running_longest_per_vendor(stream, vendors))
+    finally:
+        vendors.unpersist()
 
 
 def streaming_vendor_trip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stream = trip_stream(spark, tables_dir)
-    return _run_snapshot(
-        spark, "stream-vendor-counts", running_vendor_counts(stream, read_vendor_map(spark, tables_dir))
-    )
+    vendors = partitioned_vendor_map(read_vendor_map(spark, tables_dir))
+    try:
+        stream = trip_stream(spark, tables_dir)
+        return _run_snapshot(spark, "stream-vendor-counts", running_vendor_counts(stream, vendors))
+    finally:
+        vendors.unpersist()
 
 
 def streaming_trips_per_hour_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
