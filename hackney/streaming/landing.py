@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hackney.operators.merge import replace_by_key
+from hackney.operators.merge import latest_per_key, replace_by_key
+from hackney.plans.feed import latest_landed
 from hackney.session import run_dir
 from hackney.sources import landing
 from hackney.sources.tables import LANDED_LINES_SCHEMA, TRIP_COLUMNS, read_trips
-from hackney.streaming.runner import file_stream, per_batch_writer, run_available, snapshot_writer
+from hackney.streaming.runner import file_stream, per_batch_writer, run_available
 
 
 def landed_line_stream(spark: SparkSession, source_dir: str, glob: str = "landed_lines*.parquet",
@@ -60,21 +61,6 @@ class LandingIngestStream:
         return self.spark.read.parquet(f"{self.work_dir}/{name}").select(*columns)
 
 
-def latest_landed_versions(accepted: DataFrame) -> DataFrame:
-    """Streaming state: the latest landed version of every landed id.
-
-    The recency order (arrival, file name, line number) leads the struct, so
-    ``max`` keeps the latest whatever order batches arrive in, and a replayed
-    batch cannot change it.
-    """
-    version = F.struct(
-        F.col("arrived_at"), F.col("file_name"), F.col("line_no"),
-        *[F.col(c) for c in TRIP_COLUMNS if c != "id"],
-    )
-    latest = accepted.groupBy("id").agg(F.max(version).alias("v"))
-    return latest.select("id", *[F.col(f"v.{c}").alias(c) for c in TRIP_COLUMNS if c != "id"])
-
-
 def merged_trip_table(base: DataFrame, winners: DataFrame) -> DataFrame:
     """The trip table as of the winners: base rows of other ids plus winners."""
     return replace_by_key(base.select(*TRIP_COLUMNS), winners.select(*TRIP_COLUMNS), ["id"])
@@ -83,10 +69,13 @@ def merged_trip_table(base: DataFrame, winners: DataFrame) -> DataFrame:
 class TripUpsertStream:
     """Merge a stream of accepted landed trip rows into the trip table.
 
-    The stream maintains the latest landed version per id in checkpointed
-    state and replaces the ``winners`` snapshot after each batch.  The merged
-    table is the base table with those ids replaced; it is assembled when
-    read, so a batch costs the size of the feed, not of the trip table.
+    Each micro-batch writes its own latest version of every id it carries to
+    ``winners/batch=N``, replacing that batch's earlier output, so a replayed
+    batch changes nothing.  The merged table takes, per id, the latest version
+    over all batches (latest arrival, file name, line number, whatever order
+    the batches came in) and replaces that id's rows in the base table.  A
+    batch costs the size of the batch; no state grows with the feed, and the
+    trip table is assembled when read.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, work_dir: str):
@@ -95,12 +84,22 @@ class TripUpsertStream:
         self.work_dir = work_dir.rstrip("/")
 
     def run(self, accepted: DataFrame) -> None:
-        writer = snapshot_writer(latest_landed_versions(accepted), f"{self.work_dir}/winners")
-        run_available(writer, f"{self.work_dir}/checkpoint")
+        winners_dir = f"{self.work_dir}/winners"
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            winners = latest_per_key(batch, ["id"], latest_landed())
+            winners.write.mode("overwrite").parquet(f"{winners_dir}/batch={batch_id}")
+
+        run_available(per_batch_writer(accepted, write), f"{self.work_dir}/checkpoint")
 
     def table(self) -> DataFrame:
-        winners = self.spark.read.parquet(f"{self.work_dir}/winners")
-        return merged_trip_table(self.base, winners)
+        try:
+            landed = self.spark.read.parquet(f"{self.work_dir}/winners")
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return self.base.select(*TRIP_COLUMNS)
+        return merged_trip_table(self.base, latest_per_key(landed, ["id"], latest_landed()))
 
 
 # ---------------------------------------------------------------------------
