@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from hackney.plans.text import explode_terms, stop_list, valid_complaints, with_tokens
 from hackney.session import run_dir
 from hackney.sources.tables import COMPLAINT_SCHEMA, read_stop_terms
-from hackney.streaming.runner import file_stream, run_available, snapshot_writer
+from hackney.streaming.runner import (
+    delta_writer,
+    file_stream,
+    read_latest,
+    run_available,
+    snapshot_writer,
+)
 
 
 def complaint_stream(spark: SparkSession, source_dir: str, glob: str = "complaint_records*.parquet",
@@ -36,8 +42,13 @@ def _run(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
 
 
 def streaming_complaint_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running word counts; the vocabulary grows with the text, so batches
+    write only the terms they changed."""
     stops = stop_list(read_stop_terms(spark, tables_dir))
-    return _run(spark, "stream-words", running_word_counts(complaint_stream(spark, tables_dir), stops))
+    work = run_dir(spark, "stream-words")
+    counts = running_word_counts(complaint_stream(spark, tables_dir), stops)
+    run_available(delta_writer(counts, f"{work}/result"), f"{work}/checkpoint")
+    return read_latest(spark, f"{work}/result", ["term"]).select("term", "count")
 
 
 def streaming_complaint_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

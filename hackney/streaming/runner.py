@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from hackney.operators.ranking import first_per_group
+
 
 def file_stream(
     spark: SparkSession,
@@ -56,3 +59,24 @@ def per_batch_writer(
     result: DataFrame, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     return result.writeStream.outputMode("append").foreachBatch(write)
+
+
+def delta_writer(result: DataFrame, path: str) -> DataStreamWriter:
+    """Update-mode aggregate whose batches write only the keys they changed.
+
+    Batch N writes ``path/batch=N`` (replacing that batch's earlier output, so
+    a replay changes nothing).  A batch costs the number of keys it touched,
+    not the size of the whole result; read with :func:`read_latest`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return result.writeStream.outputMode("update").foreachBatch(write)
+
+
+def read_latest(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
+    """Each key's row from the latest batch written by :func:`delta_writer`."""
+    deltas = spark.read.parquet(path)
+    latest = first_per_group(deltas, key_cols, [F.col("batch").desc()])
+    return latest.drop("batch")

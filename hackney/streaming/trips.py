@@ -12,7 +12,14 @@ from hackney.operators.joins import join_vendors
 from hackney.plans.trips import enrich_trips
 from hackney.session import run_dir
 from hackney.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, read_vendor_map
-from hackney.streaming.runner import append_writer, file_stream, run_available, snapshot_writer
+from hackney.streaming.runner import (
+    append_writer,
+    delta_writer,
+    file_stream,
+    read_latest,
+    run_available,
+    snapshot_writer,
+)
 
 
 def trip_stream(spark: SparkSession, source_dir: str, glob: str = "trip_records*.parquet",
@@ -133,7 +140,12 @@ def streaming_vendor_trip_counts_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def streaming_trips_per_hour_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_snapshot(spark, "stream-hour-windows", hourly_windows(trip_stream(spark, tables_dir)))
+    """Hour windows grow with the time span, so batches write only the
+    windows they changed."""
+    work = run_dir(spark, "stream-hour-windows")
+    windows = hourly_windows(trip_stream(spark, tables_dir))
+    run_available(delta_writer(windows, f"{work}/result"), f"{work}/checkpoint")
+    return read_latest(spark, f"{work}/result", ["window_start"]).select("window_start", "n_rows", "mean_cost")
 
 
 def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:

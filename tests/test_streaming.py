@@ -106,3 +106,22 @@ def test_watermark_drops_only_late_rows(spark, sf001):
     for row in result:
         assert row.n_rows <= exact[row.window_start]
         assert (row.window_end - row.window_start).total_seconds() == 3600
+
+
+def test_delta_results_survive_restart(spark, sf001):
+    from hackney.streaming.runner import delta_writer, read_latest
+
+    source = run_dir(spark, "landing-trips-delta")
+    work = run_dir(spark, "restart-delta")
+    first, second = _split(read_trips(spark, sf001), fraction_seed=11)
+    _land(first, source, 3, "trip_records")
+
+    def run_once():
+        stream = tstream.trip_stream(spark, source, glob="*.parquet")
+        run_available(delta_writer(tstream.hourly_windows(stream), f"{work}/windows"), f"{work}/c")
+
+    run_once()
+    _land(second, source, 2, "trip_records")
+    run_once()
+    got = read_latest(spark, f"{work}/windows", ["window_start"]).select("window_start", "n_rows", "mean_cost")
+    assert_same_rows(got.collect(), tstream.hourly_windows(read_trips(spark, sf001)).collect())
