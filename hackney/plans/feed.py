@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,36 +43,57 @@ class IngestResult:
 def ingest_trip_lines(lines: DataFrame, out_dir: str) -> IngestResult:
     """Parse landed trip lines and write typed rows and the quarantine.
 
-    ``out_dir/trips`` receives accepted rows and ``out_dir/quarantine`` the
-    rejected lines with their reason; both are read back.
+    One scan of the lines and one write: ``out_dir/lines`` is partitioned by
+    outcome, so ``outcome=accepted`` is the typed trip table and
+    ``outcome=rejected`` the quarantine with its reasons.
     """
     judged = landing.classify_trip_lines(lines)
-    staged = stage_outcomes(judged, f"{out_dir}/judged")
-    accepted = write_read(landing.accepted_trips(staged), f"{out_dir}/trips")
-    rejected = write_read(landing.rejected_lines(staged), f"{out_dir}/quarantine")
-    return IngestResult(accepted, rejected)
+    return write_outcomes(
+        judged, f"{out_dir}/lines", landing.TRIP_INGEST_COLUMNS, landing.TRIP_INGEST_SCHEMA
+    )
 
 
 def ingest_vendor_lines(lines: DataFrame, out_dir: str) -> IngestResult:
     """Parse landed vendor lines; see :func:`ingest_trip_lines`."""
     judged = landing.classify_vendor_lines(lines)
-    staged = stage_outcomes(judged, f"{out_dir}/judged")
-    accepted = write_read(landing.accepted_vendors(staged), f"{out_dir}/vendors")
-    rejected = write_read(
-        staged.where(F.col("outcome") == "rejected").select(*landing.QUARANTINE_COLUMNS),
-        f"{out_dir}/quarantine",
+    return write_outcomes(
+        judged, f"{out_dir}/lines", landing.VENDOR_INGEST_COLUMNS, landing.VENDOR_INGEST_SCHEMA
     )
-    return IngestResult(accepted, rejected)
 
 
-def stage_outcomes(judged: DataFrame, path: str) -> DataFrame:
-    """Write judged lines once, partitioned by outcome, and read them back."""
-    judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return judged.sparkSession.read.parquet(path)
+def write_outcomes(judged: DataFrame, path: str, accepted_cols, accepted_schema) -> IngestResult:
+    """Write accepted and rejected lines in one pass, partitioned by outcome.
+
+    Accepted rows keep their typed fields and drop the raw line; rejected rows
+    keep the raw line and reason and drop the typed fields.  Blank and header
+    lines are not written.
+    """
+    accepted = F.col("outcome") == "accepted"
+    origin = {"file_name", "line_no", "arrived_at"}
+    kept = judged.where(F.col("outcome").isin("accepted", "rejected")).select(
+        *[c if c in origin else F.when(accepted, F.col(c)).alias(c) for c in accepted_cols],
+        F.when(~accepted, F.col("raw_line")).alias("raw_line"),
+        "reason",
+        "outcome",
+    )
+    kept.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    spark = judged.sparkSession
+    return IngestResult(
+        read_partition(spark, f"{path}/outcome=accepted", accepted_schema).select(*accepted_cols),
+        read_partition(spark, f"{path}/outcome=rejected", landing.QUARANTINE_SCHEMA).select(
+            *landing.QUARANTINE_COLUMNS
+        ),
+    )
 
 
-def write_read(df: DataFrame, path: str) -> DataFrame:
-    return stage_parquet(df, path)
+def read_partition(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One outcome's rows; empty with ``schema`` when no line had it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def merge_trip_feed(trips: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -189,12 +211,11 @@ class IncrementalTripIngest:
     def apply_batch(self, lines: DataFrame, files: list[str], commit: bool = True) -> None:
         commits = self._commits()
         number = commits[-1]["batch"] + 1 if commits else 1
-        judged = landing.classify_trip_lines(lines.where(F.col("file_name").isin(files)))
-        staged = stage_outcomes(judged, f"{self.state_dir}/judged/batch={number}")
-        write_parquet(
-            landing.rejected_lines(staged), f"{self.state_dir}/quarantine/batch={number}"
+        batch = ingest_trip_lines(
+            lines.where(F.col("file_name").isin(files)), f"{self.state_dir}/ingest/batch={number}"
         )
-        winners = latest_per_key(landing.accepted_trips(staged), ["id"], latest_landed())
+        write_parquet(batch.rejected, f"{self.state_dir}/quarantine/batch={number}")
+        winners = latest_per_key(batch.accepted, ["id"], latest_landed())
         write_parquet(winners, f"{self.state_dir}/winners/batch={number}")
         if commit:
             record = json.dumps({"batch": number, "files": files})

@@ -15,10 +15,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.functions.time import duration_seconds, parse_timestamp
 from hackney.operators.positions import running_max, running_sum
-from hackney.sources.tables import split_fields
+from hackney.sources.tables import (
+    LANDED_LINES_SCHEMA,
+    TRIP_SCHEMA,
+    VENDOR_MAP_SCHEMA,
+    split_fields,
+)
 
 TRIP_FILE_PREFIX = "trips_"
 VENDOR_FILE_PREFIX = "trip_vendors_"
@@ -120,6 +126,18 @@ TRIP_INGEST_COLUMNS = (
     "file_name", "line_no", "arrived_at",
 )
 QUARANTINE_COLUMNS = ("file_name", "line_no", "raw_line", "reason")
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("raw_line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+ORIGIN_FIELDS = [
+    f for f in LANDED_LINES_SCHEMA.fields if f.name in ("file_name", "line_no", "arrived_at")
+]
+TRIP_INGEST_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, *ORIGIN_FIELDS])
 
 
 def accepted_trips(judged: DataFrame) -> DataFrame:
@@ -158,6 +176,7 @@ def classify_vendor_lines(lines: DataFrame) -> DataFrame:
 
 
 VENDOR_INGEST_COLUMNS = ("id", "vendor", "file_name", "line_no", "arrived_at")
+VENDOR_INGEST_SCHEMA = T.StructType([*VENDOR_MAP_SCHEMA.fields, *ORIGIN_FIELDS])
 
 
 def accepted_vendors(judged: DataFrame) -> DataFrame:
