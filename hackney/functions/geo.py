@@ -22,13 +22,17 @@ def haversine_km(
     """Haversine distance in km between two points given in degrees.
 
     Longitude comes first.  ``a`` is capped at 1 so that rounding can never
-    make ``sqrt(1 - a)`` NaN; a null coordinate gives a null distance.
+    make ``sqrt(1 - a)`` NaN; a null (or NaN) coordinate gives a null
+    distance, so the result is never NaN.
     """
     lam1, phi1 = F.radians(_col(lon1)), F.radians(_col(lat1))
     lam2, phi2 = F.radians(_col(lon2)), F.radians(_col(lat2))
     half_dlat = F.sin((phi2 - phi1) / 2)
     half_dlon = F.sin((lam2 - lam1) / 2)
     a = half_dlat * half_dlat + F.cos(phi1) * F.cos(phi2) * half_dlon * half_dlon
+    # NaN sorts above every number in Spark, so it must become null before
+    # the cap, or a garbage coordinate would read as half the globe.
+    a = F.nanvl(a, F.lit(None).cast("double"))
     a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2 * radius_km) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 

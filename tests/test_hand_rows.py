@@ -248,3 +248,9 @@ def test_exact_split_with_a_hot_copied_complaint(spark):
     for row in counts:
         assert row.t == math.ceil(0.75 * row.n)
     assert split.count() == len(rows)
+
+
+def test_distance_is_null_not_nan_for_garbage_coordinates(spark):
+    df = spark.createDataFrame([(float("nan"), 40.0, -74.0, 40.5), (None, 40.0, -74.0, 40.5)], "a double, b double, c double, d double")
+    rows = df.select(haversine_km("a", "b", "c", "d").alias("km")).collect()
+    assert [r.km for r in rows] == [None, None]
