@@ -110,6 +110,29 @@ def merge_vendor_feed(vendors: DataFrame, accepted: DataFrame) -> DataFrame:
     return replace_by_key(vendors.select("id", "vendor"), winners.select("id", "vendor"), ["id"])
 
 
+def feed_corrections(trips: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Accepted landed lines whose id is already a trip, beside what they replace.
+
+    The trip table is first narrowed to the landed ids with a semi-join, so
+    only those ids are aggregated: row count, fare range and latest end time.
+    """
+    landed_ids = accepted.select("id").distinct()
+    existing = (
+        trips.join(landed_ids, "id", "left_semi")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("n_existing"),
+            F.min("cost").alias("old_cost_min"),
+            F.max("cost").alias("old_cost_max"),
+            F.max("end_ts").alias("old_end_ts_max"),
+        )
+    )
+    return accepted.join(existing, "id").select(
+        "file_name", "line_no", "id", "n_existing", "old_cost_min", "old_cost_max",
+        "old_end_ts_max", F.col("cost").alias("new_cost"), F.col("end_ts").alias("new_end_ts"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Incremental ingestion with a durable commit log.
 
@@ -268,6 +291,11 @@ def trip_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_parquet(merged, f"{out}/trip_records")
 
 
+def trip_feed_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = landing.classify_trip_lines(read_landed_lines(spark, tables_dir))
+    return feed_corrections(read_trips(spark, tables_dir), landing.accepted_trips(judged))
+
+
 def vendor_map_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "vendor-upsert")
     ingested = ingest_vendor_lines(read_landed_lines(spark, tables_dir), out)

@@ -20,6 +20,7 @@ FEED = [
     "vendor_csv_ingest",
     "landing_file_audit",
     "trip_feed_late_lines",
+    "trip_feed_corrections",
     "complaint_raw_field_split",
     "trip_feed_upsert",
     "vendor_map_upsert",
