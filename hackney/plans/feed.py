@@ -148,6 +148,8 @@ class IncrementalTripIngest:
     * ``winners/batch=N``    - the latest landed version of each id in batch N,
       with its arrival, file and line.
     * ``quarantine/batch=N`` - lines rejected in batch N.
+    * ``base/v=N``           - a compacted table folding every delta up to N,
+      recorded by a commit of its own (see :meth:`compact`).
 
     A batch writes only its own rows, so its cost follows the size of its
     files, not of the trip table.  The current table is the initial table
@@ -175,31 +177,74 @@ class IncrementalTripIngest:
             if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return []
             raise
-        return sorted(
-            ({"batch": r["batch"], "files": list(r["files"])} for r in rows),
-            key=lambda c: c["batch"],
-        )
+        commits = []
+        for r in rows:
+            record = r.asDict()
+            commits.append(
+                {
+                    "batch": record["batch"],
+                    "files": list(record.get("files") or []),
+                    "base": record.get("base"),
+                }
+            )
+        return sorted(commits, key=lambda c: c["batch"])
+
+    def _next_number(self, commits: list[dict]) -> int:
+        return commits[-1]["batch"] + 1 if commits else 1
 
-    def _batch_paths(self, kind: str) -> list[str]:
-        return [f"{self.state_dir}/{kind}/batch={c['batch']}" for c in self._commits()]
+    def _base(self, commits: list[dict]) -> tuple[str, int]:
+        """The latest compacted base table and the last batch folded into it."""
+        for commit in reversed(commits):
+            if commit["base"]:
+                return commit["base"], commit["batch"]
+        return self.initial_trips_path, 0
 
     def current_table(self) -> DataFrame:
-        base = self.spark.read.parquet(self.initial_trips_path).select(*TRIP_COLUMNS)
-        paths = self._batch_paths("winners")
+        commits = self._commits()
+        base_path, folded = self._base(commits)
+        base = self.spark.read.parquet(base_path).select(*TRIP_COLUMNS)
+        paths = [
+            f"{self.state_dir}/winners/batch={c['batch']}"
+            for c in commits
+            if c["batch"] > folded and not c["base"]
+        ]
         if not paths:
             return base
         landed = self.spark.read.parquet(*paths)
         winners = latest_per_key(landed, ["id"], latest_landed())
         return replace_by_key(base, winners.select(*TRIP_COLUMNS), ["id"])
 
+    def compact(self) -> None:
+        """Fold the committed deltas into a new base table.
+
+        The new base is written first and recorded after, as a commit of its
+        own, so a stop during compaction leaves the previous base and deltas
+        in force.  Later batches keep writing deltas on top of the new base.
+        """
+        commits = self._commits()
+        number = self._next_number(commits)
+        path = f"{self.state_dir}/base/v={number}"
+        write_parquet(self.current_table(), path)
+        self._record({"batch": number, "files": [], "base": path})
+
     def quarantine(self) -> DataFrame:
-        paths = self._batch_paths("quarantine")
+        paths = [
+            f"{self.state_dir}/quarantine/batch={c['batch']}"
+            for c in self._commits()
+            if not c["base"]
+        ]
         if not paths:
             return self.spark.createDataFrame(
                 [], "file_name string, line_no bigint, raw_line string, reason string"
             )
         return self.spark.read.parquet(*paths).select(*landing.QUARANTINE_COLUMNS)
 
+    def _record(self, commit: dict) -> None:
+        record = json.dumps(commit)
+        self.spark.read.json(self.spark.sparkContext.parallelize([record], 1)).write.mode(
+            "overwrite"
+        ).json(f"{self.state_dir}/commits/batch={commit['batch']}")
+
     def pending_files(self, lines: DataFrame) -> list[str]:
         """Trip files not yet committed, in order of arrival then name."""
         done = {f for c in self._commits() for f in c["files"]}
@@ -232,8 +277,7 @@ class IncrementalTripIngest:
         return done
 
     def apply_batch(self, lines: DataFrame, files: list[str], commit: bool = True) -> None:
-        commits = self._commits()
-        number = commits[-1]["batch"] + 1 if commits else 1
+        number = self._next_number(self._commits())
         batch = ingest_trip_lines(
             lines.where(F.col("file_name").isin(files)), f"{self.state_dir}/ingest/batch={number}"
         )
@@ -241,10 +285,7 @@ class IncrementalTripIngest:
         winners = latest_per_key(batch.accepted, ["id"], latest_landed())
         write_parquet(winners, f"{self.state_dir}/winners/batch={number}")
         if commit:
-            record = json.dumps({"batch": number, "files": files})
-            self.spark.read.json(
-                self.spark.sparkContext.parallelize([record], 1)
-            ).write.mode("overwrite").json(f"{self.state_dir}/commits/batch={number}")
+            self._record({"batch": number, "files": files, "base": None})
 
 
 # ---------------------------------------------------------------------------
@@ -305,13 +346,14 @@ def vendor_map_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_landing_ingest_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental ingest one file per batch, stop after the first
-    batch, restart and finish; return the final trip table."""
+    batch and compact, restart and finish; return the final trip table."""
     from hackney.sources.tables import table_path
 
     state = run_dir(spark, "incremental-ingest")
     lines = read_landed_lines(spark, tables_dir)
     first = IncrementalTripIngest(spark, table_path(tables_dir, "trip_records"), state)
     first.run(lines, max_batches=1)
+    first.compact()
     resumed = IncrementalTripIngest(spark, table_path(tables_dir, "trip_records"), state)
     resumed.run(lines)
     return resumed.current_table()

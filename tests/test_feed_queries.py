@@ -98,6 +98,7 @@ def test_incremental_ingest_survives_restarts(spark, sf001):
     files = ingest.pending_files(lines)
     assert len(files) >= 2
     assert ingest.run(lines, max_batches=1) == 1
+    ingest.compact()
     # A stop inside the next batch: its outputs are written but never committed.
     feed.IncrementalTripIngest(spark, initial, state).apply_batch(lines, files[1:2], commit=False)
     resumed = feed.IncrementalTripIngest(spark, initial, state)
@@ -105,6 +106,9 @@ def test_incremental_ingest_survives_restarts(spark, sf001):
     resumed.run(lines)
     assert resumed.pending_files(lines) == []
     assert resumed.run(lines) == 0
+    before = resumed.current_table().collect()
+    resumed.compact()
+    assert_same_rows(resumed.current_table().collect(), before)
     expected = feed.trip_feed_upsert_job(spark, sf001)
     assert_same_rows(resumed.current_table().collect(), expected.collect())
     quarantine = feed.trip_line_quarantine_job(spark, sf001)
