@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hackney.session import shared_dir
+
 
 def running_sum(
     df: DataFrame,
@@ -131,6 +133,11 @@ def positions_spreading_ties(
     spread = df.withColumn("_tie", tie).withColumn(
         "_tier", below * 2 + is_hot.cast("int")
     ).withColumn("_salt", F.when(is_hot, F.floor(F.col("_tie") * HOT_KEY_SALTS)).otherwise(0))
+    # The random tie-breaker feeds two branches (bucket totals and the windows
+    # inside buckets); a reliable checkpoint pins one copy of it, so a stage
+    # recomputed after a lost executor cannot draw different values.
+    shared_dir(df.sparkSession)
+    spread = spread.checkpoint()
     salted_bucket = F.struct(bucket.alias("b"), F.col("_tier").alias("t"), F.col("_salt").alias("s"))
     order = [*[F.col(c) for c in order_cols], F.col("_salt"), F.col("_tie")]
     return positions(spread, group_cols, salted_bucket, order, out_col).drop("_tie", "_tier", "_salt")
