@@ -24,11 +24,11 @@ from hackney.sources.tables import (
     read_trips,
     read_vendor_map,
     stage_parquet,
+    table_path,
     write_parquet,
 )
 
 
-
 def latest_landed() -> list:
     """Recency order of landed lines: latest arrival, then file name, then line."""
     return [F.col("arrived_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()]
@@ -347,8 +347,6 @@ def vendor_map_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_landing_ingest_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental ingest one file per batch, stop after the first
     batch and compact, restart and finish; return the final trip table."""
-    from hackney.sources.tables import table_path
-
     state = run_dir(spark, "incremental-ingest")
     lines = read_landed_lines(spark, tables_dir)
     first = IncrementalTripIngest(spark, table_path(tables_dir, "trip_records"), state)
