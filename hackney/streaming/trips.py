@@ -97,13 +97,21 @@ def watermarked_hour_windows(trips: DataFrame, delay: str = "2 hours") -> DataFr
     )
 
 
-def distinct_trip_stream(trips: DataFrame) -> DataFrame:
-    """Pass each distinct row once, however late a repeat arrives.
+def distinct_trip_stream(trips: DataFrame, repeat_delay: str | None = None) -> DataFrame:
+    """Pass each distinct row once.
 
-    The state keeps every distinct row seen; a bounded variant would use
-    ``dropDuplicatesWithinWatermark`` and accept repeats beyond the delay.
+    By default a repeat is dropped however late it arrives, so the state
+    keeps every distinct row seen.  With ``repeat_delay`` (e.g. ``"2 days"``)
+    the state is bounded instead: a repeat is dropped only while its pickup
+    time is within the delay of the newest pickup seen.
     """
-    return trips.select(*TRIP_COLUMNS).dropDuplicates()
+    rows = trips.select(*TRIP_COLUMNS)
+    if repeat_delay is None:
+        return rows.dropDuplicates()
+    timed = rows.withColumn("_event_time", event_time("start_ts")).withWatermark(
+        "_event_time", repeat_delay
+    )
+    return timed.dropDuplicatesWithinWatermark(list(TRIP_COLUMNS)).drop("_event_time")
 
 
 # ---------------------------------------------------------------------------

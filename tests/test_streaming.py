@@ -125,3 +125,12 @@ def test_delta_results_survive_restart(spark, sf001):
     run_once()
     got = read_latest(spark, f"{work}/windows", ["window_start"]).select("window_start", "n_rows", "mean_cost")
     assert_same_rows(got.collect(), tstream.hourly_windows(read_trips(spark, sf001)).collect())
+
+
+def test_bounded_distinct_equals_exact_when_repeats_are_recent(spark, sf001):
+    work = run_dir(spark, "bounded-distinct")
+    stream = tstream.trip_stream(spark, sf001)
+    bounded = tstream.distinct_trip_stream(stream, repeat_delay="400 days")
+    run_available(append_writer(bounded, f"{work}/out"), f"{work}/c")
+    got = spark.read.schema(bounded.schema).parquet(f"{work}/out")
+    assert_same_rows(got.collect(), trips.distinct_trips(read_trips(spark, sf001)).collect())
