@@ -293,39 +293,48 @@ class IncrementalTripIngest:
 
 
 def trip_csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted landed trip lines as typed rows with their origin, written as Parquet."""
     out = run_dir(spark, "trip-ingest")
     return ingest_trip_lines(read_landed_lines(spark, tables_dir), out).accepted
 
 
 def trip_line_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected landed trip lines with the first rule each breaks."""
     out = run_dir(spark, "trip-ingest")
     return ingest_trip_lines(read_landed_lines(spark, tables_dir), out).rejected
 
 
 def vendor_csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted landed vendor lines as typed rows with their origin, written as Parquet."""
     out = run_dir(spark, "vendor-ingest")
     return ingest_vendor_lines(read_landed_lines(spark, tables_dir), out).accepted
 
 
 def landing_file_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank, header, accepted and rejected lines per landed trip or vendor file."""
     return landing.file_audit(read_landed_lines(spark, tables_dir))
 
 
 def trip_feed_late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted landed trip lines that arrived more than a day after pickup."""
     judged = landing.classify_trip_lines(read_landed_lines(spark, tables_dir))
     return landing.late_lines(landing.accepted_trips(judged))
 
 
 def complaint_csv_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reassemble and parse the quoted, multi-line landed complaint CSV
+    files into records, written as Parquet."""
     records = landing.complaint_records_from_lines(read_landed_lines(spark, tables_dir))
     return stage_parquet(records, f"{run_dir(spark, 'complaint-ingest')}/complaints")
 
 
 def complaint_raw_field_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed complaint lines split at every comma, as the original text job read them."""
     return landing.raw_complaint_fields(read_landed_lines(spark, tables_dir))
 
 
 def trip_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table after merging the latest landed version of each landed id."""
     out = run_dir(spark, "trip-upsert")
     ingested = ingest_trip_lines(read_landed_lines(spark, tables_dir), out)
     merged = merge_trip_feed(read_trips(spark, tables_dir), ingested.accepted)
@@ -333,11 +342,13 @@ def trip_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_feed_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted landed trip lines that resend an existing trip, beside the rows they replace."""
     judged = landing.classify_trip_lines(read_landed_lines(spark, tables_dir))
     return feed_corrections(read_trips(spark, tables_dir), landing.accepted_trips(judged))
 
 
 def vendor_map_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vendor map after merging the latest landed line of each landed id."""
     out = run_dir(spark, "vendor-upsert")
     ingested = ingest_vendor_lines(read_landed_lines(spark, tables_dir), out)
     merged = merge_vendor_feed(read_vendor_map(spark, tables_dir), ingested.accepted)

@@ -87,12 +87,15 @@ def csv_round_trip(trips: DataFrame, path: str) -> DataFrame:
 
 
 def hourly_pickup_centroid_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly pickup centroid after the vendor join, in Spark SQL."""
     return hourly_pickup_centroid_sql(spark, read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir))
 
 
 def longest_trip_per_vendor_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's longest usable trip, in Spark SQL."""
     return longest_trip_per_vendor_sql(spark, read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir))
 
 
 def trip_records_csv_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table written as headerless CSV and read back with its declared schema."""
     return csv_round_trip(read_trips(spark, tables_dir), f"{run_dir(spark, 'csv-round-trip')}/trips")

@@ -333,10 +333,12 @@ def complaint_features(corpus: Corpus) -> DataFrame:
 
 
 def complaint_valid_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints with a received date starting 201 and a non-empty narrative."""
     return valid_complaints(read_complaints(spark, tables_dir))
 
 
 def complaint_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid complaints per lower-cased label and their share."""
     valid = valid_complaints(read_complaints(spark, tables_dir))
     counts = label_counts(valid)
     n_valid = valid.agg(F.count("*")).scalar()
@@ -344,11 +346,13 @@ def complaint_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def complaint_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid complaints numbered densely 0..N-1 in complaint-id order."""
     valid = valid_complaints(read_complaints(spark, tables_dir)).select("complaint_id")
     return dense_row_ids(valid, "complaint_id", "row_id").select("row_id", "complaint_id")
 
 
 def complaint_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token arrays of the valid complaints, stop words removed, order and repeats kept."""
     stops = stop_list(read_stop_terms(spark, tables_dir))
     tokens = with_tokens(valid_complaints(read_complaints(spark, tables_dir)), stops)
     return tokens.select("complaint_id", "label", "tokens")
@@ -360,19 +364,23 @@ def _tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complaint_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total occurrences of every token over the valid complaints."""
     return word_counts(_tokens(spark, tables_dir))
 
 
 def complaint_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 128 most frequent tokens, ties by term, indexed by rank."""
     return vocabulary(word_counts(_tokens(spark, tables_dir)), VOCABULARY_SIZE)
 
 
 def complaint_term_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document and vocabulary term: occurrences and share of the document's vocabulary tokens."""
     corpus = staged_corpus(spark, tables_dir)
     return term_rows(corpus.model, corpus.tokens).select("complaint_id", "term_index", "count", "tf")
 
 
 def complaint_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents containing each vocabulary term and its unsmoothed ln(N/df)."""
     model = staged_corpus(spark, tables_dir).model
     rows = [
         (i, term, df, idf)
@@ -383,35 +391,42 @@ def complaint_document_frequency_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def complaint_tfidf_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TF-IDF weight of every vocabulary term in every labelled complaint."""
     corpus = staged_corpus(spark, tables_dir)
     return term_rows(corpus.model, corpus.tokens).select("complaint_id", "label", "term_index", "weight")
 
 
 def complaint_tfidf_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sparse 128-term TF-IDF vector per labelled complaint."""
     return complaint_features(staged_corpus(spark, tables_dir))
 
 
 def complaint_label_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature-row labels by falling frequency, with their class indices."""
     docs = complaint_features(staged_corpus(spark, tables_dir))
     return label_index(docs).select("label", "n_rows", "label_index")
 
 
 def complaint_distinct_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct labels of the complaint feature rows (the classifier's classes)."""
     docs = complaint_features(staged_corpus(spark, tables_dir))
     return docs.select("label").distinct()
 
 
 def complaint_stratified_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature row on the train or test side by a seeded MD5 hash of its id."""
     docs = complaint_features(staged_corpus(spark, tables_dir))
     return hash_split(docs).select("complaint_id", "label", "is_train")
 
 
 def complaint_split_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature row on the train or test side, exactly ceil(0.75 n) train rows per label."""
     docs = complaint_features(staged_corpus(spark, tables_dir))
     return exact_split(docs.select("complaint_id", "label")).select("complaint_id", "label", "is_train")
 
 
 def complaint_raw_line_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF vectors of the comma-split landed complaint lines."""
     stops = stop_list(read_stop_terms(spark, tables_dir))
     fields = raw_complaint_fields(read_landed_lines(spark, tables_dir))
     tokens = stage_tokens(
@@ -433,6 +448,7 @@ def approx_vocabulary_heavy_hitters_job(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_distinct_terms_per_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid complaints per label and an HLL++ estimate of their distinct tokens."""
     tokens = _tokens(spark, tables_dir)
     rows = tokens.groupBy("label").agg(F.count("*").alias("n_rows"))
     terms = explode_terms(tokens, ["label"])

@@ -401,128 +401,160 @@ def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def trip_records_usable_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows whose four coordinates are present and non-zero."""
     return usable_trips(_trips(spark, tables_dir))
 
 
 def hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean pickup longitude and latitude per hour of day over usable trips."""
     return hourly_pickup_centroid(_trips(spark, tables_dir))
 
 
 def hourly_pickup_centroid_with_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean pickup position per hour of day over trips joined to their map rows."""
     return hourly_pickup_centroid(*_both(spark, tables_dir))
 
 
 def longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's longest usable trip by great-circle distance, with its duration."""
     return longest_trip_per_vendor(*_both(spark, tables_dir))
 
 
 def trip_distance_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle distance and wall-clock duration of every trip row."""
     return trip_distance_duration(_trips(spark, tables_dir))
 
 
 def trip_vendor_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (trip row, map row) pair with equal id."""
     return trip_vendor_join(*_both(spark, tables_dir))
 
 
 def vendor_hourly_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean pickup position per vendor and hour of day."""
     return vendor_hourly_centroid(*_both(spark, tables_dir))
 
 
 def vendor_trip_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip count, distance totals and mean duration per vendor."""
     return vendor_trip_summary(*_both(spark, tables_dir))
 
 
 def vendor_daily_trip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable joined trips, distance and mean duration per vendor and pickup date."""
     return vendor_daily_trip_counts(*_both(spark, tables_dir))
 
 
 def hourly_distance_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable trips, mean distance and mean duration per hour of day."""
     return hourly_distance_duration(_trips(spark, tables_dir))
 
 
 def daily_trip_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows, total fare and mean fare per pickup date."""
     return daily_trip_totals(_trips(spark, tables_dir))
 
 
 def trip_records_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows with exact repeats collapsed."""
     return distinct_trips(_trips(spark, tables_dir))
 
 
 def longest_trips_top_100_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 longest distinct usable trips, ranked."""
     return longest_trips_top_n(_trips(spark, tables_dir), 100)
 
 
 def top3_longest_trips_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's three longest distinct usable trips, ranked."""
     return top_longest_trips_per_vendor(*_both(spark, tables_dir), n=3)
 
 
 def longest_trip_per_vendor_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's longest usable trip per pickup month."""
     return longest_trip_per_vendor_per_month(*_both(spark, tables_dir))
 
 
 def trips_without_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids with no row in the vendor map."""
     return trips_without_vendor(*_both(spark, tables_dir))
 
 
 def vendor_rows_without_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor-map ids that match no trip."""
     return vendor_rows_without_trip(*_both(spark, tables_dir))
 
 
 def conflicting_vendor_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids mapped to two or more distinct vendors."""
     return conflicting_vendor_ids(read_vendor_map(spark, tables_dir))
 
 
 def duplicate_trip_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ids with several rows, and how many distinct versions they have."""
     return duplicate_trip_ids(_trips(spark, tables_dir))
 
 
 def coordinate_quality_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows per hour of day with a null or a zero coordinate."""
     return coordinate_quality_by_hour(_trips(spark, tables_dir))
 
 
 def nonpositive_duration_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trips whose drop-off is not after their pickup."""
     return nonpositive_duration_trips(_trips(spark, tables_dir))
 
 
 def implausible_speed_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct usable trips faster than 150 km/h on average."""
     return implausible_speed_trips(_trips(spark, tables_dir))
 
 
 def pickup_grid_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable trips per 0.01-degree pickup cell."""
     return pickup_grid_counts(_trips(spark, tables_dir))
 
 
 def hot_pickup_cells_top_20_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 busiest pickup cells and their share of usable trips."""
     return hot_pickup_cells(_trips(spark, tables_dir), 20)
 
 
 def distance_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable trips per whole-kilometre distance band."""
     return distance_histogram(_trips(spark, tables_dir))
 
 
 def cost_per_km_by_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total fare over total great-circle distance per vendor."""
     return cost_per_km_by_vendor(*_both(spark, tables_dir))
 
 
 def hourly_vendor_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's usable trips and share of each hour's trips."""
     return hourly_vendor_share(*_both(spark, tables_dir))
 
 
 def approx_distance_quantiles_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile trip distance per vendor (rank error at most n/10000)."""
     return approx_distance_quantiles_per_vendor(*_both(spark, tables_dir))
 
 
 def approx_median_duration_per_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable timed trips per hour of day and their approximate median duration."""
     return approx_median_duration_per_hour(_trips(spark, tables_dir))
 
 
 def approx_distinct_pickup_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable trips and an HLL++ estimate of the distinct 0.01-degree pickup cells they use."""
     return approx_distinct_pickup_cells(_trips(spark, tables_dir))
 
 
 def approx_distinct_trip_ids_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows per pickup date and an HLL++ estimate of their distinct ids, never above the row count."""
     return approx_distinct_trip_ids_per_day(_trips(spark, tables_dir))
 
 
 def trip_pace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pace in minutes per kilometre of every usable trip, from a vectorised Python function."""
     return trip_pace(_trips(spark, tables_dir))

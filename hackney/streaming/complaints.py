@@ -52,4 +52,5 @@ def streaming_complaint_word_counts_job(spark: SparkSession, tables_dir: str) ->
 
 
 def streaming_complaint_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running valid-complaint counts per label over a stream of complaint records."""
     return _run(spark, "stream-labels", running_label_counts(complaint_stream(spark, tables_dir)))

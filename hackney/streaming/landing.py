@@ -107,12 +107,14 @@ class TripUpsertStream:
 
 
 def streaming_trip_landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed trip lines judged as they arrive, into typed rows and a quarantine."""
     stream = LandingIngestStream(spark, run_dir(spark, "stream-landing"))
     stream.run(landed_line_stream(spark, tables_dir))
     return stream.accepted()
 
 
 def streaming_trip_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed trip lines merged continuously into the trip table, latest landed version winning."""
     work = run_dir(spark, "stream-upsert")
     ingest = LandingIngestStream(spark, f"{work}/ingest")
     ingest.run(landed_line_stream(spark, tables_dir))

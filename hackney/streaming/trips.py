@@ -125,11 +125,13 @@ def _run_snapshot(spark: SparkSession, name: str, result: DataFrame) -> DataFram
 
 
 def streaming_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean pickup position per hour of day over a stream of trips."""
     result = _run_snapshot(spark, "stream-centroid", running_hourly_centroid(trip_stream(spark, tables_dir)))
     return result.orderBy("hour_of_day")
 
 
 def streaming_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running longest trip per vendor over a stream of trips and the static vendor map."""
     vendors = partitioned_vendor_map(read_vendor_map(spark, tables_dir))
     try:
         stream = trip_stream(spark, tables_dir)
@@ -139,6 +141,7 @@ def streaming_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str)
 
 
 def streaming_vendor_trip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running usable-trip counts per vendor over a stream of trips."""
     vendors = partitioned_vendor_map(read_vendor_map(spark, tables_dir))
     try:
         stream = trip_stream(spark, tables_dir)
@@ -157,6 +160,7 @@ def streaming_trips_per_hour_window_job(spark: SparkSession, tables_dir: str) ->
 
 
 def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly pickup windows finalised by a watermark; rows later than it are dropped."""
     work = run_dir(spark, "stream-watermark")
     result = watermarked_hour_windows(trip_stream(spark, tables_dir))
     run_available(append_writer(result, f"{work}/result"), f"{work}/checkpoint")
@@ -164,6 +168,7 @@ def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: s
 
 
 def streaming_trip_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stream of trip rows with exact repeats dropped."""
     work = run_dir(spark, "stream-distinct")
     result = distinct_trip_stream(trip_stream(spark, tables_dir))
     run_available(append_writer(result, f"{work}/result"), f"{work}/checkpoint")
