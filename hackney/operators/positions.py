@@ -144,14 +144,19 @@ def positions_spreading_ties(
 
 
 def quantile_splits(
-    df: DataFrame, column: str, rows_per_bucket: int = 1_000_000, rel_error: float = 0.001
+    df: DataFrame,
+    column: str,
+    rows_per_bucket: int = 1_000_000,
+    rel_error: float = 0.001,
+    n_rows: int | None = None,
 ) -> list[float]:
     """Approximate quantiles of ``column`` that cut it into buckets of about
     ``rows_per_bucket`` rows, whatever the value distribution.
 
     Only the split points, one per bucket, reach the driver.
     """
-    n_rows = df.count()
+    if n_rows is None:
+        n_rows = df.count()
     n_buckets = max(1, min(100_000, -(-n_rows // rows_per_bucket)))
     if n_buckets == 1:
         return []
@@ -191,9 +196,10 @@ def dense_row_ids(
     """
     from hackney.operators.sketches import frequent_keys
 
-    splits = quantile_splits(df, order_col, rows_per_bucket)
+    n_rows = df.count()
+    splits = quantile_splits(df, order_col, rows_per_bucket, n_rows=n_rows)
     bucketed = bucketize(df, order_col, splits, "_id_bucket")
-    hot = frequent_keys(df, [order_col], min_hot_share)
+    hot = frequent_keys(df, [order_col], min_hot_share, n_rows=n_rows)
     return positions_spreading_ties(
         bucketed, [], F.col("_id_bucket"), [order_col], out_col, hot
     ).drop("_id_bucket")

@@ -51,17 +51,22 @@ def heavy_hitters(
 
 
 def frequent_keys(
-    df: DataFrame, key_cols: list[str], min_share: float = 0.01, capacity: int = 1000
+    df: DataFrame,
+    key_cols: list[str],
+    min_share: float = 0.01,
+    capacity: int = 1000,
+    n_rows: int | None = None,
 ) -> list[tuple]:
     """Keys (tuples of ``key_cols``) holding at least ``min_share`` of the rows.
 
     One pass of per-task Misra-Gries summaries over a 64-bit hash of the key
     finds the candidates; their exact counts come from a filter on those few
     hashes.  At most ``1 / min_share`` keys are returned, so the list is
-    small whatever the data.
+    small whatever the data.  Pass ``n_rows`` when the row count is known.
     """
     hashed = df.select(*key_cols, F.xxhash64(*key_cols).alias("_key_hash"))
-    n_rows = hashed.count()
+    if n_rows is None:
+        n_rows = hashed.count()
     if n_rows == 0:
         return []
     threshold = min_share * n_rows
