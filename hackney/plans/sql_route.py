@@ -46,13 +46,16 @@ WITH joined AS (
            + cos(radians(lat_start)) * cos(radians(lat_end))
              * pow(sin((radians(lon_end) - radians(lon_start)) / 2), 2) AS a
   FROM joined
+), capped AS (
+  SELECT *, CASE WHEN isnan(a) THEN NULL WHEN a > 1 THEN 1.0 ELSE a END AS a_capped
+  FROM haversine
 ), enriched AS (
   SELECT *,
-         12742.0 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0))) AS distance_km,
+         12742.0 * atan2(sqrt(a_capped), sqrt(1 - a_capped)) AS distance_km,
          (datediff(to_date(end_ts), to_date(start_ts)) * 86400
            + (hour(end_ts) * 3600 + minute(end_ts) * 60 + second(end_ts))
            - (hour(start_ts) * 3600 + minute(start_ts) * 60 + second(start_ts))) AS duration_s
-  FROM haversine
+  FROM capped
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY vendor
             ORDER BY distance_km DESC, id ASC, duration_s ASC NULLS LAST) AS rn
