@@ -192,13 +192,13 @@ def vendor_rows_without_trip(trips: DataFrame, vendors: DataFrame) -> DataFrame:
 def conflicting_vendor_ids(vendors: DataFrame) -> DataFrame:
     """Ids mapped to two or more distinct non-null vendors.
 
-    Pre-aggregates (id, vendor) pairs map-side, so the per-id step sees one
-    row per distinct pair rather than every repeat.
+    One aggregate, one shuffle: each map task keeps per id the set of its
+    vendors (bounded by the number of vendors) and a row count, so even an id
+    repeated a billion times sends one small row per task.
     """
-    pairs = vendors.groupBy("id", "vendor").agg(F.count("*").alias("_n"))
-    per_id = pairs.groupBy("id").agg(
-        F.sort_array(F.collect_list("vendor")).alias("vendors"),
-        F.sum("_n").alias("n_rows"),
+    per_id = vendors.groupBy("id").agg(
+        F.sort_array(F.collect_set("vendor")).alias("vendors"),
+        F.count("*").alias("n_rows"),
     )
     return per_id.where(F.size("vendors") >= 2)
 
