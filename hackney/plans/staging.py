@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import io
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from hackney.operators.filters import usable_trips
 from hackney.operators.joins import first_map_rows, join_limited, join_vendors
 from hackney.plans.trips import enrich_trips, longest_per_vendor, mean_pickup_by_hour
 from hackney.session import run_dir, sql_conf
-from hackney.sources.tables import read_trips, read_vendor_map, stage_parquet
+from hackney.sources.tables import read_trips, read_vendor_map, save_bucketed, stage_parquet
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +84,20 @@ def limited_vendor_join_without_broadcast(
     return result, plan
 
 
+def bucket_trips_and_vendors(
+    trips: DataFrame, vendors: DataFrame, work_dir: str, n_buckets: int
+) -> tuple[DataFrame, DataFrame]:
+    """Write trips and the vendor map bucketed by ``id`` into ``n_buckets``.
+
+    Done once, it lets every later trip-vendor join skip the shuffle of both
+    sides; the table names are unique to this call.
+    """
+    suffix = uuid.uuid4().hex[:12]
+    bucketed_trips = save_bucketed(trips, f"trips_{suffix}", f"{work_dir}/trips", "id", n_buckets)
+    bucketed_vendors = save_bucketed(vendors, f"vendors_{suffix}", f"{work_dir}/vendors", "id", n_buckets)
+    return bucketed_trips, bucketed_vendors
+
+
 def spark_of(df: DataFrame) -> SparkSession:
     return df.sparkSession
 

@@ -132,6 +132,24 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def save_bucketed(df: DataFrame, table_name: str, path: str, key: str, n_buckets: int) -> DataFrame:
+    """Write ``df`` as a table bucketed and sorted by ``key`` at ``path``.
+
+    Two tables bucketed on the join key with the same number of buckets join
+    without a shuffle: matching buckets are read side by side.  The table is
+    registered under ``table_name`` in the session catalog, with its files at
+    ``path``.
+    """
+    (
+        df.write.mode("overwrite")
+        .bucketBy(n_buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table_name)
+    )
+    return df.sparkSession.table(table_name)
+
+
 def run_sql(spark: SparkSession, views: dict[str, DataFrame], query: str) -> DataFrame:
     """Register DataFrames as temporary views and run a SQL query over them."""
     for name, frame in views.items():

@@ -31,6 +31,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="hackney-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

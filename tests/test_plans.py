@@ -76,3 +76,23 @@ def test_stream_join_side_is_partitioned_once(spark, sf001):
     cached_side = plan[plan.index("InMemoryTableScan"):]
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning(id") == 1 + cached_side.count("Exchange hashpartitioning(id")
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf001):
+    from hackney.operators.joins import join_vendors
+    from hackney.session import run_dir
+    from hackney.sources.tables import read_trips, read_vendor_map
+    from tests.oracle import check_against_sql
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed_trips, bucketed_vendors = staging.bucket_trips_and_vendors(
+            read_trips(spark, sf001), read_vendor_map(spark, sf001), run_dir(spark, "bucketed"), 8
+        )
+        joined = join_vendors(bucketed_trips, bucketed_vendors)
+        plan = plan_text(joined, "simple")
+        assert "SortMergeJoin" in plan
+        assert "Exchange" not in plan
+        check_against_sql(joined, sf001, "trip_vendor_join")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
