@@ -14,6 +14,7 @@ from hackney.streaming.runner import (
     delta_writer,
     file_stream,
     read_latest,
+    read_result,
     run_available,
     snapshot_writer,
 )
@@ -38,7 +39,7 @@ def running_label_counts(complaints: DataFrame) -> DataFrame:
 def _run(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
     work = run_dir(spark, name)
     run_available(snapshot_writer(result, f"{work}/result"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return read_result(spark, f"{work}/result", result.schema)
 
 
 def streaming_complaint_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def streaming_complaint_word_counts_job(spark: SparkSession, tables_dir: str) ->
     work = run_dir(spark, "stream-words")
     counts = running_word_counts(complaint_stream(spark, tables_dir), stops)
     run_available(delta_writer(counts, f"{work}/result"), f"{work}/checkpoint")
-    return read_latest(spark, f"{work}/result", ["term"]).select("term", "count")
+    return read_latest(spark, f"{work}/result", ["term"], counts.schema).select("term", "count")
 
 
 def streaming_complaint_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,8 +76,28 @@ def delta_writer(result: DataFrame, path: str) -> DataStreamWriter:
     return result.writeStream.outputMode("update").foreachBatch(write)
 
 
-def read_latest(spark: SparkSession, path: str, key_cols: list[str]) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream's written result; empty with ``schema`` if no batch wrote one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_latest(
+    spark: SparkSession, path: str, key_cols: list[str], schema: T.StructType | None = None
+) -> DataFrame:
     """Each key's row from the latest batch written by :func:`delta_writer`."""
-    deltas = spark.read.parquet(path)
+    if schema is not None:
+        try:
+            deltas = spark.read.parquet(path)
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+                raise
+            return spark.createDataFrame([], schema)
+    else:
+        deltas = spark.read.parquet(path)
     latest = first_per_group(deltas, key_cols, [F.col("batch").desc()])
     return latest.drop("batch")

@@ -17,6 +17,7 @@ from hackney.streaming.runner import (
     delta_writer,
     file_stream,
     read_latest,
+    read_result,
     run_available,
     snapshot_writer,
 )
@@ -121,7 +122,7 @@ def distinct_trip_stream(trips: DataFrame, repeat_delay: str | None = None) -> D
 def _run_snapshot(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
     work = run_dir(spark, name)
     run_available(snapshot_writer(result, f"{work}/result"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/result")
+    return read_result(spark, f"{work}/result", result.schema)
 
 
 def streaming_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +157,8 @@ def streaming_trips_per_hour_window_job(spark: SparkSession, tables_dir: str) ->
     work = run_dir(spark, "stream-hour-windows")
     windows = hourly_windows(trip_stream(spark, tables_dir))
     run_available(delta_writer(windows, f"{work}/result"), f"{work}/checkpoint")
-    return read_latest(spark, f"{work}/result", ["window_start"]).select("window_start", "n_rows", "mean_cost")
+    latest = read_latest(spark, f"{work}/result", ["window_start"], windows.schema)
+    return latest.select("window_start", "n_rows", "mean_cost")
 
 
 def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +166,7 @@ def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: s
     work = run_dir(spark, "stream-watermark")
     result = watermarked_hour_windows(trip_stream(spark, tables_dir))
     run_available(append_writer(result, f"{work}/result"), f"{work}/checkpoint")
-    return spark.read.schema(result.schema).parquet(f"{work}/result")
+    return read_result(spark, f"{work}/result", result.schema)
 
 
 def streaming_trip_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,4 +174,4 @@ def streaming_trip_distinct_job(spark: SparkSession, tables_dir: str) -> DataFra
     work = run_dir(spark, "stream-distinct")
     result = distinct_trip_stream(trip_stream(spark, tables_dir))
     run_available(append_writer(result, f"{work}/result"), f"{work}/checkpoint")
-    return spark.read.schema(result.schema).parquet(f"{work}/result")
+    return read_result(spark, f"{work}/result", result.schema)

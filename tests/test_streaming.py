@@ -79,21 +79,35 @@ def test_landing_ingest_and_upsert_survive_restart(spark, sf001):
     lines = read_landed_lines(spark, sf001)
     files = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
     half = files[: len(files) // 2]
+    accepted_source = f"{work}/ingest/accepted"
+    upsert = lstream.TripUpsertStream(spark, read_trips(spark, sf001), f"{work}/upsert")
+
+    def ingest_once():
+        stream = lstream.LandingIngestStream(spark, f"{work}/ingest")
+        stream.run(lstream.landed_line_stream(spark, source, glob="*.parquet"))
+        return stream
+
+    def upsert_once(schema):
+        upsert.run(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(accepted_source))
+
     lines.where(F.col("file_name").isin(half)).write.mode("append").parquet(source)
-    ingest = lstream.LandingIngestStream(spark, f"{work}/ingest")
-    ingest.run(lstream.landed_line_stream(spark, source, glob="*.parquet"))
+    ingest = ingest_once()
+    schema = ingest.accepted().schema
+    upsert_once(schema)
+    upsert.compact()
     lines.where(~F.col("file_name").isin(half)).write.mode("append").parquet(source)
-    lstream.LandingIngestStream(spark, f"{work}/ingest").run(lstream.landed_line_stream(spark, source, glob="*.parquet"))
-    lstream.LandingIngestStream(spark, f"{work}/ingest").run(lstream.landed_line_stream(spark, source, glob="*.parquet"))
+    ingest_once()
+    ingest_once()
+    upsert_once(schema)
+    upsert_once(schema)
+
     expected = feed.trip_csv_ingest_job(spark, sf001)
     assert_same_rows(ingest.accepted().collect(), expected.collect())
     assert_same_rows(ingest.quarantine().collect(), feed.trip_line_quarantine_job(spark, sf001).collect())
-
-    accepted_schema = ingest.accepted().schema
-    upsert = lstream.TripUpsertStream(spark, read_trips(spark, sf001), f"{work}/upsert")
-    upsert.run(spark.readStream.schema(accepted_schema).parquet(f"{work}/ingest/accepted"))
-    upsert.run(spark.readStream.schema(accepted_schema).parquet(f"{work}/ingest/accepted"))
-    assert_same_rows(upsert.table().collect(), feed.trip_feed_upsert_job(spark, sf001).collect())
+    merged = feed.trip_feed_upsert_job(spark, sf001).collect()
+    assert_same_rows(upsert.table().collect(), merged)
+    upsert.compact()
+    assert_same_rows(upsert.table().collect(), merged)
 
 
 def test_watermark_drops_only_late_rows(spark, sf001):
@@ -134,3 +148,17 @@ def test_bounded_distinct_equals_exact_when_repeats_are_recent(spark, sf001):
     run_available(append_writer(bounded, f"{work}/out"), f"{work}/c")
     got = spark.read.schema(bounded.schema).parquet(f"{work}/out")
     assert_same_rows(got.collect(), trips.distinct_trips(read_trips(spark, sf001)).collect())
+
+
+def test_streams_over_an_empty_folder_return_empty_results(spark, sf001):
+    from hackney.streaming.runner import delta_writer, read_latest
+
+    source = run_dir(spark, "empty-landing")
+    read_trips(spark, sf001).limit(0).write.parquet(source)
+    work = run_dir(spark, "empty-results")
+    windows = tstream.hourly_windows(tstream.trip_stream(spark, source, glob="*.parquet"))
+    run_available(delta_writer(windows, f"{work}/w"), f"{work}/c")
+    assert read_latest(spark, f"{work}/w", ["window_start"], windows.schema).count() == 0
+    # Nothing has been ingested yet: both outputs read as empty tables.
+    ingest = lstream.LandingIngestStream(spark, f"{work}/ingest")
+    assert ingest.accepted().count() == 0 and ingest.quarantine().count() == 0
