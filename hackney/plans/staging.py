@@ -109,29 +109,34 @@ def spark_of(df: DataFrame) -> SparkSession:
 def materialize_joined_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips joined to vendors with usable coordinates, written as Parquet and read back."""
     path = f"{run_dir(spark, 'joined-trips')}/trips"
-    return materialize_joined_trips(read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), path)
+    trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
+    return materialize_joined_trips(trips, vendors, path)
 
 
 def materialize_enriched_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined, usable trips with distance and duration, written as Parquet and read back."""
     path = f"{run_dir(spark, 'enriched-trips')}/trips"
-    return materialize_enriched_trips(read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), path)
+    trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
+    return materialize_enriched_trips(trips, vendors, path)
 
 
 def staged_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly pickup centroid computed from a staged Parquet copy of the joined trips."""
     path = f"{run_dir(spark, 'joined-trips')}/trips"
-    return staged_hourly_pickup_centroid(read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), path)
+    trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
+    return staged_hourly_pickup_centroid(trips, vendors, path)
 
 
 def staged_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vendor's longest trip computed from a staged Parquet copy of the enriched trips."""
     path = f"{run_dir(spark, 'enriched-trips')}/trips"
-    return staged_longest_trip_per_vendor(read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), path)
+    trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
+    return staged_longest_trip_per_vendor(trips, vendors, path)
 
 
 def limited_vendor_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All trips joined to the first 100 map rows, planner free to broadcast; inputs staged as Parquet."""
+    """All trips joined to the first 100 map rows, the planner free to
+    broadcast; both inputs staged as Parquet first."""
     rows, plan = limited_vendor_join(
         read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), run_dir(spark, "limited-join")
     )
