@@ -13,25 +13,19 @@ from pyspark.sql import types as T
 def typed_udf(
     fn: Callable[..., object], return_type: T.DataType | str
 ) -> Callable[..., Column]:
-    """Wrap a scalar Python function as an Arrow-batched pandas UDF.
+    """Wrap a scalar Python function as an Arrow-batched UDF.
 
-    ``fn`` takes one plain value per argument and returns one value of
-    ``return_type``; it is called on each element of each Arrow batch, so the
-    JVM-Python exchange is batched even though ``fn`` itself is scalar.  A
-    null argument gives a null result without calling ``fn``.  Native column
-    expressions remain the fast path; this is for logic they cannot express.
+    ``fn`` takes one plain value per argument, of the column's own type, and
+    returns one value of ``return_type``.  The JVM-Python exchange is batched
+    even though ``fn`` itself is scalar.  A null argument gives a null result
+    without calling ``fn``.  Native column expressions remain the fast path;
+    this is for logic they cannot express.
     """
 
-    def apply(*series: pd.Series) -> pd.Series:
-        frame = pd.concat(series, axis=1, ignore_index=True)
-        has_null = frame.isna().any(axis=1)
-        out = [
-            None if missing else fn(*row)
-            for missing, row in zip(has_null, frame.itertuples(index=False, name=None))
-        ]
-        return pd.Series(out, dtype="object")
+    def apply(*values: object) -> object:
+        return None if any(value is None for value in values) else fn(*values)
 
-    return F.pandas_udf(apply, returnType=return_type)
+    return F.udf(apply, return_type, useArrow=True)
 
 
 def vectorized_udf(

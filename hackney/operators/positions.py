@@ -45,9 +45,10 @@ def running_max(
     order: Sequence[Column],
     value: Column,
     out_col: str,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out_col``: the largest non-null ``value`` up to and including each row."""
-    return _running(df, group_cols, bucket, order, value, out_col, True, "max")
+    """Add ``out_col``: the largest non-null ``value`` up to each row, by default including it."""
+    return _running(df, group_cols, bucket, order, value, out_col, inclusive, "max")
 
 
 def _running(df, group_cols, bucket, order, value, out_col, inclusive, how):

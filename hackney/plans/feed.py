@@ -148,7 +148,7 @@ class IncrementalTripIngest:
     * ``winners/batch=N``    - the latest landed version of each id in batch N,
       with its arrival, file and line.
     * ``quarantine/batch=N`` - lines rejected in batch N.
-    * ``base/v=N``           - a compacted table folding every delta up to N,
+    * ``compacted/v=N``      - the latest versions of every delta up to N,
       recorded by a commit of its own (see :meth:`compact`).
 
     A batch writes only its own rows, so its cost follows the size of its
@@ -192,39 +192,42 @@ class IncrementalTripIngest:
     def _next_number(self, commits: list[dict]) -> int:
         return commits[-1]["batch"] + 1 if commits else 1
 
-    def _base(self, commits: list[dict]) -> tuple[str, int]:
-        """The latest compacted base table and the last batch folded into it."""
-        for commit in reversed(commits):
-            if commit["base"]:
-                return commit["base"], commit["batch"]
-        return self.initial_trips_path, 0
-
-    def current_table(self) -> DataFrame:
-        commits = self._commits()
-        base_path, folded = self._base(commits)
-        base = self.spark.read.parquet(base_path).select(*TRIP_COLUMNS)
+    def _latest_versions(self, commits: list[dict]) -> DataFrame | None:
+        """The latest landed version per id, with its arrival, file and line:
+        the newest compaction plus the batches committed after it."""
+        bases = [c for c in commits if c["base"]]
+        folded = bases[-1]["batch"] if bases else 0
         paths = [
-            f"{self.state_dir}/winners/batch={c['batch']}"
-            for c in commits
-            if c["batch"] > folded and not c["base"]
+            f"{self.state_dir}/winners/batch={c['batch']}" for c in commits if c["batch"] > folded
         ]
+        if bases:
+            paths.append(bases[-1]["base"])
         if not paths:
-            return base
-        landed = self.spark.read.parquet(*paths)
-        winners = latest_per_key(landed, ["id"], latest_landed())
-        return replace_by_key(base, winners.select(*TRIP_COLUMNS), ["id"])
+            return None
+        return latest_per_key(self.spark.read.parquet(*paths), ["id"], latest_landed())
+
+    def current_table(self) -> DataFrame:
+        initial = self.spark.read.parquet(self.initial_trips_path).select(*TRIP_COLUMNS)
+        winners = self._latest_versions(self._commits())
+        if winners is None:
+            return initial
+        return replace_by_key(initial, winners.select(*TRIP_COLUMNS), ["id"])
 
     def compact(self) -> None:
-        """Fold the committed deltas into a new base table.
+        """Fold the committed deltas into one table of latest versions.
 
-        The new base is written first and recorded after, as a commit of its
-        own, so a stop during compaction leaves the previous base and deltas
-        in force.  Later batches keep writing deltas on top of the new base.
+        The versions keep their arrival, file and line, so a file that is
+        processed later but arrived earlier still loses against them.  The table
+        is written first and recorded after, as a commit of its own, so a stop
+        during compaction leaves the previous state in force.
         """
         commits = self._commits()
+        latest = self._latest_versions(commits)
+        if latest is None:
+            return
         number = self._next_number(commits)
-        path = f"{self.state_dir}/base/v={number}"
-        write_parquet(self.current_table(), path)
+        path = f"{self.state_dir}/compacted/v={number}"
+        write_parquet(latest, path)
         self._record({"batch": number, "files": [], "base": path})
 
     def quarantine(self) -> DataFrame:

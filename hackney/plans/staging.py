@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import contextlib
 import io
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,6 @@ from hackney.plans.trips import enrich_trips, longest_per_vendor, mean_pickup_by
 from hackney.session import run_dir, sql_conf
 from hackney.sources.tables import read_trips, read_vendor_map, save_bucketed, stage_parquet
 
-log = logging.getLogger(__name__)
-
 
 def plan_text(df: DataFrame, mode: str = "formatted") -> str:
     """The physical plan Spark chose for ``df``, as text."""
@@ -140,7 +137,7 @@ def limited_vendor_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, plan = limited_vendor_join(
         read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), run_dir(spark, "limited-join")
     )
-    log.info("limited vendor join plan:\n%s", plan)
+    print(f"Limited vendor join plan:\n{plan}")
     return rows
 
 
@@ -149,5 +146,5 @@ def limited_vendor_join_without_broadcast_job(spark: SparkSession, tables_dir: s
     rows, plan = limited_vendor_join_without_broadcast(
         read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir), run_dir(spark, "limited-join")
     )
-    log.info("limited vendor join plan, broadcast disabled:\n%s", plan)
+    print(f"Limited vendor join plan, broadcast disabled:\n{plan}")
     return rows

@@ -129,10 +129,8 @@ class TfidfModel:
     vocabulary: tuple[str, ...]
     doc_freq: tuple[int, ...]
     n_docs: int
-
-    @property
-    def size(self) -> int:
-        return len(self.vocabulary)
+    size: int = VOCABULARY_SIZE
+    """Length of the feature vectors, also when fewer terms were found."""
 
     @property
     def idf(self) -> tuple[float, ...]:
@@ -140,17 +138,19 @@ class TfidfModel:
         return tuple(math.log(self.n_docs / d) if d > 0 else 0.0 for d in self.doc_freq)
 
 
-def _counter(vocab: Sequence[str]) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(
-        list(vocab), inputCol="tokens", outputCol="counts"
-    )
+def _counter(vocab: Sequence[str], size: int) -> CountVectorizerModel:
+    # Tokens hold no spaces, so none equals a term that fills the vector up.
+    unused = [f"unused {i}" for i in range(len(vocab), size)]
+    return CountVectorizerModel.from_vocabulary([*vocab, *unused], inputCol="tokens", outputCol="counts")
 
 
-def count_vectors(tokens: DataFrame, vocab: Sequence[str], label_col: str = "label") -> DataFrame:
+def count_vectors(
+    tokens: DataFrame, vocab: Sequence[str], size: int, label_col: str = "label"
+) -> DataFrame:
     """Documents: labelled rows with at least one vocabulary token, plus a
-    sparse vector of vocabulary counts and their total."""
+    sparse vector of vocabulary counts of length ``size`` and their total."""
     labelled = tokens.where(F.col(label_col).isNotNull() & (F.col(label_col) != ""))
-    counted = _counter(vocab).transform(labelled)
+    counted = _counter(vocab, size).transform(labelled)
     total = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda acc, x: acc + x)
     return counted.withColumn("n_vocab_tokens", total.cast("bigint")).where(
         F.col("n_vocab_tokens") > 0
@@ -163,20 +163,21 @@ def fit_tfidf(tokens: DataFrame, k: int = VOCABULARY_SIZE, label_col: str = "lab
     vocab_rows = vocabulary(word_counts(tokens), k).collect()
     vocab = tuple(r["term"] for r in sorted(vocab_rows, key=lambda r: r["term_index"]))
     if not vocab:
-        return TfidfModel((), (), n_docs)
-    docs = count_vectors(tokens, vocab, label_col)
+        return TfidfModel((), (), n_docs, k)
+    docs = count_vectors(tokens, vocab, len(vocab), label_col)
     summary = docs.select(Summarizer.numNonZeros(F.col("counts")).alias("nnz")).first()
     nnz = summary["nnz"] if summary and summary["nnz"] is not None else Vectors.zeros(len(vocab))
     doc_freq = tuple(int(round(v)) for v in nnz.toArray())
-    return TfidfModel(vocab, doc_freq, n_docs)
+    return TfidfModel(vocab, doc_freq, n_docs, k)
 
 
 def tfidf_vectors(model: TfidfModel, tokens: DataFrame, label_col: str = "label") -> DataFrame:
     """Documents of ``tokens`` with their sparse TF-IDF ``features``."""
-    docs = count_vectors(tokens, model.vocabulary, label_col)
+    docs = count_vectors(tokens, model.vocabulary, model.size, label_col)
     tf = Normalizer(p=1.0, inputCol="counts", outputCol="tf").transform(docs)
+    idf = [*model.idf, *[0.0] * (model.size - len(model.vocabulary))]
     scale = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(model.idf)), inputCol="tf", outputCol="features"
+        scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="features"
     )
     return scale.transform(tf).drop("tf")
 
@@ -184,20 +185,17 @@ def tfidf_vectors(model: TfidfModel, tokens: DataFrame, label_col: str = "label"
 def term_rows(model: TfidfModel, tokens: DataFrame, label_col: str = "label") -> DataFrame:
     """One row per document and vocabulary term present, with count, tf, idf
     and weight = tf * idf."""
-    docs = count_vectors(tokens, model.vocabulary, label_col)
-    exploded = docs.select(
-        "*", F.posexplode(vector_to_array("counts")).alias("term_index", "_count")
-    ).where(F.col("_count") > 0)
-    idf = F.array(*[F.lit(v) for v in model.idf])
+    docs = count_vectors(tokens, model.vocabulary, model.size, label_col)
+    numbered = F.transform(
+        vector_to_array("counts"),
+        lambda count, i: F.struct(i.alias("term_index"), count.cast("bigint").alias("count")),
+    )
+    exploded = docs.select("*", F.inline(F.filter(numbered, lambda entry: entry["count"] > 0)))
+    idf = F.array(*[F.lit(v) for v in model.idf]).cast("array<double>")
     tf = F.col("count") / F.col("n_vocab_tokens")
     return exploded.withColumns(
-        {
-            "term_index": F.col("term_index").cast("int"),
-            "count": F.col("_count").cast("bigint"),
-        }
-    ).withColumns({"tf": tf, "idf": F.element_at(idf, F.col("term_index") + 1)}).withColumn(
-        "weight", F.col("tf") * F.col("idf")
-    ).drop("_count", "counts", "tokens")
+        {"tf": tf, "idf": F.element_at(idf, F.col("term_index") + 1)}
+    ).withColumn("weight", F.col("tf") * F.col("idf")).drop("counts", "tokens")
 
 
 # ---------------------------------------------------------------------------

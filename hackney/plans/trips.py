@@ -178,7 +178,7 @@ def longest_trip_per_vendor_per_month(trips: DataFrame, vendors: DataFrame) -> D
 def trips_without_vendor(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Trip ids with no map row at all (a null-vendor row still counts)."""
     counts = trips.groupBy("id").agg(F.count("*").alias("n_rows"))
-    return counts.join(vendors.select("id"), "id", "left_anti")
+    return counts.join(vendors.select("id").distinct(), "id", "left_anti")
 
 
 def vendor_rows_without_trip(trips: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -186,7 +186,7 @@ def vendor_rows_without_trip(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     per_id = vendors.groupBy("id").agg(
         F.count("*").alias("n_rows"), F.min("vendor").alias("vendor")
     )
-    return per_id.join(trips.select("id"), "id", "left_anti")
+    return per_id.join(trips.select("id").distinct(), "id", "left_anti")
 
 
 def conflicting_vendor_ids(vendors: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ TRIP_FILE_PREFIX = "trips_"
 VENDOR_FILE_PREFIX = "trip_vendors_"
 COMPLAINT_FILE_PREFIX = "complaints_"
 
-INTEGER_REGEX = r"^[+-]?[0-9]+$"
-DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_REGEX = r"^[+-]?[0-9]+\z"
+DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Rejection reasons for trip lines, in the order the rules are applied.
 TRIP_REASONS = ("field_count", "bad_id", "bad_timestamp", "bad_number")
@@ -217,26 +217,44 @@ def late_lines(accepted: DataFrame, min_lag_s: int = 86_400) -> DataFrame:
 COMPLAINT_FIELDS = "received STRING, product STRING, narrative STRING"
 
 
+# The rest of a quoted field up to its closing quote, and a whole field.
+QUOTED_REST = r'[^"]*+(?:""[^"]*+)*+"[^,]*+'
+FIELD = rf'(?:"{QUOTED_REST}|(?!")[^,]*+)'
+
+
 def complaint_records_from_lines(lines: DataFrame) -> DataFrame:
     """Reassemble and parse quoted CSV records of the landed complaint files.
 
-    A line starts a new record exactly when the lines before it in the same
-    file hold an even number of double quotes (doubled quotes inside a quoted
-    field count two, so they never change the parity).  The parity and the
-    record each line belongs to are running aggregates in line order,
-    computed per bucket of lines so that one huge file is spread over many
-    tasks.  Records are then short groups of lines, joined with newlines and
+    A field that opens with a double quote runs to the next single one, over
+    line ends if need be; quotes inside other fields are plain characters.  A
+    line starts a new record when no quoted field is open before it.  Whether one
+    is open after a line depends on the line alone, or turns the state before it
+    round, or leaves it as it is.  The state is therefore found from the last line
+    of the first kind and the number of turns since, both running aggregates in
+    line order, computed per bucket of lines so that one huge file is spread over
+    many tasks.  Records are then short groups of lines, joined with newlines and
     parsed by Spark's CSV parser.  Each file's first record is its header.
     """
     complaint_lines = lines.where(F.col("file_name").startswith(COMPLAINT_FILE_PREFIX))
-    prepared = complaint_lines.withColumn("_text", strip_line_end(F.col("raw_line")))
-    quotes = F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))
+    text = F.col("_text")
+    prepared = complaint_lines.withColumn("_text", strip_line_end(F.col("raw_line"))).withColumns({
+        "_open_after_closed": ~text.rlike(rf"^{FIELD}(?:,{FIELD})*+\z"),
+        "_open_after_open": ~text.rlike(rf"^{QUOTED_REST}(?:,{FIELD})*+\z"),
+    })
+    settled = F.col("_open_after_closed") == F.col("_open_after_open")
+    turns = (F.col("_open_after_closed") & ~F.col("_open_after_open")).cast("bigint")
     bucket = F.floor(F.col("line_no") / LINES_PER_BUCKET)
     order = [F.col("line_no")]
-    with_parity = running_sum(
-        prepared, ["file_name"], bucket, order, quotes.cast("bigint"), "_quotes_before"
+    counted = running_sum(prepared, ["file_name"], bucket, order, turns, "_turns_before")
+    # The state that a settled line leaves, as it would be without the turns before it.
+    unturned = (F.col("_open_after_closed").cast("bigint") + F.col("_turns_before")) % 2
+    with_state = running_max(
+        counted, ["file_name"], bucket, order,
+        F.when(settled, F.struct("line_no", unturned.alias("open"))), "_settled", inclusive=False,
+    )
+    starts = with_state.withColumn(
+        "_is_start", (F.coalesce("_settled.open", F.lit(0)) + F.col("_turns_before")) % 2 == 0
     )
-    starts = with_parity.withColumn("_is_start", F.col("_quotes_before") % 2 == 0)
     with_record = running_max(
         starts, ["file_name"], bucket, order,
         F.when(F.col("_is_start"), F.col("line_no")), "_record_line",

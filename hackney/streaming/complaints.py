@@ -11,6 +11,7 @@ from hackney.plans.text import explode_terms, stop_list, valid_complaints, with_
 from hackney.session import run_dir
 from hackney.sources.tables import COMPLAINT_SCHEMA, read_stop_terms
 from hackney.streaming.runner import (
+    FILES_PER_BATCH,
     delta_writer,
     file_stream,
     read_latest,
@@ -21,7 +22,7 @@ from hackney.streaming.runner import (
 
 
 def complaint_stream(spark: SparkSession, source_dir: str, glob: str = "complaint_records*.parquet",
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return file_stream(spark, source_dir, COMPLAINT_SCHEMA, glob, max_files_per_trigger)
 
 

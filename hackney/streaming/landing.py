@@ -11,11 +11,17 @@ from hackney.plans.feed import latest_landed
 from hackney.session import run_dir
 from hackney.sources import landing
 from hackney.sources.tables import LANDED_LINES_SCHEMA, TRIP_COLUMNS, read_trips
-from hackney.streaming.runner import file_stream, per_batch_writer, read_result, run_available
+from hackney.streaming.runner import (
+    FILES_PER_BATCH,
+    file_stream,
+    per_batch_writer,
+    read_result,
+    run_available,
+)
 
 
 def landed_line_stream(spark: SparkSession, source_dir: str, glob: str = "landed_lines*.parquet",
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return file_stream(spark, source_dir, LANDED_LINES_SCHEMA, glob, max_files_per_trigger)
 
 

@@ -13,23 +13,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from hackney.operators.ranking import first_per_group
 
 
+# Files per micro-batch: enough to keep a cluster busy between two commits.
+FILES_PER_BATCH = 1000
+
+
 def file_stream(
     spark: SparkSession,
     source_dir: str,
     schema: T.StructType,
     glob: str = "*.parquet",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream the Parquet files landing in ``source_dir`` that match ``glob``.
 
+    A match may also be a folder, as Spark writes its tables; then all part
+    files in it are streamed, whatever their names are.
     Files are taken in order of arrival, at most ``max_files_per_trigger``
     per micro-batch; which files are done is recorded in the checkpoint.
     """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{glob}")
     )
 
 

@@ -13,6 +13,7 @@ from hackney.plans.trips import enrich_trips
 from hackney.session import run_dir
 from hackney.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, read_vendor_map
 from hackney.streaming.runner import (
+    FILES_PER_BATCH,
     append_writer,
     delta_writer,
     file_stream,
@@ -24,7 +25,7 @@ from hackney.streaming.runner import (
 
 
 def trip_stream(spark: SparkSession, source_dir: str, glob: str = "trip_records*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return file_stream(spark, source_dir, TRIP_SCHEMA, glob, max_files_per_trigger)
 
 
