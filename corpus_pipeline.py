@@ -21,22 +21,32 @@ LEAST_LANGUAGE_SCORE = 0.3
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those that no known language fits."""
     model = language_id.train(docs.where(~language_id.is_held_out(F.col("doc_id"))))
-    predicted = docs.withColumn("_language", language_id.language_column(model, F.col("text")))
-    return predicted.where(F.col("_language.score") >= LEAST_LANGUAGE_SCORE).select(*docs.columns)
+    predicted = language_id.language_column(model, F.col("text"))
+    return docs.where(predicted["score"] >= LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat both the id and the text of a kept document are dropped too.
+    """
     groups = simhash_dedup.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(staged(kept, "kept-documents"), "doc_id").select(*docs.columns)
+    kept = staged(
+        groups.where("doc_id <=> component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")),
+        "kept-documents",
+    )
+    chosen = docs.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k.doc_id"))
+    once = chosen.where("not k.repeated").select("d.*")
+    return once.unionByName(chosen.where("k.repeated").select("d.*").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    leaks = decontaminate.find_contamination(docs, benchmark).select("doc_id").distinct()
-    return docs.join(staged(leaks, "benchmark-leaks"), "doc_id", "left_anti").select(*docs.columns)
+    leaks = staged(
+        decontaminate.find_contamination(docs, benchmark).select("doc_id").distinct(), "benchmark-leaks"
+    )
+    return docs.alias("d").join(leaks.alias("l"), F.expr("d.doc_id <=> l.doc_id"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

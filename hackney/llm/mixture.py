@@ -23,6 +23,7 @@ from hackney.llm.common import read_documents, staged
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 RANK_BINS = 1 << 16
+BLOCK_BINS = 1 << 8
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 17
 
@@ -130,17 +131,24 @@ def _rank_cuts(ranked: DataFrame) -> DataFrame:
     and the one later document that best fills what is then left."""
     open_rows = ranked.where("inclusion > 0")
     remaining = F.col("target") - F.col("whole") * F.col("source_size")
-    bins = open_rows.groupBy("source", "bin").agg(
-        F.sum("size").alias("words"), F.first(remaining).alias("remaining")
+    bins = staged(
+        open_rows.groupBy("source", "bin").agg(
+            F.sum("size").alias("words"), F.first(remaining).alias("remaining")
+        ),
+        "rank-bins",
+    )
+    # Totals of whole blocks of bins first, so that no window has more than
+    # BLOCK_BINS or RANK_BINS / BLOCK_BINS rows, however large the source is.
+    block = F.floor(F.col("bin") / BLOCK_BINS).cast("int")
+    blocks = bins.groupBy("source", block.alias("block")).agg(
+        F.sum("words").alias("words"), F.first("remaining").alias("remaining")
+    )
+    full_block = staged(_crossing(blocks.withColumn("before", F.lit(0)), "block"), "full-block")
+    in_block = bins.alias("r").join(
+        full_block.alias("b"), F.col("r.source").eqNullSafe(F.col("b.source")) & (block == F.col("b.block"))
     )
-    ordered = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     crossing = staged(
-        bins.withColumn("before", F.coalesce(F.sum("words").over(ordered), F.lit(0)))
-        .where((F.col("before") <= F.col("remaining"))
-               & (F.col("before") + F.col("words") > F.col("remaining")))
-        .groupBy("source").agg(F.min(F.struct("bin", "before", "remaining")).alias("at"))
-        .select("source", "at.*"),
-        "rank-bins",
+        _crossing(in_block.select("r.source", "bin", "words", "r.remaining", "before"), "bin"), "full-bin"
     )
     inside = (
         open_rows.alias("r")
@@ -182,6 +190,18 @@ def _rank_cuts(ranked: DataFrame) -> DataFrame:
     )
 
 
+def _crossing(totals: DataFrame, place: str) -> DataFrame:
+    """Per source, the ``place`` in which the running ``words`` pass the ``remaining`` ones."""
+    earlier = Window.partitionBy("source").orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        totals.withColumn("before", F.col("before") + F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        .where((F.col("before") <= F.col("remaining"))
+               & (F.col("before") + F.col("words") > F.col("remaining")))
+        .groupBy("source").agg(F.min(F.struct(place, "before", "remaining")).alias("at"))
+        .select("source", "at.*")
+    )
+
+
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents and return the words taken from each."""
     mixed = mix(read_documents(spark, tables_dir))
@@ -191,10 +211,15 @@ def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_mixture(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Repeat each row of ``docs`` as often as ``copies`` (``doc_id``, ``copies``) says."""
-    counts = copies.groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    """Repeat each row of ``docs`` as often as ``copies`` (``doc_id``, ``copies``) says.
+
+    All columns of ``docs`` are kept.  Null ids match each other, and of several
+    numbers for one id the largest holds.
+    """
+    counts = copies.groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
     return (
-        docs.join(counts, "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*docs.columns)
+        docs.select(F.struct("*").alias("row"))
+        .join(counts, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("row.*")
     )
