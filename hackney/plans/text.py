@@ -394,6 +394,35 @@ def complaint_tfidf_weights_job(spark: SparkSession, tables_dir: str) -> DataFra
     return term_rows(corpus.model, corpus.tokens).select("complaint_id", "label", "term_index", "weight")
 
 
+def label_keywords(model: TfidfModel, tokens: DataFrame, n_terms: int = 10) -> DataFrame:
+    """The terms of each label with the greatest mean weight over its documents.
+
+    A document without a term counts as weight 0.  Means are ranked as rounded to
+    9 decimals, ties by term.
+    """
+    sums = term_rows(model, tokens).groupBy("label", "term_index").agg(
+        F.sum("weight").alias("weight"), F.sum("tf").alias("tf")
+    )
+    # A document's term frequencies add up to 1, so their sum counts documents.  The
+    # windows are over at most one row per vocabulary term.
+    by_label = Window.partitionBy("label")
+    terms = F.array(*[F.lit(term) for term in model.vocabulary]).cast("array<string>")
+    means = (
+        sums.withColumn("n_docs", F.round(F.sum("tf").over(by_label)).cast("bigint"))
+        .withColumn("mean_weight", F.col("weight") / F.col("n_docs"))
+        .withColumn("term", F.element_at(terms, F.col("term_index") + 1))
+    )
+    order = by_label.orderBy(F.round("mean_weight", 9).desc(), F.asc("term"))
+    ranked = means.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n_terms)
+    return ranked.select("label", "rank", "term", "mean_weight", "n_docs")
+
+
+def complaint_label_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten terms that weigh most in each complaint label."""
+    corpus = staged_corpus(spark, tables_dir)
+    return label_keywords(corpus.model, corpus.tokens)
+
+
 def complaint_tfidf_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sparse 128-term TF-IDF vector per labelled complaint."""
     return complaint_features(staged_corpus(spark, tables_dir))

@@ -22,6 +22,7 @@ COMPARED = [
     "complaint_document_frequency",
     "complaint_tfidf_weights",
     "complaint_label_index",
+    "complaint_label_keywords",
     "complaint_distinct_labels",
     "complaint_stratified_split",
     "complaint_split_exact",
