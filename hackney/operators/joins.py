@@ -8,7 +8,7 @@ splits skewed ``id`` partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,22 @@ def join_vendors(
     return trips.join(mapped, "id", "inner").select(*trips.columns, "vendor")
 
 
+def vendor_row_counts(vendors: DataFrame) -> DataFrame:
+    """The map's distinct ``(id, vendor)`` pairs with their number of rows, ``map_rows``.
+
+    Joined to trips, they give one row per trip and vendor however often a pair is
+    repeated; aggregates weigh that row with ``map_rows``.  Null vendors are dropped.
+    """
+    mapped = vendors.where(F.col("vendor").isNotNull())
+    return mapped.groupBy("id", "vendor").agg(F.count("*").alias("map_rows"))
+
+
+def weighted_mean(column: str, weight: str = "map_rows") -> Column:
+    """Mean of the non-null values of ``column``, each counted ``weight`` times."""
+    value, times = F.col(column), F.col(weight)
+    return F.sum(value * times) / F.sum(F.when(value.isNotNull(), times))
+
+
 def first_map_rows(vendors: DataFrame, n: int) -> DataFrame:
     """The first ``n`` map rows in ascending (id, vendor) order, null vendor first.
 

@@ -20,9 +20,9 @@ from hackney.sources.tables import (
 
 HOURLY_CENTROID_AFTER_JOIN = """
 SELECT CAST(hour(t.start_ts) AS INT) AS hour_of_day,
-       avg(t.lon_start) AS avg_lon,
-       avg(t.lat_start) AS avg_lat
-FROM {trips} t JOIN {vendors} v ON t.id = v.id
+       sum(t.lon_start * v.map_rows) / sum(v.map_rows) AS avg_lon,
+       sum(t.lat_start * v.map_rows) / sum(v.map_rows) AS avg_lat
+FROM {trips} t JOIN (SELECT id, count(*) AS map_rows FROM {vendors} GROUP BY id) v ON t.id = v.id
 WHERE t.lon_start IS NOT NULL AND t.lon_start <> 0
   AND t.lat_start IS NOT NULL AND t.lat_start <> 0
   AND t.lon_end IS NOT NULL AND t.lon_end <> 0
@@ -34,7 +34,7 @@ ORDER BY hour_of_day
 LONGEST_TRIP_PER_VENDOR = """
 WITH joined AS (
   SELECT t.*, v.vendor
-  FROM {trips} t JOIN {vendors} v ON t.id = v.id
+  FROM {trips} t JOIN (SELECT DISTINCT id, vendor FROM {vendors}) v ON t.id = v.id
   WHERE v.vendor IS NOT NULL
     AND t.lon_start IS NOT NULL AND t.lon_start <> 0
     AND t.lat_start IS NOT NULL AND t.lat_start <> 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +19,10 @@ from hackney.functions.geo import grid_cell, trip_distance_km
 from hackney.functions.time import duration_seconds, hour_of_day, month_start, trip_date
 from hackney.functions.udf import typed_udf, vectorized_udf
 from hackney.operators.filters import COORDINATE_COLUMNS, usable_trips
-from hackney.operators.joins import join_vendors
+from hackney.operators.joins import join_vendors, vendor_row_counts, weighted_mean
 from hackney.operators.ranking import first_per_group, longest_first, top_n, top_n_per_group
-from hackney.sources.tables import TRIP_COLUMNS, read_trips, read_vendor_map
+from hackney.session import run_dir
+from hackney.sources.tables import TRIP_COLUMNS, read_trips, read_vendor_map, stage_parquet
 
 # Approximate aggregates: quantile rank error is at most n / PERCENTILE_ACCURACY,
 # and distinct counts have relative standard deviation DISTINCT_RSD.
@@ -39,11 +40,11 @@ def enrich_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def mean_pickup_by_hour(trips: DataFrame) -> DataFrame:
+def mean_pickup_by_hour(trips: DataFrame, mean: Callable[[str], Column] = F.avg) -> DataFrame:
     """Mean pickup position per hour of day, ordered by hour."""
     return (
         trips.groupBy(hour_of_day("start_ts").alias("hour_of_day"))
-        .agg(F.avg("lon_start").alias("avg_lon"), F.avg("lat_start").alias("avg_lat"))
+        .agg(mean("lon_start").alias("avg_lon"), mean("lat_start").alias("avg_lat"))
         .orderBy("hour_of_day")
     )
 
@@ -58,8 +59,11 @@ def hourly_pickup_centroid(
     With ``vendors`` the trips are first inner-joined to the map (repeated
     map rows multiply a trip, trips without a row vanish, null vendors count).
     """
-    source = trips if vendors is None else join_vendors(trips, vendors)
-    return mean_pickup_by_hour(usable_trips(source, columns))
+    usable = usable_trips(trips, columns)
+    if vendors is None:
+        return mean_pickup_by_hour(usable)
+    per_id = vendors.groupBy("id").agg(F.count("*").alias("map_rows"))
+    return mean_pickup_by_hour(usable.join(per_id, "id"), weighted_mean)
 
 
 def longest_trip_per_vendor(trips: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ def longest_trip_per_vendor(trips: DataFrame, vendors: DataFrame) -> DataFrame:
 
     Ties go to the lowest id, then the shortest duration (unknown last).
     """
-    joined = enrich_trips(usable_trips(join_vendors(trips, vendors, drop_null_vendor=True)))
+    mapped = vendors.select("id", "vendor").distinct()
+    joined = enrich_trips(usable_trips(join_vendors(trips, mapped, drop_null_vendor=True)))
     return longest_per_vendor(joined)
 
 
@@ -88,38 +93,38 @@ def trip_vendor_join(trips: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def vendor_hourly_centroid(trips: DataFrame, vendors: DataFrame) -> DataFrame:
-    joined = usable_trips(join_vendors(trips, vendors, drop_null_vendor=True))
+    joined = usable_trips(trips).join(vendor_row_counts(vendors), "id")
     return joined.groupBy("vendor", hour_of_day("start_ts").alias("hour_of_day")).agg(
-        F.count("*").alias("n_trips"),
-        F.avg("lon_start").alias("avg_lon"),
-        F.avg("lat_start").alias("avg_lat"),
+        F.sum("map_rows").alias("n_trips"),
+        weighted_mean("lon_start").alias("avg_lon"),
+        weighted_mean("lat_start").alias("avg_lat"),
     )
 
 
 def vendor_trip_summary(trips: DataFrame, vendors: DataFrame) -> DataFrame:
-    joined = enrich_trips(usable_trips(join_vendors(trips, vendors, drop_null_vendor=True)))
+    joined = enrich_trips(usable_trips(trips)).join(vendor_row_counts(vendors), "id")
     return joined.groupBy("vendor").agg(
-        F.count("*").alias("n_trips"),
-        F.sum("distance_km").alias("total_km"),
-        F.avg("distance_km").alias("mean_km"),
+        F.sum("map_rows").alias("n_trips"),
+        F.sum(F.col("distance_km") * F.col("map_rows")).alias("total_km"),
+        weighted_mean("distance_km").alias("mean_km"),
         F.max("distance_km").alias("max_km"),
-        F.avg("duration_s").alias("mean_duration_s"),
+        weighted_mean("duration_s").alias("mean_duration_s"),
     )
 
 
 def vendor_trip_counts(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Number of usable joined rows per vendor."""
-    joined = usable_trips(join_vendors(trips, vendors, drop_null_vendor=True))
-    return joined.groupBy("vendor").agg(F.count("*").alias("n_trips"))
+    joined = usable_trips(trips).join(vendor_row_counts(vendors), "id")
+    return joined.groupBy("vendor").agg(F.sum("map_rows").alias("n_trips"))
 
 
 def vendor_daily_trip_counts(trips: DataFrame, vendors: DataFrame) -> DataFrame:
     """Usable joined trips, total distance and mean duration per vendor and date."""
-    joined = enrich_trips(usable_trips(join_vendors(trips, vendors, drop_null_vendor=True)))
+    joined = enrich_trips(usable_trips(trips)).join(vendor_row_counts(vendors), "id")
     return joined.groupBy("vendor", trip_date("start_ts").alias("trip_date")).agg(
-        F.count("*").alias("n_trips"),
-        F.sum("distance_km").alias("total_km"),
-        F.avg("duration_s").alias("mean_duration_s"),
+        F.sum("map_rows").alias("n_trips"),
+        F.sum(F.col("distance_km") * F.col("map_rows")).alias("total_km"),
+        weighted_mean("duration_s").alias("mean_duration_s"),
     )
 
 
@@ -160,7 +165,8 @@ def longest_trips_top_n(trips: DataFrame, n: int = 100) -> DataFrame:
 
 def top_longest_trips_per_vendor(trips: DataFrame, vendors: DataFrame, n: int = 3) -> DataFrame:
     """Each vendor's ``n`` longest distinct usable joined rows, ranked."""
-    joined = join_vendors(trips, vendors, drop_null_vendor=True).dropDuplicates()
+    mapped = vendors.select("id", "vendor").distinct()
+    joined = join_vendors(distinct_trips(trips), mapped, drop_null_vendor=True)
     enriched = enrich_trips(usable_trips(joined))
     ranked = top_n_per_group(enriched, ["vendor"], longest_first(), n)
     return ranked.select(
@@ -169,7 +175,8 @@ def top_longest_trips_per_vendor(trips: DataFrame, vendors: DataFrame, n: int =
 
 
 def longest_trip_per_vendor_per_month(trips: DataFrame, vendors: DataFrame) -> DataFrame:
-    joined = usable_trips(join_vendors(trips, vendors, drop_null_vendor=True))
+    mapped = vendors.select("id", "vendor").distinct()
+    joined = usable_trips(join_vendors(trips, mapped, drop_null_vendor=True))
     enriched = enrich_trips(joined).withColumn("month", month_start("start_ts"))
     best = first_per_group(enriched, ["vendor", "month"], longest_first())
     return best.select("vendor", "month", "id", "distance_km", "duration_s")
@@ -257,9 +264,13 @@ def pickup_grid_counts(trips: DataFrame) -> DataFrame:
 
 
 def hot_pickup_cells(trips: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` busiest pickup cells with their share of usable trips."""
-    counts = pickup_grid_counts(trips)
-    n_usable = usable_trips(trips).agg(F.count("*")).scalar()
+    """The ``n`` busiest pickup cells with their share of usable trips.
+
+    The counts are written once, so that the total comes from them and not from a
+    second scan of the trips.
+    """
+    counts = stage_parquet(pickup_grid_counts(trips), run_dir(trips.sparkSession, "pickup-cells"))
+    n_usable = counts.agg(F.sum("n_trips")).scalar()
     order = [F.col("n_trips").desc(), F.col("cell_x").asc(), F.col("cell_y").asc()]
     ranked = top_n(counts, order, n)
     return ranked.select(
@@ -277,20 +288,21 @@ def distance_histogram(trips: DataFrame) -> DataFrame:
 
 
 def cost_per_km_by_vendor(trips: DataFrame, vendors: DataFrame) -> DataFrame:
-    joined = enrich_trips(usable_trips(join_vendors(trips, vendors, drop_null_vendor=True)))
-    priced = joined.where(F.col("cost").isNotNull() & (F.col("distance_km") > 0))
-    totals = priced.groupBy("vendor").agg(
-        F.count("*").alias("n_trips"),
-        F.sum("cost").alias("total_cost"),
-        F.sum("distance_km").alias("total_km"),
+    enriched = enrich_trips(usable_trips(trips))
+    priced = enriched.where(F.col("cost").isNotNull() & (F.col("distance_km") > 0))
+    joined = priced.join(vendor_row_counts(vendors), "id")
+    totals = joined.groupBy("vendor").agg(
+        F.sum("map_rows").alias("n_trips"),
+        F.sum(F.col("cost") * F.col("map_rows")).alias("total_cost"),
+        F.sum(F.col("distance_km") * F.col("map_rows")).alias("total_km"),
     )
     return totals.withColumn("cost_per_km", F.col("total_cost") / F.col("total_km"))
 
 
 def hourly_vendor_share(trips: DataFrame, vendors: DataFrame) -> DataFrame:
-    joined = usable_trips(join_vendors(trips, vendors, drop_null_vendor=True))
+    joined = usable_trips(trips).join(vendor_row_counts(vendors), "id")
     counts = joined.groupBy(hour_of_day("start_ts").alias("hour_of_day"), "vendor").agg(
-        F.count("*").alias("n_trips")
+        F.sum("map_rows").alias("n_trips")
     )
     # The window runs over the aggregated (hour, vendor) rows only.
     per_hour = Window.partitionBy("hour_of_day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.time import event_time, hour_of_day, hour_start, wall_clock_from_event_time
 from hackney.operators.filters import usable_trips
-from hackney.operators.joins import join_vendors
+from hackney.operators.joins import join_vendors, vendor_row_counts
 from hackney.plans.trips import enrich_trips
 from hackney.session import run_dir
 from hackney.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, read_vendor_map
@@ -32,15 +32,15 @@ def trip_stream(spark: SparkSession, source_dir: str, glob: str = "trip_records*
 def partitioned_vendor_map(vendors: DataFrame) -> DataFrame:
     """The static side of the stream-static joins, prepared once per run.
 
-    Rows with a vendor are hash-partitioned by ``id`` into the session's
-    shuffle partitions and persisted on disk.  Each micro-batch then shuffles
+    The distinct pairs of id and vendor, with their number of rows, are
+    hash-partitioned by ``id`` into the session's shuffle partitions and persisted
+    on disk.  Each micro-batch then shuffles
     only its own trips to meet the map; the map, which grows with the trips,
     is neither rescanned nor reshuffled per batch.  Release it with
     ``unpersist()`` when the stream stops.
     """
     n = int(vendors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mapped = vendors.select("id", "vendor").where(F.col("vendor").isNotNull())
-    return mapped.repartition(n, "id").persist(StorageLevel.DISK_ONLY)
+    return vendor_row_counts(vendors).repartition(n, "id").persist(StorageLevel.DISK_ONLY)
 
 
 def running_hourly_centroid(trips: DataFrame) -> DataFrame:
@@ -73,8 +73,9 @@ def running_longest_per_vendor(trips: DataFrame, vendors: DataFrame) -> DataFram
 
 
 def running_vendor_counts(trips: DataFrame, vendors: DataFrame) -> DataFrame:
-    joined = usable_trips(join_vendors(trips, vendors, drop_null_vendor=True))
-    return joined.groupBy("vendor").agg(F.count("*").alias("n_trips"))
+    """Usable joined rows per vendor; ``vendors`` comes from :func:`partitioned_vendor_map`."""
+    joined = usable_trips(trips).join(vendors, "id")
+    return joined.groupBy("vendor").agg(F.sum("map_rows").alias("n_trips"))
 
 
 def hourly_windows(trips: DataFrame) -> DataFrame:
