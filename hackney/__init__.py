@@ -7,8 +7,8 @@ The package is organised by role:
 * ``hackney.functions`` - Column expressions: great-circle distance, durations,
   hours, grid cells, text normalisation, split hashes, typed Python UDFs.
 * ``hackney.operators`` - reusable DataFrame operators: coordinate filters,
-  trip-vendor joins, arg-max and top-k per group, skew-safe ordered positions,
-  latest-wins merges and bounded-memory sketches.
+  trip-vendor joins, arg-max and top-k per group, skew-safe ordered positions
+  and latest-wins merges.
 * ``hackney.plans``     - the batch jobs built from them (trip analytics, staging
   experiments, landing-feed ingestion, TF-IDF features and the classifier).
 * ``hackney.streaming`` - Structured Streaming versions of the running jobs.
@@ -18,7 +18,7 @@ import sys
 
 from pyspark import cloudpickle
 
-# Functions that run inside tasks (pandas UDFs, the per-partition sketch) are
+# Functions that run inside tasks (pandas UDFs) are
 # shipped with their code rather than by module name, so executors do not
 # need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,19 +5,19 @@ to one task.  Here every row also carries a *bucket*: a value that never
 decreases along the order (a range of line numbers, a hash prefix, a quantile
 of an id).  Rows are windowed per (group, bucket), which spreads a hot group
 over many tasks, and each bucket's offset is the sum of the buckets before it,
-computed on the small table of per-bucket totals.
+computed on the small table of per-bucket totals.  Dense row ids work alike, on
+sorted ranges of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hackney.operators.sketches import frequent_keys
-from hackney.session import shared_dir
+from hackney.session import run_dir
+from hackney.sources.tables import stage_parquet
 
 
 def running_sum(
@@ -79,127 +79,34 @@ def _running(df, group_cols, bucket, order, value, out_col, inclusive, how):
     )
 
 
-def positions(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    bucket: Column,
-    order: Sequence[Column],
-    out_col: str,
-) -> DataFrame:
-    """0-based position of each row in ``order`` within its group."""
-    return running_sum(df, group_cols, bucket, order, F.lit(1).cast("bigint"), out_col)
-
+def ordered_ranges(df: DataFrame, order_cols: Sequence[str], rows_per_range: int) -> DataFrame:
+    """Sort ``df`` (ascending, nulls first) into ranges of about ``rows_per_range`` rows.
 
-# Sub-buckets over which the copies of one frequent key are spread.
-HOT_KEY_SALTS = 64
-TIE_SEED = 17
-
-
-def positions_spreading_ties(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    bucket: Column,
-    order_cols: Sequence[str],
-    out_col: str,
-    frequent: Sequence[tuple],
-) -> DataFrame:
-    """Like :func:`positions`, for orders whose ties are interchangeable rows.
-
-    ``frequent`` lists (group..., order...) keys known to repeat often, e.g.
-    from :func:`hackney.operators.sketches.frequent_keys`.  Each frequent key
-    gets a tier of its own inside its bucket, above the keys before it and
-    below the keys after it, and its copies are split over salted
-    sub-buckets with a seeded random tie-breaker.  The positions stay exact
-    and dense; only which copy gets which position is arbitrary.
-    """
-    if not frequent:
-        return positions(df, group_cols, bucket, [F.col(c) for c in order_cols], out_col)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    columns = [*group_cols, *order_cols]
-
-    def row_struct(names: Sequence[str]) -> Column:
-        return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(names)])
-
-    def literal_struct(values: Sequence[object], names: Sequence[str]) -> Column:
-        return F.struct(
-            *[F.lit(v).cast(types[c]).alias(f"k{i}") for i, (v, c) in enumerate(zip(values, names))]
-        )
-
-    key = row_struct(order_cols)
-    full = row_struct(columns)
-    hot_order = F.array(*[literal_struct(k[len(group_cols):], order_cols) for k in frequent])
-    hot_full = F.array(*[literal_struct(k, columns) for k in frequent])
-    is_hot = F.array_contains(hot_full, full)
-    below = F.size(F.filter(hot_order, lambda k: k < key))
-    tie = F.rand(TIE_SEED)
-    spread = df.withColumn("_tie", tie).withColumn(
-        "_tier", below * 2 + is_hot.cast("int")
-    ).withColumn("_salt", F.when(is_hot, F.floor(F.col("_tie") * HOT_KEY_SALTS)).otherwise(0))
-    # The random tie-breaker feeds two branches (bucket totals and the windows
-    # inside buckets); a reliable checkpoint pins one copy of it, so a stage
-    # recomputed after a lost executor cannot draw different values.
-    shared_dir(df.sparkSession)
-    spread = spread.checkpoint()
-    salted_bucket = F.struct(bucket.alias("b"), F.col("_tier").alias("t"), F.col("_salt").alias("s"))
-    order = [*[F.col(c) for c in order_cols], F.col("_salt"), F.col("_tie")]
-    return positions(spread, group_cols, salted_bucket, order, out_col).drop("_tie", "_tier", "_salt")
-
-
-def quantile_splits(
-    df: DataFrame,
-    column: str,
-    rows_per_bucket: int = 1_000_000,
-    rel_error: float = 0.001,
-    n_rows: int | None = None,
-) -> list[float]:
-    """Approximate quantiles of ``column`` that cut it into buckets of about
-    ``rows_per_bucket`` rows, whatever the value distribution.
-
-    Only the split points, one per bucket, reach the driver.
-    """
-    if n_rows is None:
-        n_rows = df.count()
-    n_buckets = max(1, min(100_000, -(-n_rows // rows_per_bucket)))
-    if n_buckets == 1:
-        return []
-    probabilities = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.approxQuantile(column, probabilities, rel_error)
-    return sorted({float(b) for b in bounds})
-
-
-def bucketize(df: DataFrame, column: str, splits: list[float], out_col: str) -> DataFrame:
-    """Attach a bucket index found by binary search among sorted split points.
-
-    Uses MLlib's JVM ``Bucketizer``; the index never decreases as the value
-    grows, which is all :func:`running_sum` needs.
+    Each range is one partition.  A number per row comes last in the order, so the
+    copies of a value that very many rows share are split over several ranges.
     """
-    if not splits:
-        return df.withColumn(out_col, F.lit(0.0))
-    cast = df.withColumn("_bucket_input", F.col(column).cast("double"))
-    bucketizer = Bucketizer(
-        splits=[float("-inf"), *splits, float("inf")],
-        inputCol="_bucket_input",
-        outputCol=out_col,
-        handleInvalid="keep",
-    )
-    return bucketizer.transform(cast).drop("_bucket_input")
+    n_ranges = max(1, -(-df.count() // rows_per_range))
+    order = [*order_cols, "_copy"]
+    numbered = df.withColumn("_copy", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).drop("_copy")
 
 
 def dense_row_ids(
-    df: DataFrame, order_col: str, out_col: str = "row_id", rows_per_bucket: int = 1_000_000,
-    min_hot_share: float = 0.01,
+    df: DataFrame, order_cols: Sequence[str], out_col: str = "row_id", rows_per_range: int = 1_000_000
 ) -> DataFrame:
-    """Number rows densely 0..n-1 in ``order_col`` order.
+    """Number rows densely 0..n-1 in the ascending order of ``order_cols``.
 
-    Equal values get consecutive ids in an arbitrary order among themselves.
-    The work is spread over quantile buckets of ``order_col``, and the copies
-    of any value holding ``min_hot_share`` of the rows are spread further, so
-    no task sees much more than one bucket.
+    Equal rows get consecutive ids in an arbitrary order among themselves.  The
+    sorted ranges are written once, with each row's number inside its range; the
+    sizes of the ranges before it, one small row per range, give the rest.
     """
-    n_rows = df.count()
-    splits = quantile_splits(df, order_col, rows_per_bucket, n_rows=n_rows)
-    bucketed = bucketize(df, order_col, splits, "_id_bucket")
-    hot = frequent_keys(df, [order_col], min_hot_share, n_rows=n_rows)
-    return positions_spreading_ties(
-        bucketed, [], F.col("_id_bucket"), [order_col], out_col, hot
-    ).drop("_id_bucket")
+    # The upper bits of this id name the partition, the lower 33 count its rows.
+    ranges = ordered_ranges(df, order_cols, rows_per_range).withColumn("_at", F.monotonically_increasing_id())
+    rows = stage_parquet(ranges, run_dir(df.sparkSession, "row-ids"))
+    rows = rows.withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count("*").alias("_rows"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    within = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    placed = rows.join(F.broadcast(starts), "_range").withColumn(out_col, F.col("_start") + within)
+    return placed.drop("_range", "_start", "_at")

@@ -38,11 +38,17 @@ from pyspark.sql import functions as F
 
 from hackney.functions.hashing import split_hash, split_hash_fraction
 from hackney.functions.text import label_of, tokenize
-from hackney.operators.positions import dense_row_ids, positions_spreading_ties
-from hackney.operators.sketches import frequent_keys, heavy_hitters
+from hackney.operators.positions import dense_row_ids
 from hackney.session import run_dir
 from hackney.sources.landing import raw_complaint_fields
-from hackney.sources.tables import read_complaints, read_landed_lines, read_stop_terms, stage_parquet
+from hackney.sources.tables import (
+    COMPLAINT_SCHEMA,
+    read_complaints,
+    read_headerless_csv,
+    read_landed_lines,
+    read_stop_terms,
+    stage_parquet,
+)
 
 VOCABULARY_SIZE = 128
 MAX_STOP_TERMS = 100_000
@@ -52,8 +58,8 @@ MAX_LABELS = 10_000
 DISTINCT_RSD = 0.015
 SPLIT_SEED = 1234
 TRAIN_FRACTION = 0.75
-# Buckets of the 32-bit split hash used to spread a label over many tasks.
-HASH_BUCKET_BITS = 16
+# Counters of the frequent-term sketch; its error is below 0.03% of all tokens.
+SKETCH_COUNTERS = 12_288
 
 
 # ---------------------------------------------------------------------------
@@ -258,18 +264,15 @@ def exact_split(docs: DataFrame, label_col: str = "label", key_col: str = "compl
                 fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` train rows per label, chosen in hash order.
 
-    Positions in (hash, key) order are computed per bucket of the hash, so a
-    label holding a third of all rows is still spread over many tasks, and
-    the copies of a complaint repeated very often are spread further.
+    All rows are numbered in (label, hash, key) order, so neither a label holding a
+    third of them nor a complaint repeated very often lands in one task.  A row's
+    place in its label is its distance from the label's first row.
     """
     hashed = docs.withColumn("_h", split_hash(key_col, seed))
-    bucket = F.shiftright(F.col("_h"), 32 - HASH_BUCKET_BITS)
-    hot = frequent_keys(hashed, [label_col, "_h", key_col])
-    placed = positions_spreading_ties(hashed, [label_col], bucket, ["_h", key_col], "_pos", hot)
-    sizes = docs.groupBy(label_col).agg(F.count("*").alias("_n"))
-    with_size = placed.join(sizes, label_col)
-    train = F.col("_pos") < F.ceil(F.col("_n") * F.lit(fraction))
-    return with_size.withColumn("is_train", train).drop("_h", "_pos", "_n")
+    placed = dense_row_ids(hashed, [label_col, "_h", key_col], "_pos")
+    labels = placed.groupBy(label_col).agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+    train = F.col("_pos") - F.col("_first") < F.ceil(F.col("_n") * F.lit(fraction))
+    return placed.join(labels, label_col).withColumn("is_train", train).drop("_h", "_pos", "_first", "_n")
 
 
 # ---------------------------------------------------------------------------
@@ -304,12 +307,10 @@ def stage_tokens(tokens: DataFrame, path: str) -> DataFrame:
     return stage_parquet(tokens, path)
 
 
-def complaint_corpus(spark: SparkSession, tables_dir: str, k: int = VOCABULARY_SIZE,
-                     dedup: bool = False, stage_dir: str | None = None) -> Corpus:
-    complaints = read_complaints(spark, tables_dir)
-    if dedup:
-        complaints = complaints.dropDuplicates()
-    stops = stop_list(read_stop_terms(spark, tables_dir))
+def complaint_corpus(complaints: DataFrame, stop_terms: DataFrame, k: int = VOCABULARY_SIZE,
+                     stage_dir: str | None = None) -> Corpus:
+    """Tokens and fitted model of ``complaints``; ``stage_dir`` takes the token table."""
+    stops = stop_list(stop_terms)
     tokens = with_tokens(spread(valid_complaints(complaints)), stops)
     if stage_dir is not None:
         tokens = stage_tokens(tokens, f"{stage_dir}/tokens")
@@ -318,7 +319,24 @@ def complaint_corpus(spark: SparkSession, tables_dir: str, k: int = VOCABULARY_S
 
 def staged_corpus(spark: SparkSession, tables_dir: str, dedup: bool = False) -> Corpus:
     """The complaint corpus with its token table staged in a fresh run folder."""
-    return complaint_corpus(spark, tables_dir, dedup=dedup, stage_dir=run_dir(spark, "complaint-corpus"))
+    complaints = read_complaints(spark, tables_dir)
+    if dedup:
+        complaints = complaints.dropDuplicates()
+    return complaint_corpus(
+        complaints, read_stop_terms(spark, tables_dir), stage_dir=run_dir(spark, "complaint-corpus")
+    )
+
+
+def complaint_features_from_csv(spark: SparkSession, path: str, stop_terms: DataFrame) -> DataFrame:
+    """TF-IDF vectors of the complaints in headerless CSV files at ``path``.
+
+    Fields may be quoted, with quotes doubled and line breaks inside.  Such a file is
+    read by one task, so a large feed should come as many files.
+    """
+    complaints = read_headerless_csv(spark, path, COMPLAINT_SCHEMA, escape='"', multiLine="true")
+    return complaint_features(
+        complaint_corpus(complaints, stop_terms, stage_dir=run_dir(spark, "complaint-csv-corpus"))
+    )
 
 
 def complaint_features(corpus: Corpus) -> DataFrame:
@@ -338,15 +356,15 @@ def complaint_valid_records_job(spark: SparkSession, tables_dir: str) -> DataFra
 def complaint_label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid complaints per lower-cased label and their share."""
     valid = valid_complaints(read_complaints(spark, tables_dir))
-    counts = label_counts(valid)
-    n_valid = valid.agg(F.count("*")).scalar()
+    counts = stage_parquet(label_counts(valid), run_dir(spark, "label-counts"))
+    n_valid = counts.agg(F.sum("n_rows")).scalar()
     return counts.withColumn("share", F.col("n_rows") / n_valid)
 
 
 def complaint_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid complaints numbered densely 0..N-1 in complaint-id order."""
     valid = valid_complaints(read_complaints(spark, tables_dir)).select("complaint_id")
-    return dense_row_ids(valid, "complaint_id", "row_id").select("row_id", "complaint_id")
+    return dense_row_ids(valid, ["complaint_id"]).select("row_id", "complaint_id")
 
 
 def complaint_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,22 +483,17 @@ def complaint_raw_line_features_job(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_vocabulary_heavy_hitters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top-128 terms from per-task Misra-Gries summaries of 4096 counters:
-    each estimate is within T/4097 of the true count."""
+    """The 128 most frequent tokens and their estimated counts, from a sketch of bounded size."""
     terms = explode_terms(_tokens(spark, tables_dir))
-    summary = heavy_hitters(terms, "term", capacity=4096)
-    order = [F.col("est_count").desc(), F.col("item").asc()]
-    top = summary.orderBy(*order).limit(VOCABULARY_SIZE)
-    return top.select(F.col("item").alias("term"), F.col("est_count").cast("bigint"))
+    top = terms.select(F.expr(f"approx_top_k(term, {VOCABULARY_SIZE}, {SKETCH_COUNTERS})").alias("top"))
+    return top.select(F.inline("top").alias("term", "est_count"))
 
 
 def approx_distinct_terms_per_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid complaints per label and an HLL++ estimate of their distinct tokens."""
-    tokens = _tokens(spark, tables_dir)
-    rows = tokens.groupBy("label").agg(F.count("*").alias("n_rows"))
-    terms = explode_terms(tokens, ["label"])
-    distinct = terms.groupBy("label").agg(
-        F.approx_count_distinct("term", DISTINCT_RSD).alias("_approx")
+    # A complaint without tokens keeps one row, with neither position nor term.
+    terms = _tokens(spark, tables_dir).select("label", F.posexplode_outer("tokens").alias("position", "term"))
+    return terms.groupBy("label").agg(
+        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_rows"),
+        F.approx_count_distinct("term", DISTINCT_RSD).alias("approx_terms"),
     )
-    joined = rows.join(distinct, "label", "left")
-    return joined.select("label", "n_rows", F.coalesce("_approx", F.lit(0)).cast("bigint").alias("approx_terms"))

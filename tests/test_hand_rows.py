@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hackney.functions.geo import haversine_km
 from hackney.functions.time import duration_seconds, parse_timestamp
-from hackney.operators.positions import dense_row_ids
+from hackney.operators.positions import dense_row_ids, ordered_ranges
 from hackney.plans import text, trips
 from hackney.sources import landing
 from hackney.sources.tables import LANDED_LINES_SCHEMA, TRIP_SCHEMA, VENDOR_MAP_SCHEMA
@@ -183,7 +183,7 @@ def test_raw_line_tfidf_on_hand_corpus(spark):
 def test_dense_row_ids_over_many_buckets(spark):
     ids = [7, 3, 3, 100, -5, 42, 42, 42, 8, 1_000_000_000_000]
     df = spark.createDataFrame([(i,) for i in ids], "complaint_id long")
-    got = sorted((r.row_id, r.complaint_id) for r in dense_row_ids(df, "complaint_id", rows_per_bucket=2).collect())
+    got = sorted((r.row_id, r.complaint_id) for r in dense_row_ids(df, ["complaint_id"], rows_per_range=2).collect())
     assert got == list(enumerate(sorted(ids)))
 
 
@@ -230,13 +230,12 @@ def test_udf_forms_agree_and_keep_nulls(spark, hand_trips):
 
 
 def test_positions_stay_dense_when_one_key_holds_a_third_of_rows(spark):
-    from hackney.operators.sketches import frequent_keys
-
     # Made-up ids for the test: id 42 is copied 600 times among 1200 rows.
     ids = [42] * 600 + list(range(1000, 1600))
     df = spark.createDataFrame([(i,) for i in ids], "complaint_id long").repartition(6)
-    assert frequent_keys(df, ["complaint_id"]) == [(42,)]
-    got = sorted((r.row_id, r.complaint_id) for r in dense_row_ids(df, "complaint_id", rows_per_bucket=100).collect())
+    sizes = ordered_ranges(df, ["complaint_id"], 100).groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) <= 200
+    got = sorted((r.row_id, r.complaint_id) for r in dense_row_ids(df, ["complaint_id"], rows_per_range=100).collect())
     assert got == list(enumerate(sorted(ids)))
 
 
@@ -254,3 +253,19 @@ def test_distance_is_null_not_nan_for_garbage_coordinates(spark):
     df = spark.createDataFrame([(float("nan"), 40.0, -74.0, 40.5), (None, 40.0, -74.0, 40.5)], "a double, b double, c double, d double")
     rows = df.select(haversine_km("a", "b", "c", "d").alias("km")).collect()
     assert [r.km for r in rows] == [None, None]
+
+
+def test_an_id_repeated_in_trips_and_map_is_weighed_not_expanded(spark, hand_trips):
+    from hackney.operators.joins import vendor_row_counts
+    from hackney.plans import trips
+
+    one = hand_trips.where("id = 1")
+    repeated = one.crossJoin(spark.range(2000).select()).select(one.columns)
+    vendors = spark.createDataFrame([(1, 5)] * 3000 + [(1, 6), (1, None)], "id long, vendor int")
+    assert repeated.join(vendor_row_counts(vendors), "id").count() == 2 * 2000
+    summary = {r.vendor: r for r in trips.vendor_trip_summary(repeated, vendors).collect()}
+    single = trips.enrich_trips(one).first()
+    assert {vendor: r.n_trips for vendor, r in summary.items()} == {5: 6_000_000, 6: 2000}
+    assert summary[5].mean_km == pytest.approx(single.distance_km)
+    assert summary[5].total_km == pytest.approx(6_000_000 * single.distance_km)
+    assert summary[5].mean_duration_s == pytest.approx(single.duration_s)

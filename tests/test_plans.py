@@ -1,5 +1,5 @@
 """Physical plans: filters reach the scan, per-group limits run before the
-shuffle, and no Python runs except in the caller-supplied UDF and the sketch."""
+shuffle, and no Python runs except in the caller-supplied UDF."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ NATIVE_JOBS = [
     (trips, "top3_longest_trips_per_vendor"),
     (trips, "duplicate_trip_ids"),
     (trips, "approx_distinct_pickup_cells"),
+    (text, "approx_vocabulary_heavy_hitters"),
     (text, "complaint_word_counts"),
     (text, "complaint_tfidf_weights"),
     (text, "complaint_tokens"),
@@ -30,6 +31,15 @@ def test_no_python_in_native_jobs(spark, sf001, module, name):
     assert not any(op in plan for op in PYTHON_OPERATORS), plan
 
 
+@pytest.mark.parametrize("module,name", [
+    (trips, "hot_pickup_cells_top_20"), (text, "complaint_label_counts"), (text, "approx_distinct_terms_per_label"),
+])
+def test_source_table_is_read_once(spark, sf001, module, name):
+    plan = plan_text(getattr(module, f"{name}_job")(spark, sf001), "simple")
+    sources = [l for l in plan.splitlines() if "FileScan" in l and ("/trip_records" in l or "/complaint_records" in l)]
+    assert len(sources) <= 1
+
+
 def test_coordinate_filter_and_pruning_reach_the_scan(spark, sf001):
     plan = plan_text(trips.hourly_pickup_centroid_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(lon_start), Not(EqualTo(lon_start,0.0))" in plan
