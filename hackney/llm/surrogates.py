@@ -1,7 +1,9 @@
 """Replace personal data by surrogates of the same type and format.
 
 E-mail addresses, phone numbers, card and identity numbers, IP addresses, access
-tokens and personal names are found in whole texts.  A secret key decides each
+tokens and personal names are found in whole texts.  A name is found by its
+listed given name or by the title in front of it, and then wherever it comes again in
+that text.  A secret key decides each
 surrogate, and the same entity gets the same one everywhere, so references stay
 intact across documents and spellings.
 
@@ -23,23 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.common import read_documents
+from hackney.llm.given_names import GIVEN_NAMES
 
 ROUNDS = 6
 DIGITS = "0123456789"
 HEX_LETTERS = "abcdef"
 # Letters that replace each other: vowels and consonants of each script.
-LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "àèùâêîôû", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "àèùâêîôû", "ñçćčđłńřśšźżž",
+           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 CLASS_OF = {letter: letters for letters in [DIGITS, *LETTERS] for letter in letters}
 
-# Given names by gender and script; a surrogate comes from the same row.
-GIVEN_NAMES = {
-    "female latin": "Alice Anna Barbara Carmen Claire Elena Emily Emma Helen Ingrid Jane Julia Karen Laura Linda "
-                    "Maria Marie Martha Mary Nancy Patricia Sarah Sofia Susan",
-    "male latin": "Albert Andrew Carlos Charles Daniel David George Hans Henry Jack James John Jose Juan Klaus Louis "
-                  "Mark Martin Michael Paul Peter Pierre Robert Thomas William",
-    "female cyrillic": "Анна Вера Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "male cyrillic": "Алексей Андрей Дмитрий Иван Михаил Николай Павел Пётр Сергей Юрий",
-}
 NAME_LISTS = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -53,8 +48,32 @@ NUMBER = re.compile(
 NUMBER_START = re.compile(r"[+(\d]")
 SECRET = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9+/_-]{16,})")
 SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|key)[\"']?\s*$")
-CAPITAL = "A-ZÀ-ÖØ-ÞА-ЯЁ"
-NAME = re.compile(rf"\b([{CAPITAL}]\w+) ([{CAPITAL}]\w+)")
+CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+NAME_WORD = rf"[{CAPITAL}]\w+(?:['’][{CAPITAL}]\w+|-\w+)*|[{CAPITAL}]['’][{CAPITAL}]\w+"
+CAPITALIZED = re.compile(rf"(?<!\w)(?:{NAME_WORD})")
+GAP = r"(?>(?=\s)[^\S\n]*\n?[^\S\n]*)"
+PARTICLES = "al|bin|da|de|del|della|den|der|di|do|dos|du|el|ibn|la|le|ten|ter|van|von|zu|zur"
+NEXT_NAME = re.compile(
+    rf"{GAP}(?:[{CAPITAL}]\.{GAP}){{0,3}}(?:(?i:{PARTICLES}){GAP}|[dl]['’]){{0,3}}({NAME_WORD})"
+)
+TITLES = {
+    form + dot
+    for title in ("mr mrs ms miss mister sir madam dr doctor prof professor herr herrn frau doktor monsieur madame "
+                  "mademoiselle mme mlle docteur señor señora señorita sr sra srta don doña doctora signor signora "
+                  "господин госпожа").split()
+    for form in (title, title.capitalize(), title.upper()) for dot in ("", ".")
+} | {"M."}
+# Words that are capitalised at the start of a sentence or in a heading, but are no names.
+COMMON_WORDS = {
+    form
+    for word in ("a all also an and are as at be but by can did do does for from had has have he her his how i if in is "
+                 "it its my no not of on or our she so that the their then they this to was we were what when where who "
+                 "why will with would you your aber als am auf aus bei das dem den der des die ein eine er es für hat "
+                 "ich im ist mit nach nicht oder sie sind und von war was wenn wie wir zu au aux avec ce dans de du elle "
+                 "en est et il je la le les mais nous ou par pas pour que qui sur un une vous al como con del el los las "
+                 "no para pero por se su una y в и из как на не но он она они от по с что это я").split()
+    for form in (word.capitalize(), word.upper())
+}
 
 
 class SurrogateMaker:
@@ -128,20 +147,75 @@ class SurrogateMaker:
         return self.characters("secret", text)
 
     def given_name(self, name: str) -> str:
-        names = NAME_LISTS[name]
+        """Another name of the same group for each listed part of a name such as Anna-Maria."""
+        return "-".join(self._given_part(part) for part in name.split("-"))
+
+    def _given_part(self, name: str) -> str:
+        listed = listed_name(name)
+        if listed is None:
+            name = self.surname(name)
+            while listed_name(name):
+                name = self.surname(name)
+            return name
+        names = NAME_LISTS[listed]
         shift = self.permute(f"name:{names[0]}", [0], [len(names) - 1])[0] + 1
-        return names[(names.index(name) + shift) % len(names)]
+        other = names[(names.index(listed) + shift) % len(names)]
+        return other.upper() if name.isupper() else other
 
     def surname(self, name: str) -> str:
         return self.characters("surname", name)
 
 
+def listed_name(word: str) -> str | None:
+    """The listed given name that a word spells, also in capitals."""
+    if word in NAME_LISTS:
+        return word
+    return word.capitalize() if word.isupper() and word.capitalize() in NAME_LISTS else None
+
+
 def passes_luhn(digits: str) -> bool:
     """Whether the last digit is the check digit that payment cards carry."""
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def find_names(text: str) -> list[tuple[int, int, str]]:
+    """Given names and surnames, each also where it comes again alone."""
+    found, again, end = [], {}, 0
+    for first in CAPITALIZED.finditer(text):
+        start = first.start()
+        if start < end:
+            continue
+        before = text[max(0, start - 14): start].split()
+        titled = bool(before) and text[start - 1].isspace() and before[-1] in TITLES
+        given = listed_name(first[0].split("-")[0])
+        if not (given or titled) or first[0] in TITLES or titled and first[0] in COMMON_WORDS:
+            continue
+        words, at = [first.span()], first.end()
+        while len(words) < 4 and (word := NEXT_NAME.match(text, at)) and word[1] not in COMMON_WORDS:
+            words.append(word.span(1))
+            at = word.end()
+        if len(words) == 1 and not titled:
+            continue
+        end = at
+        for place, (left, right) in enumerate(words):
+            name = text[left:right]
+            is_given = place < len(words) - 1 and listed_name(name.split("-")[0])
+            kind = "given_name" if is_given else "surname"
+            found.append((left, right, kind))
+            # A word on the next line may belong to something else.
+            if "\n" not in text[start:right] and name not in COMMON_WORDS:
+                again.setdefault(name, kind)
+                again.setdefault(name.upper(), kind)
+    if again:
+        words = "|".join(re.escape(name) for name in sorted(again, key=len, reverse=True))
+        known = {(left, right) for left, right, _ in found}
+        for match in re.finditer(rf"(?<!\w)(?:{words})(?!\w)", text):
+            if match.span() not in known:
+                found.append((*match.span(), again[match[0]]))
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the entities in a text, in order and without overlaps."""
     found = []
@@ -160,13 +234,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     for match in SECRET.finditer(text):
         if SECRET_NAME.search(text, max(0, match.start() - 20), match.start()):
             found.append((*match.span(1), "secret"))
-    names = [m for m in NAME.finditer(text) if m[1] in NAME_LISTS]
-    for match in names:
-        found += [(*match.span(1), "given_name"), (*match.span(2), "surname")]
-    if names:
-        # Later mentions by surname alone refer to the same person.
-        again = re.compile(r"\b(?:" + "|".join(sorted({re.escape(m[2]) for m in names})) + r")\b")
-        found += [(*m.span(), "surname") for m in again.finditer(text)]
+    found += find_names(text)
     kept, end = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:

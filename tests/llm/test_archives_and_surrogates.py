@@ -90,3 +90,29 @@ def test_distinct_entities_get_distinct_surrogates():
     assert len({maker.number("phone", n) for n in numbers}) == len(numbers)
     addresses = [f"10.0.{i}.{j}" for i in range(40) for j in range(40)]
     assert len({maker.ip(a) for a in addresses}) == len(addresses)
+
+
+# All persons in these sentences are made up for this test.
+NAMED = [
+    ("Contact John Smith. Smith and John agreed.", "John Smith"), ("Dr Maria Lopez", "Maria Lopez"),
+    ("Herr Hans Klein", "Hans Klein"), ("Sophie Martin called.", "Sophie Martin"), ("Yesterday Ahmed Khan", "Ahmed Khan"),
+    ("Olivia Brown", "Olivia Brown"), ("Ask Wei Zhang", "Wei Zhang"), ("Frau Quilling kam.", "Quilling"),
+    ("señora Muldez", "Muldez"), ("Mary Jane Watson", "Mary Jane Watson"), ("JOHN SMITH", "JOHN SMITH"),
+    ("Ludwig van Bergen", "Ludwig Bergen"), ("John F. O'Brady", "John O'Brady"), ("Anna-Maria Vogel", "Anna-Maria Vogel"),
+    ("Прислала Ольга Смирнова", "Ольга Смирнова"),
+]
+
+
+@pytest.mark.parametrize("text, names", NAMED)
+def test_names_are_found_wherever_they_stand(text, names):
+    found, _, collisions = surrogates.replace_entities(text, surrogates.SurrogateMaker(b"key"))
+    assert not any(name in found for name in names.split()) and collisions == 0
+    assert found.split()[0] == text.split()[0] or text.startswith(names.split()[0])
+
+
+def test_given_names_get_distinct_surrogates():
+    names = [name for group in surrogates.GIVEN_NAMES.values() for name in group.split()]
+    maker = surrogates.SurrogateMaker(b"key")
+    assert len({maker.given_name(name) for name in names}) == len(set(names)) == len(names)
+    text = "Mark The date. In The Hague, Will You come? Tara" + " la" * 1000
+    assert surrogates.replace_entities(text, maker)[0] == text
