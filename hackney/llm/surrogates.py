@@ -1,7 +1,7 @@
 """Replace personal data by surrogates of the same type and format.
 
 E-mail addresses, phone numbers, card and identity numbers, IP addresses, access
-tokens and personal names are found in whole texts.  A name is found by its
+tokens, passwords and personal names are found in whole texts.  A name is found by its
 listed given name or by the title in front of it, and then wherever it comes again in
 that text.  A secret key decides each
 surrogate, and the same entity gets the same one everywhere, so references stay
@@ -39,15 +39,39 @@ NAME_LISTS = {name: names.split() for names in GIVEN_NAMES.values() for name in
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+IP = rf"{OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)"
+# What may stand between two digits of a phone number.
+BREAK = r"(?:\)?(?: ?[-–./] ?|[ \xa0])\(?|[()])?"
+PHONES = [
+    # International: 11 digits for codes 1 and 7, otherwise 8 to 15.
+    rf"(?:\+|(?<!\w)00)[17](?:{BREAK}\d){{10}}(?!\d)",
+    rf"(?:\+|(?<!\w)00)[2-689](?:{BREAK}(?!(?<!\d){IP})\d){{7,14}}(?!\d)",
+    # National with a leading zero, 9 to 12 digits; dates are none.
+    rf"(?<!\w)(?<!\d[-./,:])(?!\d\d(?:-\d\d-|\.\d\d\.|/\d\d/)\d{{4}})\(?0[1-9](?:{BREAK}\d){{7,10}}(?!\d)",
+    # Ten digits in a row, as in North America, and nine in pairs, as in Spain.
+    r"(?<!\w)(?<!\d[-./,:])1?[2-9]\d\d[2-9]\d{6}(?!\w|[.,]\d)",
+    r"(?<!\w)(?<!\d[-./,:])[6-9]\d\d(?:[ .-]\d\d){3}(?![ .-]?\d)",
+    r"(?:(?:\+\d{1,3}|(?<![\w.,-])1)[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
+]
 NUMBER = re.compile(
-    rf"(?P<ip>(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d))"
-    r"|(?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{1,7})(?!\d))"
+    rf"(?P<ip>(?<![\d.]){IP})"
+    r"|(?P<card>(?<!\d)(?!00\d{0,13}(?!\d))(?:\d{13,19}|\d{4}([ -])\d{4}\3\d{4}\3\d{1,7})(?!\d))"
     r"|(?P<identity>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|(?<!\d)\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d))"
+    rf"|(?P<phone>{'|'.join(PHONES)})"
 )
 NUMBER_START = re.compile(r"[+(\d]")
-SECRET = re.compile(r"[=:]\s*[\"']?([A-Za-z0-9+/_-]{16,})")
-SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|key)[\"']?\s*$")
+# Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+ASSIGNMENT = re.compile(r"[=:]")
+# After a sure name any value is secret; after another one, only what looks like a token.
+SECRET_NAME = re.compile(
+    r"(?i)(?:(?P<sure>passw(?:or[dt])?|passwd|passcode|passphrase|pwd|kennwort|mot de passe|contraseña|пароль"
+    r"|(?:api|access|auth|client|private|secret)[ _-]?(?:key|token|secret))|token|secret|key)[\"']?\s*$"
+)
+SECRET = re.compile(r"""[=>]?(\s*)(?:"([^"\n]+)"|'([^'\n]+)'|["']?(\S*[^\s.,;)\]}"'<>]))""")
+SYMBOLS = "!#$%&*+-/=?@^_~"
+
 CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 NAME_WORD = rf"[{CAPITAL}]\w+(?:['’][{CAPITAL}]\w+|-\w+)*|[{CAPITAL}]['’][{CAPITAL}]\w+"
 CAPITALIZED = re.compile(rf"(?<!\w)(?:{NAME_WORD})")
@@ -117,21 +141,20 @@ class SurrogateMaker:
         address, _, ending = text.rpartition(".")
         return f"{self.characters('email', address)}.{ending}"
 
-    def number(self, kind: str, text: str, kept: Callable[[str], bool] = bool) -> str:
-        """Replace the last ten digits of a phone number, or all digits of another number.
+    def number(self, kind: str, text: str, kept: Callable[[str], object] = bool) -> str:
+        """Replace all digits of a number, or those of a phone number after its country code.
 
         Separators stay, so one number in two notations gets one surrogate.  The
         permutation is repeated until ``kept`` agrees with the original.
         """
-        digits = re.sub(r"\D", "", text)
-        start = max(0, len(digits) - 10) if kind == "phone" else 0
-        wanted, moved = kept(digits), digits
+        start = phone_prefix(text) if kind == "phone" else 0
+        wanted, moved = kept(text), text
         while True:
-            moved = digits[:start] + self.characters(kind, moved[start:])
+            digits = re.sub(r"\D", "", moved)
+            following = iter(digits[:start] + self.characters(kind, digits[start:]))
+            moved = re.sub(r"\d", lambda _: next(following), text)
             if kept(moved) == wanted:
-                break
-        following = iter(moved)
-        return re.sub(r"\d", lambda _: next(following), text)
+                return moved
 
     def ip(self, text: str) -> str:
         octets = text.split(".")
@@ -141,10 +164,15 @@ class SurrogateMaker:
         return ".".join(str(value + low) for value, low in zip(moved, lowest))
 
     def secret(self, text: str) -> str:
-        if re.fullmatch(r"(?i)[0-9a-f]+", text):
+        if is_hex(text):
             classes = {c: group for group in (DIGITS, HEX_LETTERS) for c in group}
             return self.characters("hex", text, classes)
-        return self.characters("secret", text)
+        if not any(c.isalnum() for c in text):
+            return self.characters("symbols", text, dict.fromkeys(SYMBOLS, SYMBOLS))
+        text = self.characters("secret", text)
+        while is_hex(text):
+            text = self.characters("secret", text)
+        return text
 
     def given_name(self, name: str) -> str:
         """Another name of the same group for each listed part of a name such as Anna-Maria."""
@@ -173,12 +201,42 @@ def listed_name(word: str) -> str | None:
     return word.capitalize() if word.isupper() and word.capitalize() in NAME_LISTS else None
 
 
-def passes_luhn(digits: str) -> bool:
+def is_hex(text: str) -> bool:
+    return re.fullmatch(r"(?i)[0-9a-f]+", text) is not None
+
+
+def phone_prefix(text: str) -> int:
+    """How many digits of a phone number are country code and leading zero."""
+    digits = re.sub(r"\D", "", text)
+    start = 0
+    if text.startswith("+") or digits.startswith("00"):
+        start = 0 if text.startswith("+") else 2
+        start += len(COUNTRY.match(digits, start)[0])
+    elif len(digits) == 11 and digits[0] == "1":
+        start = 1
+    return start + digits.startswith("0", start)
+
+
+def passes_luhn(number: str) -> bool:
     """Whether the last digit is the check digit that payment cards carry."""
-    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(re.sub(r"\D", "", number)))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def find_secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Where values of passwords, tokens and keys stand."""
+    for sign in ASSIGNMENT.finditer(text):
+        name = SECRET_NAME.search(text, max(0, sign.start() - 30), sign.start())
+        value = SECRET.match(text, sign.end()) if name else None
+        if value:
+            secret = value[value.lastindex]
+            token = not re.search(r"\s", secret) and (
+                len(secret) >= 16 or len(secret) >= 6 and any(c.isdigit() for c in secret)
+            )
+            if token or name["sure"] and "\n" not in value[1]:
+                yield value.span(value.lastindex)
+
+
 def find_names(text: str) -> list[tuple[int, int, str]]:
     """Given names and surnames, each also where it comes again alone."""
     found, again, end = [], {}, 0
@@ -231,9 +289,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             at = first.end()
             while at < len(text) and text[at].isdigit() and text[at - 1].isdigit():
                 at += 1
-    for match in SECRET.finditer(text):
-        if SECRET_NAME.search(text, max(0, match.start() - 20), match.start()):
-            found.append((*match.span(1), "secret"))
+    found += [(*span, "secret") for span in find_secrets(text)]
     found += find_names(text)
     kept, end = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
@@ -253,7 +309,7 @@ def replace_entities(text: str, maker: SurrogateMaker) -> tuple[str, list[dict],
         "surname": maker.surname,
         "card": lambda x: maker.number("card", x, passes_luhn),
         "identity": lambda x: maker.number("identity", x),
-        "phone": lambda x: maker.number("phone", x),
+        "phone": lambda x: maker.number("phone", x, phone_prefix),
     }
     parts, places, end, length = [], [], 0, 0
     originals: dict[tuple[str, str], str] = {}

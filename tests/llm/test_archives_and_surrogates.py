@@ -116,3 +116,37 @@ def test_given_names_get_distinct_surrogates():
     assert len({maker.given_name(name) for name in names}) == len(set(names)) == len(names)
     text = "Mark The date. In The Hague, Will You come? Tara" + " la" * 1000
     assert surrogates.replace_entities(text, maker)[0] == text
+
+
+# All numbers and passwords below are made up for this test.
+@pytest.mark.parametrize("notations", [
+    ["+12025550143", "2025550143", "(202) 555-0143", "+1 202 555 0143", "1-202-555-0143"],
+    ["+49 30 1234567", "030 1234567", "030/1234567", "(030) 1234567", "+49 (0)30 1234567", "0049301234567"],
+    ["06 12 34 56 78", "0612345678", "06.12.34.56.78", "+33 6 12 34 56 78"],
+    ["612 34 56 78", "+34 612 345 678"],
+])
+def test_phone_notations_share_a_surrogate(notations):
+    maker = surrogates.SurrogateMaker(b"key")
+    numbers = set()
+    for notation in notations:
+        found, places, _ = surrogates.replace_entities(f"Call {notation}, please.", maker)
+        assert [(p["kind"], p["start"], p["length"]) for p in places] == [("phone", 5, len(notation))]
+        digits = "".join(filter(str.isdigit, found))
+        assert digits != "".join(filter(str.isdigit, notation))
+        numbers.add(digits[-9:])
+    assert len(numbers) == 1
+
+
+@pytest.mark.parametrize("text, secret", [
+    ("password: hunter2", "hunter2"), ('{"password": "p@ss w0rd!"}', "p@ss w0rd!"), ("pwd=!@#$%^", "!@#$%^"),
+    ("Passwort: geheim.", "geheim"), ("api_key = Zx9$k", "Zx9$k"), ("token: ab.cd~12/34", "ab.cd~12/34"),
+])
+def test_short_secrets_are_replaced(text, secret):
+    found, places, _ = surrogates.replace_entities(text, surrogates.SurrogateMaker(b"key"))
+    assert secret not in found and [p["kind"] for p in places] == ["secret"]
+    assert len(found) == len(text) and places[0]["length"] == len(secret)
+
+
+def test_dates_and_amounts_are_no_phone_numbers():
+    text = "2018-05-06 12:30, 06.12.2018 14:30, 05/06/2018 10:30, 0.1234567890, 1700000000, 3.14159265358; key: value"
+    assert surrogates.replace_entities(text, surrogates.SurrogateMaker(b"key"))[0] == text
