@@ -5,7 +5,8 @@ notice lies whole inside one window.  Such a window and its template have a
 Jaccard similarity of at least 0.36 when four fifths of the notice are there, and
 with ``BANDS`` bands of one row they then share a band with probability
 1 - (1 - 0.36)^32, or all but one in a million.  The share of the template's
-shingles inside the window, counted exactly, decides.
+shingles inside the window, counted exactly, decides.  Notices of related licences
+share most of their wording, so the phrases that tell them apart must be there too.
 
 Windows without any template shingle cannot pass and are not hashed.  Every step
 is a native expression on the document's own row, so no text is shuffled.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.common import broadcast_if_small, read_documents, staged
-from hackney.llm.license_templates import LICENSE_TEMPLATES
+from hackney.llm.license_templates import DISTINGUISHING_PHRASES, LICENSE_TEMPLATES
 from hackney.llm.shingles import SHINGLE_WORDS, normal_words, shingle_hashes
 
 CONTAINMENT = 0.8
@@ -37,8 +38,17 @@ def minhash_bands(hashes: Column, bands: int = BANDS) -> Column:
     )
 
 
-def template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``template``, ``license_id``, its distinct shingle ``hashes`` and their number ``size``."""
+def template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], phrases: Sequence[str]) -> DataFrame:
+    """``template``, ``license_id``, its distinct shingle ``hashes`` and their number ``size``.
+
+    ``required`` holds the hashes of those ``phrases`` that are part of the template.
+    """
+    texts = F.array(*map(F.lit, phrases)).cast("array<string>")
+    phrase_words = spark.range(1).select(F.explode(texts).alias("text")).select(
+        normal_words(F.col("text")).alias("words")
+    )
+    phrase_rows = phrase_words.select(F.explode(shingle_hashes(F.col("words"))).alias("hash")).collect()
+    distinguishing = F.array(*[F.lit(row["hash"]) for row in phrase_rows]).cast("array<bigint>")
     rows = F.array(*[
         F.struct(F.lit(i).alias("template"), F.lit(name).alias("license_id"), F.lit(text).alias("text"))
         for i, (name, text) in enumerate(templates)
@@ -50,7 +60,7 @@ def template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
     hashed = words.select("template", "license_id", shingle_hashes(F.col("words")).alias("hashes"))
     return staged(
         hashed.select("template", "license_id", F.array_distinct("hashes").alias("hashes"),
-                      F.size("hashes").alias("size")),
+                      F.size("hashes").alias("size"), F.array_intersect("hashes", distinguishing).alias("required")),
         "license-templates",
     )
 
@@ -59,17 +69,19 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
     containment: float = CONTAINMENT,
+    phrases: Sequence[str] = DISTINGUISHING_PHRASES,
 ) -> DataFrame:
     """Licences whose notice occurs in a document (``doc_id``, ``text``).
 
     ``templates`` is a short list of (licence id, wording), each of five words or
-    more; its shingles become constants of the query.  Returns ``doc_id``,
+    more; its shingles become constants of the query.  A wording that holds one of the
+    five-word ``phrases`` is found only where that phrase stands unchanged.  Returns ``doc_id``,
     ``license_id``, ``containment`` (0.8 to 1) and ``at``, the word at which the best window
     starts.  Case and punctuation are ignored.  Null, empty and short texts have no
     licence.  Rows that share an id, null included, are reported together.  Extra
     columns are ignored; an empty table gives no rows.
     """
-    table = template_table(docs.sparkSession, templates)
+    table = template_table(docs.sparkSession, templates, phrases)
     known = table.select("size", "hashes").collect()
     shingles = sorted({h for row in known for h in row["hashes"]})
     words = docs.select(F.col("doc_id").cast("long"), normal_words(F.col("text").cast("string")).alias("words"))
@@ -99,15 +111,16 @@ def scan_licenses(
     )
     banded = windowed.select("doc_id", "size", "at", "inside", F.explode_outer(minhash_bands(F.col("inside"))).alias("b"))
     template_bands = broadcast_if_small(staged(
-        table.select("template", "license_id", "size", F.col("hashes").alias("wanted"),
+        table.select("template", "license_id", "size", "required", F.col("hashes").alias("wanted"),
                      F.explode_outer(minhash_bands(F.col("hashes"))).alias("b"))
-        .select("template", "license_id", "size", "wanted", "b.*"),
+        .select("template", "license_id", "size", "required", "wanted", "b.*"),
         "license-bands",
     ))
     share = F.size(F.array_intersect("wanted", "inside")) / F.size("wanted")
     found = (
         banded.select("doc_id", "size", "at", "inside", "b.*")
         .join(template_bands, ["size", "band", "value"])
+        .where(F.size(F.array_except("required", "inside")) == 0)
         .select("doc_id", "license_id", share.alias("containment"), (-F.col("at")).alias("early"))
     )
     return (

@@ -23,6 +23,19 @@ LICENSE_TEMPLATES = [
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the "
      "GNU General Public License as published by the Free Software Foundation; either version 2 of the License, "
      "or (at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+     "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+     "License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+     "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+     "License, or (at your option) any later version."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+     "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+     "License, or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
      "permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
@@ -36,3 +49,12 @@ LICENSE_TEMPLATES = [
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
      "License."),
 ]
+
+# Phrases of five words that tell related licences and their versions apart.
+DISTINGUISHING_PHRASES = [
+    "terms of the GNU General", "terms of the GNU Lesser", "terms of the GNU Affero",
+    "either version 2 of the", "either version 3 of the", "either version 2.1 of",
+    "GNU General Public License, version", "Lesser General Public License, version",
+    "Affero General Public License, version",
+    "General Public License, version 2", "General Public License, version 3", "Public License, version 2.1",
+]

@@ -62,7 +62,7 @@ def test_license_notices_are_found_in_long_texts(spark, documents):
     docs = spark.createDataFrame(rows, "doc_id long, text string").unionByName(documents.select("doc_id", "text"))
     found = license_scan.scan_licenses(docs.selectExpr("*", "1 AS size")).collect()
     pairs = {(r.doc_id, r.license_id) for r in found}
-    assert {(1000 + i, name) for i, (name, _) in enumerate(LICENSE_TEMPLATES)} <= pairs
+    assert {(1000 + i, name) for i, (name, _) in enumerate(LICENSE_TEMPLATES)} == pairs
     assert all(doc_id is not None and doc_id >= 1000 for doc_id, _ in pairs)
     assert all(0.8 <= r.containment <= 1 for r in found)
 
