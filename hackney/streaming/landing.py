@@ -17,11 +17,15 @@ from hackney.streaming.runner import (
     per_batch_writer,
     read_result,
     run_available,
+    table_stream,
 )
 
 
-def landed_line_stream(spark: SparkSession, source_dir: str, glob: str = "landed_lines*.parquet",
+def landed_line_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                        max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The landed lines below ``source_dir`` as a stream, or the files that ``glob`` matches."""
+    if glob is None:
+        return table_stream(spark, source_dir, "landed_lines", max_files_per_trigger)
     return file_stream(spark, source_dir, LANDED_LINES_SCHEMA, glob, max_files_per_trigger)
 
 
@@ -153,16 +157,16 @@ class TripUpsertStream:
 # Jobs over a tables folder.
 
 
-def streaming_trip_landing_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_trip_landing_ingest_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Landed trip lines judged as they arrive, into typed rows and a quarantine."""
-    stream = LandingIngestStream(spark, run_dir(spark, "stream-landing"))
+    stream = LandingIngestStream(spark, state_dir or run_dir(spark, "stream-landing"))
     stream.run(landed_line_stream(spark, tables_dir))
     return stream.accepted()
 
 
-def streaming_trip_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_trip_upsert_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Landed trip lines merged continuously into the trip table, latest landed version winning."""
-    work = run_dir(spark, "stream-upsert")
+    work = state_dir or run_dir(spark, "stream-upsert")
     ingest = LandingIngestStream(spark, f"{work}/ingest")
     ingest.run(landed_line_stream(spark, tables_dir))
     accepted_stream = spark.readStream.schema(ingest.accepted().schema).parquet(f"{work}/ingest/accepted")

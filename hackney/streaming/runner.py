@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from hackney.operators.ranking import first_per_group
-
+from hackney.sources.tables import SCHEMAS, read_table
 
 # Files per micro-batch: enough to keep a cluster busy between two commits.
 FILES_PER_BATCH = 1000
@@ -38,6 +38,19 @@ def file_stream(
     )
 
 
+def table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Stream one table of a tables folder, stored as a file or as a folder of files.
+
+    A missing table is an error, as it is for a batch read.
+    """
+    read_table(spark, tables_dir, name)
+    # A source path must be a folder or a pattern; this pattern matches one name only.
+    only = f"[{name[0]}]{name[1:]}.parquet"
+    return file_stream(spark, tables_dir, SCHEMAS[name], only, max_files_per_trigger)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in micro-batches, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -21,11 +21,15 @@ from hackney.streaming.runner import (
     read_result,
     run_available,
     snapshot_writer,
+    table_stream,
 )
 
 
-def trip_stream(spark: SparkSession, source_dir: str, glob: str = "trip_records*.parquet",
+def trip_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The trip table below ``source_dir`` as a stream, or the files that ``glob`` matches."""
+    if glob is None:
+        return table_stream(spark, source_dir, "trip_records", max_files_per_trigger)
     return file_stream(spark, source_dir, TRIP_SCHEMA, glob, max_files_per_trigger)
 
 
@@ -118,62 +122,63 @@ def distinct_trip_stream(trips: DataFrame, repeat_delay: str | None = None) -> D
 
 
 # ---------------------------------------------------------------------------
-# Jobs: stream the trip table of a tables folder to completion.
+# Jobs: stream the trip table of a tables folder to completion.  Called again with
+# the same ``state_dir``, a job reads only files that are new and continues its result.
 
 
-def _run_snapshot(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
-    work = run_dir(spark, name)
+def _run_snapshot(spark: SparkSession, name: str, result: DataFrame, state_dir: str | None) -> DataFrame:
+    work = state_dir or run_dir(spark, name)
     run_available(snapshot_writer(result, f"{work}/result"), f"{work}/checkpoint")
     return read_result(spark, f"{work}/result", result.schema)
 
 
-def streaming_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running mean pickup position per hour of day over a stream of trips."""
-    result = _run_snapshot(spark, "stream-centroid", running_hourly_centroid(trip_stream(spark, tables_dir)))
+    result = _run_snapshot(spark, "stream-centroid", running_hourly_centroid(trip_stream(spark, tables_dir)), state_dir)
     return result.orderBy("hour_of_day")
 
 
-def streaming_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running longest trip per vendor over a stream of trips and the static vendor map."""
     vendors = partitioned_vendor_map(read_vendor_map(spark, tables_dir))
     try:
         stream = trip_stream(spark, tables_dir)
-        return _run_snapshot(spark, "stream-longest", running_longest_per_vendor(stream, vendors))
+        return _run_snapshot(spark, "stream-longest", running_longest_per_vendor(stream, vendors), state_dir)
     finally:
         vendors.unpersist()
 
 
-def streaming_vendor_trip_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_vendor_trip_counts_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running usable-trip counts per vendor over a stream of trips."""
     vendors = partitioned_vendor_map(read_vendor_map(spark, tables_dir))
     try:
         stream = trip_stream(spark, tables_dir)
-        return _run_snapshot(spark, "stream-vendor-counts", running_vendor_counts(stream, vendors))
+        return _run_snapshot(spark, "stream-vendor-counts", running_vendor_counts(stream, vendors), state_dir)
     finally:
         vendors.unpersist()
 
 
-def streaming_trips_per_hour_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_trips_per_hour_window_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hour windows grow with the time span, so batches write only the
     windows they changed."""
-    work = run_dir(spark, "stream-hour-windows")
+    work = state_dir or run_dir(spark, "stream-hour-windows")
     windows = hourly_windows(trip_stream(spark, tables_dir))
     run_available(delta_writer(windows, f"{work}/result"), f"{work}/checkpoint")
     latest = read_latest(spark, f"{work}/result", ["window_start"], windows.schema)
     return latest.select("window_start", "n_rows", "mean_cost")
 
 
-def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hour_windows_with_watermark_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hourly pickup windows finalised by a watermark; rows later than it are dropped."""
-    work = run_dir(spark, "stream-watermark")
+    work = state_dir or run_dir(spark, "stream-watermark")
     result = watermarked_hour_windows(trip_stream(spark, tables_dir))
     run_available(append_writer(result, f"{work}/result"), f"{work}/checkpoint")
     return read_result(spark, f"{work}/result", result.schema)
 
 
-def streaming_trip_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_trip_distinct_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """A stream of trip rows with exact repeats dropped."""
-    work = run_dir(spark, "stream-distinct")
+    work = state_dir or run_dir(spark, "stream-distinct")
     result = distinct_trip_stream(trip_stream(spark, tables_dir))
     run_available(append_writer(result, f"{work}/result"), f"{work}/checkpoint")
     return read_result(spark, f"{work}/result", result.schema)

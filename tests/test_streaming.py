@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hackney.plans import feed, trips
 from hackney.session import run_dir
-from hackney.sources.tables import read_landed_lines, read_trips, read_vendor_map
+from hackney.sources.tables import TRIP_SCHEMA, read_landed_lines, read_trips, read_vendor_map, table_path
 from hackney.streaming import complaints as cstream
+from hackney.streaming import enrichment
 from hackney.streaming import landing as lstream
 from hackney.streaming import trips as tstream
 from hackney.streaming.runner import append_writer, run_available, snapshot_writer
-from tests.oracle import assert_same_rows, check_against_sql
+from tests.oracle import assert_same_rows, check_against_sql, duck, reference_sql
 
 JOBS = [
     (tstream, "streaming_hourly_pickup_centroid", "hourly_pickup_centroid"),
@@ -22,6 +26,7 @@ JOBS = [
     (tstream, "streaming_trip_distinct", "trip_records_distinct"),
     (lstream, "streaming_trip_landing_ingest", "trip_csv_ingest"),
     (lstream, "streaming_trip_upsert", "trip_feed_upsert"),
+    (enrichment, "streaming_landed_trip_enrichment", "streaming_landed_trip_enrichment"),
     (cstream, "streaming_complaint_word_counts", "complaint_word_counts"),
     (cstream, "streaming_complaint_label_counts", "streaming_complaint_label_counts"),
 ]
@@ -110,16 +115,20 @@ def test_landing_ingest_and_upsert_survive_restart(spark, sf001):
     assert_same_rows(upsert.table().collect(), merged)
 
 
-def test_watermark_drops_only_late_rows(spark, sf001):
-    result = tstream.streaming_hour_windows_with_watermark_job(spark, sf001).collect()
-    exact = {
-        r.window_start: r.n_rows
-        for r in tstream.hourly_windows(read_trips(spark, sf001)).collect()
-    }
-    assert result, "finalised windows are emitted"
-    for row in result:
-        assert row.n_rows <= exact[row.window_start]
-        assert (row.window_end - row.window_start).total_seconds() == 3600
+def test_watermark_drops_only_late_rows(spark):
+    """A row far behind the newest pickup of an earlier batch is dropped; windows still open are not emitted."""
+    source, work = run_dir(spark, "late-trips"), run_dir(spark, "late-windows")
+
+    def land(*starts):
+        rows = [(i, dt.datetime.fromisoformat(start), *[None] * 6) for i, start in enumerate(starts)]
+        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        windows = tstream.watermarked_hour_windows(tstream.trip_stream(spark, source, glob="*.parquet"))
+        run_available(append_writer(windows, f"{work}/out"), f"{work}/c")
+        return {r.window_start.isoformat(): r.n_rows for r in spark.read.schema(windows.schema).parquet(f"{work}/out").collect()}
+
+    land("2015-03-08T01:10:00", "2015-03-08T02:30:00", "2015-03-08T09:00:00")
+    got = land("2015-03-08T02:40:00", "2015-03-08T08:10:00", "2015-03-08T15:00:00")
+    assert got == {"2015-03-08T01:00:00": 1, "2015-03-08T02:00:00": 1, "2015-03-08T08:00:00": 1, "2015-03-08T09:00:00": 1}
 
 
 def test_delta_results_survive_restart(spark, sf001):
@@ -162,3 +171,36 @@ def test_streams_over_an_empty_folder_return_empty_results(spark, sf001):
     # Nothing has been ingested yet: both outputs read as empty tables.
     ingest = lstream.LandingIngestStream(spark, f"{work}/ingest")
     assert ingest.accepted().count() == 0 and ingest.quarantine().count() == 0
+
+
+@pytest.mark.parametrize("module,name,sql", JOBS, ids=[j[1] for j in JOBS])
+def test_stream_over_folder_tables_beside_similar_names(spark, sf0001, tmp_path, module, name, sql):
+    """Tables stored as folders of several files, each with an older copy next to it."""
+    folder = str(tmp_path)
+    for table in ("trip_records", "landed_lines", "complaint_records", "trip_vendor_map", "stop_terms"):
+        rows = spark.read.parquet(table_path(sf0001, table))
+        rows.repartition(3).write.parquet(table_path(folder, table))
+        rows.write.parquet(table_path(folder, f"{table}_old"))
+    state = run_dir(spark, "resumed")
+    job = getattr(module, f"{name}_job")
+    first = job(spark, folder, state).collect()
+    ordered = name == "streaming_hourly_pickup_centroid"
+    assert_same_rows(first, duck(sf0001).execute(reference_sql(sql)).fetchall(), ordered=ordered)
+    # Nothing is new, so nothing is read or added.
+    assert_same_rows(job(spark, folder, state).collect(), first, ordered=ordered)
+
+
+def test_stream_over_a_missing_table_fails(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        tstream.streaming_trip_distinct_job(spark, str(tmp_path))
+
+
+def test_landed_trips_meet_vendors_that_come_before_and_after(spark, sf0001):
+    """Every second file lands first, whichever kind it is; two restarts follow."""
+    source, state = run_dir(spark, "landing-pairs"), run_dir(spark, "pairs")
+    lines = read_landed_lines(spark, sf0001)
+    late = F.crc32("file_name") % 2 == 0
+    for part in (lines.where(late), lines.where(~late), lines.limit(0)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        matched = enrichment.stream_enrichment(spark, source, state, glob="*.parquet")
+    assert_same_rows(matched.collect(), enrichment.enriched_pairs(lines, lines).collect())
