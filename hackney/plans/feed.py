@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.operators.merge import latest_per_key, replace_by_key
-from hackney.session import run_dir
+from hackney.session import output_dir, run_dir
 from hackney.sources import landing
 from hackney.sources.tables import (
     TRIP_COLUMNS,
@@ -336,12 +336,14 @@ def complaint_raw_field_split_job(spark: SparkSession, tables_dir: str) -> DataF
     return landing.raw_complaint_fields(read_landed_lines(spark, tables_dir))
 
 
-def trip_feed_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip table after merging the latest landed version of each landed id."""
+def trip_feed_upsert_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The trip table after merging the latest landed version of each landed id.
+
+    The merged table replaces that of the last run; the given one stays as it is."""
     out = run_dir(spark, "trip-upsert")
     ingested = ingest_trip_lines(read_landed_lines(spark, tables_dir), out)
     merged = merge_trip_feed(read_trips(spark, tables_dir), ingested.accepted)
-    return stage_parquet(merged, f"{out}/trip_records")
+    return stage_parquet(merged, path or output_dir(spark, "merged-trip-records", tables_dir))
 
 
 def trip_feed_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,12 +352,14 @@ def trip_feed_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_corrections(read_trips(spark, tables_dir), landing.accepted_trips(judged))
 
 
-def vendor_map_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vendor map after merging the latest landed line of each landed id."""
+def vendor_map_upsert_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The vendor map after merging the latest landed line of each landed id.
+
+    The merged table replaces that of the last run; the given one stays as it is."""
     out = run_dir(spark, "vendor-upsert")
     ingested = ingest_vendor_lines(read_landed_lines(spark, tables_dir), out)
     merged = merge_vendor_feed(read_vendor_map(spark, tables_dir), ingested.accepted)
-    return stage_parquet(merged, f"{out}/trip_vendor_map")
+    return stage_parquet(merged, path or output_dir(spark, "merged-trip-vendor-map", tables_dir))
 
 
 def incremental_landing_ingest_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hackney.operators.filters import usable_trips
 from hackney.operators.joins import first_map_rows, join_limited, join_vendors
 from hackney.plans.trips import enrich_trips, longest_per_vendor, mean_pickup_by_hour
-from hackney.session import run_dir, sql_conf
+from hackney.session import output_dir, run_dir, sql_conf
 from hackney.sources.tables import read_trips, read_vendor_map, save_bucketed, stage_parquet
 
 
@@ -100,33 +100,41 @@ def spark_of(df: DataFrame) -> SparkSession:
 
 
 # ---------------------------------------------------------------------------
-# Jobs over a tables folder.
+# Jobs over a tables folder.  Staged tables replace those of the job's last run.
 
 
-def materialize_joined_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def materialize_joined_trips_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None
+) -> DataFrame:
     """Trips joined to vendors with usable coordinates, written as Parquet and read back."""
-    path = f"{run_dir(spark, 'joined-trips')}/trips"
+    path = path or output_dir(spark, "joined-trips", tables_dir)
     trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
     return materialize_joined_trips(trips, vendors, path)
 
 
-def materialize_enriched_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def materialize_enriched_trips_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None
+) -> DataFrame:
     """Joined, usable trips with distance and duration, written as Parquet and read back."""
-    path = f"{run_dir(spark, 'enriched-trips')}/trips"
+    path = path or output_dir(spark, "enriched-trips", tables_dir)
     trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
     return materialize_enriched_trips(trips, vendors, path)
 
 
-def staged_hourly_pickup_centroid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_hourly_pickup_centroid_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None
+) -> DataFrame:
     """The hourly pickup centroid computed from a staged Parquet copy of the joined trips."""
-    path = f"{run_dir(spark, 'joined-trips')}/trips"
+    path = path or output_dir(spark, "hourly-centroid-trips", tables_dir)
     trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
     return staged_hourly_pickup_centroid(trips, vendors, path)
 
 
-def staged_longest_trip_per_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def staged_longest_trip_per_vendor_job(
+    spark: SparkSession, tables_dir: str, path: str | None = None
+) -> DataFrame:
     """Each vendor's longest trip computed from a staged Parquet copy of the enriched trips."""
-    path = f"{run_dir(spark, 'enriched-trips')}/trips"
+    path = path or output_dir(spark, "longest-trip-trips", tables_dir)
     trips, vendors = read_trips(spark, tables_dir), read_vendor_map(spark, tables_dir)
     return staged_longest_trip_per_vendor(trips, vendors, path)
 

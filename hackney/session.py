@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
+import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder for a job's stored output over the tables in ``tables_dir``.
+
+    It is the same in every run with the same shared folder, so a run replaces the
+    output of the one before.  Rows read lazily from it belong to the latest run.
+    """
+    return f"{shared_dir(spark)}/{name}-{zlib.crc32(tables_dir.encode()):08x}"
+
+
 @contextlib.contextmanager
 def sql_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Set SQL options for the duration of one job, then restore them.

@@ -126,3 +126,16 @@ def test_broadcast_setting_is_scoped_to_the_job(spark, sf001):
     assert "SortMergeJoin" in plan_off and "BroadcastHashJoin" not in plan_off
     assert "BroadcastHashJoin" in plan_on
     assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+@pytest.mark.parametrize("job", [
+    staging.materialize_joined_trips_job, staging.materialize_enriched_trips_job,
+    feed.trip_feed_upsert_job, feed.vendor_map_upsert_job,
+])
+def test_a_second_run_replaces_the_stored_output(spark, sf0001, tmp_path, job):
+    path = str(tmp_path / "stored")
+    first = job(spark, sf0001, path).collect()
+    assert_same_rows(job(spark, sf0001, path).collect(), first)
+    assert_same_rows(spark.read.parquet(path).collect(), first)
+    folders = {job(spark, sf0001).inputFiles()[0].rpartition("/")[0] for _ in range(2)}
+    assert len(folders) == 1
