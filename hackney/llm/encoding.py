@@ -1,9 +1,10 @@
 """Fast byte-level BPE encoding of whole texts with the ``tokenizers`` library.
 
 A byte-level BPE without normaliser never merges across the start of a run of
-white space, so a text can be cut there and each piece encoded by itself with
-the same ids as the whole.  Pieces repeat, so each task keeps the ids of those
-it has seen.  Tokenizers with another set-up encode each text whole.
+white space or the end of a run of letters, so a text can be cut there and each
+piece encoded by itself with the same ids as the whole.  Pieces repeat, so each
+task keeps the ids of those it has seen.  Tokenizers with another set-up encode
+each text whole.
 """
 
 from __future__ import annotations
@@ -17,11 +18,17 @@ from tokenizers import Tokenizer
 
 # Unicode's White_Space characters, which the byte-level split pattern uses.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-PIECES = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# A word that the split pattern keeps in one part, with at most one space before it.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁ"
+# ASCII characters that end a run of letters.
+NO_LETTERS = "\\x00-@\\[-`{-\\x7f"
+# White space with what follows it: letters up to the next other character, or all of it.
+PIECES = re.compile(
+    f"[{WHITE_SPACE}]*(?:[{LETTERS}]++(?=[{NO_LETTERS}]|\\Z)|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+"
+)
+# A word that the split pattern keeps in one part, with at most one space before it.
 WORD = re.compile(f" ?[{LETTERS}]+")
-PUNCTUATION = ".,;:!?)\"'"
+# The same after one other white-space character, which is a part of its own.
+INDENTED = re.compile(f"[\t\n\r] ?[{LETTERS}]+")
 LONGEST_KEPT = 64
 MOST_KEPT = 400_000
 
@@ -52,8 +59,8 @@ class _PieceIds(dict):
             # Nothing to split, so the merges are all that is left to do.
             spelled = piece.encode().decode("latin-1").translate(self._characters)
             encoded = self._pack([token.id for token in self._merge(spelled)])
-        elif WORD.fullmatch(word := piece.rstrip(PUNCTUATION)) and word != piece:
-            encoded = self[word] + self[piece[len(word):]]
+        elif INDENTED.fullmatch(piece):
+            encoded = self[piece[0]] + self[piece[1:]]
         else:
             encoded = self._pack(self._encode(piece, add_special_tokens=False).ids)
         if len(piece) <= LONGEST_KEPT:
