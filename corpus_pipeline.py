@@ -29,15 +29,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of near-duplicates.
 
     Rows that repeat both the id and the text of a kept document are dropped too.
+    Only the ids that do not simply stay are joined to the documents.
     """
     groups = simhash_dedup.near_duplicates(docs)
-    kept = staged(
-        groups.where("doc_id <=> component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated")),
-        "kept-documents",
+    decided = staged(
+        groups.groupBy("doc_id").agg(F.count_if(F.expr("doc_id <=> component_id")).alias("kept")).where("kept != 1"),
+        "near-duplicate-ids",
     )
-    chosen = docs.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k.doc_id"))
-    once = chosen.where("not k.repeated").select("d.*")
-    return once.unionByName(chosen.where("k.repeated").select("d.*").dropDuplicates(["doc_id", "text"]))
+    chosen = docs.alias("d").join(decided.alias("k"), F.expr("d.doc_id <=> k.doc_id"), "left")
+    once = chosen.where("k.kept is null").select("d.*")
+    return once.unionByName(chosen.where("k.kept > 1").select("d.*").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
