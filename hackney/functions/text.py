@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A token is a maximal run of ASCII lower-case letters after lower-casing, so
-# apostrophes, digits, punctuation and accented letters all separate words.
-TOKEN_PATTERN = "[a-z]+"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,8 +16,11 @@ def normalize_text(text: Column | str) -> Column:
 
 
 def tokenize(text: Column | str) -> Column:
-    """Array of the maximal ``[a-z]+`` runs of the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
+    """Words of the normalised text, in order.
+
+    Apostrophes, digits, punctuation and accented letters all separate words.
+    """
+    return F.array_remove(F.split(normalize_text(text), " "), "")
 
 
 def label_of(product: Column | str) -> Column:

@@ -13,8 +13,7 @@ Everything per row stays in the JVM: tokens are a regex extraction, stop
 words go through MLlib's ``StopWordsRemover``, and count, TF and TF-IDF
 vectors are built by ``CountVectorizerModel``, ``Normalizer`` and
 ``ElementwiseProduct`` and stay sparse.  Only the stop list (size-checked),
-the ``k`` vocabulary terms, ``k`` document frequencies and the labels reach
-the driver.
+the ``k`` vocabulary terms and ``k`` document frequencies reach the driver.
 """
 
 from __future__ import annotations
@@ -28,31 +27,32 @@ from pyspark.ml.feature import (
     ElementwiseProduct,
     Normalizer,
     StopWordsRemover,
-    StringIndexerModel,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.functions.hashing import split_hash, split_hash_fraction
 from hackney.functions.text import label_of, tokenize
 from hackney.operators.positions import dense_row_ids
 from hackney.session import run_dir
 from hackney.sources.landing import raw_complaint_fields
+from hackney.sources.quoted_csv import read_quoted_csv
 from hackney.sources.tables import (
     COMPLAINT_SCHEMA,
     read_complaints,
-    read_headerless_csv,
     read_landed_lines,
     read_stop_terms,
     stage_parquet,
 )
 
+# The columns of complaint files as they are delivered.
+COMPLAINT_CSV_SCHEMA = T.StructType([f for f in COMPLAINT_SCHEMA.fields if f.name != "complaint_id"])
 VOCABULARY_SIZE = 128
 MAX_STOP_TERMS = 100_000
-MAX_LABELS = 10_000
 # Relative standard deviation of distinct-count sketches (HLL++ with 2^13
 # registers): about 1.15%, so a 5% error is more than four deviations.
 DISTINCT_RSD = 0.015
@@ -79,12 +79,16 @@ def valid_complaints(complaints: DataFrame) -> DataFrame:
     return kept.select("complaint_id", "received", label_of("product").alias("label"), "narrative")
 
 
-def stop_list(stop_terms: DataFrame, column: str = "term") -> list[str]:
-    """The stop words as a driver-side list, after checking the list is small."""
-    n = stop_terms.count()
-    if n > MAX_STOP_TERMS:
-        raise ValueError(f"stop list has {n} terms; at most {MAX_STOP_TERMS} are supported")
-    return [r[0] for r in stop_terms.select(column).distinct().collect()]
+def stop_list(stop_terms: DataFrame, column: str = "term", most: int = MAX_STOP_TERMS) -> list[str]:
+    """The stop words as a driver-side list, which every task gets a copy of.
+
+    More than ``most`` different words are an error; raise it if driver and executors
+    can hold a longer list.
+    """
+    terms = [r[0] for r in stop_terms.select(column).distinct().limit(most + 1).collect()]
+    if len(terms) > most:
+        raise ValueError(f"the stop list has more than {most} different words")
+    return terms
 
 
 def with_tokens(
@@ -150,17 +154,20 @@ def _counter(vocab: Sequence[str], size: int) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary([*vocab, *unused], inputCol="tokens", outputCol="counts")
 
 
+def vocabulary_counts(tokens: DataFrame, vocab: Sequence[str], size: int) -> DataFrame:
+    """Add the sparse vector of vocabulary counts, of length ``size``, and their total."""
+    counted = _counter(vocab, size).transform(tokens)
+    total = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda acc, x: acc + x)
+    return counted.withColumn("n_vocab_tokens", total.cast("bigint"))
+
+
 def count_vectors(
     tokens: DataFrame, vocab: Sequence[str], size: int, label_col: str = "label"
 ) -> DataFrame:
     """Documents: labelled rows with at least one vocabulary token, plus a
     sparse vector of vocabulary counts of length ``size`` and their total."""
     labelled = tokens.where(F.col(label_col).isNotNull() & (F.col(label_col) != ""))
-    counted = _counter(vocab, size).transform(labelled)
-    total = F.aggregate(vector_to_array("counts"), F.lit(0.0), lambda acc, x: acc + x)
-    return counted.withColumn("n_vocab_tokens", total.cast("bigint")).where(
-        F.col("n_vocab_tokens") > 0
-    )
+    return vocabulary_counts(labelled, vocab, size).where(F.col("n_vocab_tokens") > 0)
 
 
 def fit_tfidf(tokens: DataFrame, k: int = VOCABULARY_SIZE, label_col: str = "label") -> TfidfModel:
@@ -179,7 +186,11 @@ def fit_tfidf(tokens: DataFrame, k: int = VOCABULARY_SIZE, label_col: str = "lab
 
 def tfidf_vectors(model: TfidfModel, tokens: DataFrame, label_col: str = "label") -> DataFrame:
     """Documents of ``tokens`` with their sparse TF-IDF ``features``."""
-    docs = count_vectors(tokens, model.vocabulary, model.size, label_col)
+    return weighted(model, count_vectors(tokens, model.vocabulary, model.size, label_col))
+
+
+def weighted(model: TfidfModel, docs: DataFrame) -> DataFrame:
+    """Add the TF-IDF ``features`` of counted rows; a row without terms gets zeros."""
     tf = Normalizer(p=1.0, inputCol="counts", outputCol="tf").transform(docs)
     idf = [*model.idf, *[0.0] * (model.size - len(model.vocabulary))]
     scale = ElementwiseProduct(
@@ -214,28 +225,14 @@ def label_counts(docs: DataFrame, label_col: str = "label") -> DataFrame:
 
 def label_index(docs: DataFrame, label_col: str = "label") -> DataFrame:
     """Labels by falling frequency (ties by label) with indices 0.0, 1.0, ..."""
-    counts = label_counts(docs, label_col)
-    order = [F.col("n_rows").desc(), F.col(label_col).asc()]
-    return counts.withColumn(
-        "label_index", (F.row_number().over(Window.orderBy(*order)) - 1).cast("double")
-    )
-
+    counts = label_counts(docs, label_col).withColumn("_falling", -F.col("n_rows"))
+    ranked = dense_row_ids(counts, ["_falling", label_col], "_rank")
+    return ranked.select(label_col, "n_rows", F.col("_rank").cast("double").alias("label_index"))
 
-def label_list(index: DataFrame, label_col: str = "label") -> list[str]:
-    """Labels in index order, after checking there are not too many."""
-    n = index.count()
-    if n > MAX_LABELS:
-        raise ValueError(f"{n} distinct labels; at most {MAX_LABELS} are supported")
-    rows = index.orderBy("label_index").select(label_col).collect()
-    return [r[0] for r in rows]
 
-
-def index_labels(docs: DataFrame, labels: Sequence[str], label_col: str = "label") -> DataFrame:
-    """Attach ``label_index``; rows whose label is not in ``labels`` are dropped."""
-    indexer = StringIndexerModel.from_labels(
-        list(labels), inputCol=label_col, outputCol="label_index", handleInvalid="skip"
-    )
-    return indexer.transform(docs)
+def index_labels(docs: DataFrame, index: DataFrame, label_col: str = "label") -> DataFrame:
+    """Attach ``label_index``; rows whose label is not in ``index`` are dropped."""
+    return docs.join(index.select(label_col, "label_index"), label_col)
 
 
 def hash_split(docs: DataFrame, key_col: str = "complaint_id", fraction: float = TRAIN_FRACTION,
@@ -248,16 +245,13 @@ def hash_split(docs: DataFrame, key_col: str = "complaint_id", fraction: float =
     return docs.withColumn("is_train", split_hash_fraction(key_col, seed) < fraction)
 
 
-def sampled_split(docs: DataFrame, label_col: str = "label_index", fraction: float = TRAIN_FRACTION,
-                  seed: int = SPLIT_SEED) -> DataFrame:
-    """The original job's split: ``sampleBy`` at ``fraction`` per label.
+def sampled_split(docs: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
+    """``is_train`` by an independent draw per row, so about ``fraction`` of every label.
 
-    Approximate, and dependent on partitioning; kept as an option for
-    comparison with the hash splits, which are repeatable.
+    The draws depend on partitioning and row order; kept for comparison with the hash
+    splits, which are repeatable.
     """
-    labels = [r[0] for r in docs.select(label_col).distinct().collect()]
-    train = docs.sampleBy(label_col, {label: fraction for label in labels}, seed)
-    return train
+    return docs.withColumn("is_train", F.rand(seed) < fraction)
 
 
 def exact_split(docs: DataFrame, label_col: str = "label", key_col: str = "complaint_id",
@@ -327,16 +321,20 @@ def staged_corpus(spark: SparkSession, tables_dir: str, dedup: bool = False) ->
     )
 
 
-def complaint_features_from_csv(spark: SparkSession, path: str, stop_terms: DataFrame) -> DataFrame:
-    """TF-IDF vectors of the complaints in headerless CSV files at ``path``.
+def complaint_features_from_csv(
+    spark: SparkSession, path: str, stop_terms: DataFrame, schema: T.StructType = COMPLAINT_CSV_SCHEMA
+) -> DataFrame:
+    """Label and TF-IDF vector of the complaints in headerless, quoted CSV files at ``path``.
 
-    Fields may be quoted, with quotes doubled and line breaks inside.  Such a file is
-    read by one task, so a large feed should come as many files.
+    A ``complaint_id`` in ``schema`` is returned too.  A large file is parsed by many tasks.
     """
-    complaints = read_headerless_csv(spark, path, COMPLAINT_SCHEMA, escape='"', multiLine="true")
-    return complaint_features(
-        complaint_corpus(complaints, stop_terms, stage_dir=run_dir(spark, "complaint-csv-corpus"))
-    )
+    complaints = read_quoted_csv(spark, path, schema)
+    named = "complaint_id" in schema.names
+    if not named:
+        complaints = complaints.withColumn("complaint_id", F.lit(None).cast("long"))
+    corpus = complaint_corpus(complaints, stop_terms, stage_dir=run_dir(spark, "complaint-csv-corpus"))
+    features = complaint_features(corpus)
+    return features if named else features.drop("complaint_id")
 
 
 def complaint_features(corpus: Corpus) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.functions.time import duration_seconds, parse_timestamp
-from hackney.operators.positions import running_max, running_sum
+from hackney.sources.quoted_csv import quoted_records
 from hackney.sources.tables import (
     LANDED_LINES_SCHEMA,
     TRIP_SCHEMA,
@@ -217,94 +217,58 @@ def late_lines(accepted: DataFrame, min_lag_s: int = 86_400) -> DataFrame:
 COMPLAINT_FIELDS = "received STRING, product STRING, narrative STRING"
 
 
-# The rest of a quoted field up to its closing quote, and a whole field.
-QUOTED_REST = r'[^"]*+(?:""[^"]*+)*+"[^,]*+'
-FIELD = rf'(?:"{QUOTED_REST}|(?!")[^,]*+)'
-
-
 def complaint_records_from_lines(lines: DataFrame) -> DataFrame:
     """Reassemble and parse quoted CSV records of the landed complaint files.
 
-    A field that opens with a double quote runs to the next single one, over
-    line ends if need be; quotes inside other fields are plain characters.  A
-    line starts a new record when no quoted field is open before it.  Whether one
-    is open after a line depends on the line alone, or turns the state before it
-    round, or leaves it as it is.  The state is therefore found from the last line
-    of the first kind and the number of turns since, both running aggregates in
-    line order, computed per bucket of lines so that one huge file is spread over
-    many tasks.  Records are then short groups of lines, joined with newlines and
-    parsed by Spark's CSV parser.  Each file's first record is its header.
+    See :mod:`hackney.sources.quoted_csv` for the quotes.  Each file's first record is
+    its header.
     """
     complaint_lines = lines.where(F.col("file_name").startswith(COMPLAINT_FILE_PREFIX))
-    text = F.col("_text")
-    prepared = complaint_lines.withColumn("_text", strip_line_end(F.col("raw_line"))).withColumns({
-        "_open_after_closed": ~text.rlike(rf"^{FIELD}(?:,{FIELD})*+\z"),
-        "_open_after_open": ~text.rlike(rf"^{QUOTED_REST}(?:,{FIELD})*+\z"),
-    })
-    settled = F.col("_open_after_closed") == F.col("_open_after_open")
-    turns = (F.col("_open_after_closed") & ~F.col("_open_after_open")).cast("bigint")
-    bucket = F.floor(F.col("line_no") / LINES_PER_BUCKET)
-    order = [F.col("line_no")]
-    counted = running_sum(prepared, ["file_name"], bucket, order, turns, "_turns_before")
-    # The state that a settled line leaves, as it would be without the turns before it.
-    unturned = (F.col("_open_after_closed").cast("bigint") + F.col("_turns_before")) % 2
-    with_state = running_max(
-        counted, ["file_name"], bucket, order,
-        F.when(settled, F.struct("line_no", unturned.alias("open"))), "_settled", inclusive=False,
-    )
-    starts = with_state.withColumn(
-        "_is_start", (F.coalesce("_settled.open", F.lit(0)) + F.col("_turns_before")) % 2 == 0
+    records = quoted_records(
+        complaint_lines, strip_line_end(F.col("raw_line")), F.floor(F.col("line_no") / LINES_PER_BUCKET)
     )
-    with_record = running_max(
-        starts, ["file_name"], bucket, order,
-        F.when(F.col("_is_start"), F.col("line_no")), "_record_line",
-    )
-    records = with_record.groupBy("file_name", "_record_line").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("line_no", "_text"))),
-                lambda s: s["_text"],
-            ),
-            "\n",
-        ).alias("_record")
-    )
-    first_record = records.groupBy("file_name").agg(F.min("_record_line").alias("_header_line"))
+    first_record = records.groupBy("file_name").agg(F.min("record_line").alias("_header_line"))
     body = records.join(first_record, "file_name").where(
-        (F.col("_record_line") != F.col("_header_line")) & (F.col("_record") != "")
+        (F.col("record_line") != F.col("_header_line")) & (F.col("record") != "")
     )
     parsed = body.withColumn(
-        "_fields", F.from_csv(F.col("_record"), COMPLAINT_FIELDS, {"escape": '"'})
+        "_fields", F.from_csv(F.col("record"), COMPLAINT_FIELDS, {"escape": '"'})
     )
     def nullable(name: str) -> Column:
         return F.nullif(F.col(f"_fields.{name}"), F.lit(""))
 
     return parsed.select(
         "file_name",
-        F.col("_record_line").alias("line_no"),
+        F.col("record_line").alias("line_no"),
         nullable("received").alias("received"),
         nullable("product").alias("product"),
         nullable("narrative").alias("narrative"),
     )
 
 
-def raw_complaint_fields(lines: DataFrame) -> DataFrame:
+def comma_split_complaints(lines: DataFrame, line_col: str) -> DataFrame:
     """Complaint lines split at every comma, quotes ignored.
 
     Keeps lines with at least three fields, a first field starting ``201`` and
-    a non-empty third field.  The label is field 2 and the text field 3, both
-    lower-cased; the text therefore stops at its first comma.
+    a non-empty third field.  Adds ``received``, the label (field 2) and the text
+    (field 3), both lower-cased; the text therefore stops at its first comma.
     """
-    complaint_lines = lines.where(F.col("file_name").startswith(COMPLAINT_FILE_PREFIX))
-    split = complaint_lines.withColumn("_f", split_fields("raw_line"))
+    split = lines.withColumn("_f", split_fields(line_col))
     kept = split.where(
         (F.size("_f") >= 3)
         & F.get(F.col("_f"), 0).startswith("201")
         & (F.get(F.col("_f"), 2) != "")
     )
-    return kept.select(
-        "file_name",
-        "line_no",
-        F.get(F.col("_f"), 0).alias("received"),
-        F.lower(F.get(F.col("_f"), 1)).alias("label"),
-        F.lower(F.get(F.col("_f"), 2)).alias("text"),
+    return kept.withColumns({
+        "received": F.get(F.col("_f"), 0),
+        "label": F.lower(F.get(F.col("_f"), 1)),
+        "text": F.lower(F.get(F.col("_f"), 2)),
+    }).drop("_f")
+
+
+def raw_complaint_fields(lines: DataFrame) -> DataFrame:
+    """The landed complaint lines, split by :func:`comma_split_complaints`."""
+    complaint_lines = lines.where(F.col("file_name").startswith(COMPLAINT_FILE_PREFIX))
+    return comma_split_complaints(complaint_lines, "raw_line").select(
+        "file_name", "line_no", "received", "label", "text"
     )

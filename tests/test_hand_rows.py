@@ -176,8 +176,8 @@ def test_raw_line_tfidf_on_hand_corpus(spark):
         (3, 1, 1 / 2, 0.804719), (3, 2, 1 / 2, 0.458145),
         (4, 0, 1.0, 0.916291),
     ])
-    labels = text.label_list(text.label_index(text.tfidf_vectors(model, tokens)))
-    assert labels == ["mortgage", "credit card"]
+    labels = text.label_index(text.tfidf_vectors(model, tokens)).orderBy("label_index")
+    assert [row.label for row in labels.collect()] == ["mortgage", "credit card"]
 
 
 def test_dense_row_ids_over_many_buckets(spark):

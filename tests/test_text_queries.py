@@ -128,7 +128,7 @@ def test_classifier_beats_majority_and_floor(spark, sf001):
 def test_weights_reproduce_predictions(spark, sf001):
     trained = classify.classify_complaints(spark, sf001)
     weights = classify.model_weights(trained, spark).collect()
-    n_classes = len(trained.labels)
+    n_classes = trained.n_classes
     w = {}
     b = [0.0] * n_classes
     for r in weights:
@@ -147,8 +147,7 @@ def test_weights_reproduce_predictions(spark, sf001):
 def test_except_test_set_equals_python_set_difference(spark, sf001):
     got = classify.complaint_test_set_except_job(spark, sf001).collect()
     features = text.complaint_tfidf_features_job(spark, sf001)
-    labels = text.label_list(text.label_index(features))
-    rows = text.hash_split(text.index_labels(features, labels)).collect()
+    rows = text.hash_split(text.index_labels(features, text.label_index(features))).collect()
 
     def key(r):
         return (r.label_index, r.features.size, tuple(r.features.indices), tuple(r.features.values))
@@ -183,7 +182,7 @@ def test_fit_on_train_uses_only_train_rows_for_features(spark, sf001):
 
 def test_confusion_counts_sum_to_test_rows(spark, sf001):
     trained = classify.classify_complaints(spark, sf001)
-    counts = classify.confusion_counts(trained, spark).collect()
+    counts = classify.confusion_counts(trained).collect()
     n_test = trained.test.count()
     assert sum(r.n_rows for r in counts) == n_test
     diagonal = sum(r.n_rows for r in counts if r.true_label == r.predicted_label)
