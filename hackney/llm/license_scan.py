@@ -6,7 +6,8 @@ Jaccard similarity of at least 0.36 when four fifths of the notice are there, an
 with ``BANDS`` bands of one row they then share a band with probability
 1 - (1 - 0.36)^32, or all but one in a million.  The share of the template's
 shingles inside the window, counted exactly, decides.  Notices of related licences
-share most of their wording, so the phrases that tell them apart must be there too.
+share most of their wording; of two that match the same window, one whose own shingles
+are mostly missing gives way to one with more of its own.
 
 Windows without any template shingle cannot pass and are not hashed.  Every step
 is a native expression on the document's own row, so no text is shuffled.
@@ -14,13 +15,11 @@ is a native expression on the document's own row, so no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.llm.common import broadcast_if_small, read_documents, staged
-from hackney.llm.license_templates import DISTINGUISHING_PHRASES, LICENSE_TEMPLATES
+from hackney.llm.license_templates import LICENSE_TEMPLATES
 from hackney.llm.shingles import SHINGLE_WORDS, normal_words, shingle_hashes
 
 CONTAINMENT = 0.8
@@ -38,50 +37,59 @@ def minhash_bands(hashes: Column, bands: int = BANDS) -> Column:
     )
 
 
-def template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], phrases: Sequence[str]) -> DataFrame:
-    """``template``, ``license_id``, its distinct shingle ``hashes`` and their number ``size``.
+def default_templates(spark: SparkSession) -> DataFrame:
+    """``license_id`` and ``wording`` of the notices that come with this module."""
+    rows = F.array(*[F.struct(F.lit(name).alias("license_id"), F.lit(text).alias("wording")) for name, text in LICENSE_TEMPLATES])
+    return spark.range(1).select(F.inline(rows))
+
 
-    ``required`` holds the hashes of those ``phrases`` that are part of the template.
+def template_table(templates: DataFrame) -> DataFrame:
+    """``template``, ``license_id``, its distinct shingle ``hashes``, their number ``size`` and ``rivals``.
+
+    A rival is another licence's template with at least half of the shingles; ``own`` holds
+    those that the rival lacks, ``other`` those that only the rival has.
     """
-    texts = F.array(*map(F.lit, phrases)).cast("array<string>")
-    phrase_words = spark.range(1).select(F.explode(texts).alias("text")).select(
-        normal_words(F.col("text")).alias("words")
+    words = templates.select("license_id", normal_words(F.col("wording")).alias("words"))
+    table = staged(
+        words.select("license_id", F.array_distinct(shingle_hashes(F.col("words"))).alias("hashes"))
+        .select(F.xxhash64("license_id", "hashes").alias("template"), "license_id", "hashes", F.size("hashes").alias("size"))
+        .distinct(),
+        "license-templates",
     )
-    phrase_rows = phrase_words.select(F.explode(shingle_hashes(F.col("words"))).alias("hash")).collect()
-    distinguishing = F.array(*[F.lit(row["hash"]) for row in phrase_rows]).cast("array<bigint>")
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("template"), F.lit(name).alias("license_id"), F.lit(text).alias("text"))
-        for i, (name, text) in enumerate(templates)
-    ])
-    words = spark.range(1).select(F.explode(rows).alias("t")).select(
-        "t.template", "t.license_id", normal_words(F.col("t.text")).alias("words")
+    if not table.where("size = 0").isEmpty():
+        raise ValueError(f"a licence wording needs at least {SHINGLE_WORDS} words")
+    one, two = table.alias("one"), table.alias("two")
+    shingles = table.select("template", "license_id", F.explode("hashes").alias("hash"))
+    related = (
+        shingles.alias("a").join(shingles.alias("b"), "hash").where("a.license_id != b.license_id")
+        .groupBy(F.col("a.template").alias("template"), F.col("b.template").alias("rival")).count()
     )
-    words = words.where(F.size("words") >= SHINGLE_WORDS)
-    hashed = words.select("template", "license_id", shingle_hashes(F.col("words")).alias("hashes"))
-    return staged(
-        hashed.select("template", "license_id", F.array_distinct("hashes").alias("hashes"),
-                      F.size("hashes").alias("size"), F.array_intersect("hashes", distinguishing).alias("required")),
-        "license-templates",
+    rivals = (
+        related.join(one, "template").join(two, F.col("rival") == F.col("two.template"))
+        .where(F.col("count") >= F.col("one.size") / 2)
+        .groupBy(related["template"])
+        .agg(F.collect_list(F.struct(
+            F.array_except("one.hashes", "two.hashes").alias("own"), F.array_except("two.hashes", "one.hashes").alias("other")
+        )).alias("rivals"))
     )
+    return staged(table.join(rivals, "template", "left"), "license-rivals")
 
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = LICENSE_TEMPLATES,
+    templates: DataFrame | None = None,
     containment: float = CONTAINMENT,
-    phrases: Sequence[str] = DISTINGUISHING_PHRASES,
 ) -> DataFrame:
     """Licences whose notice occurs in a document (``doc_id``, ``text``).
 
-    ``templates`` is a short list of (licence id, wording), each of five words or
-    more; its shingles become constants of the query.  A wording that holds one of the
-    five-word ``phrases`` is found only where that phrase stands unchanged.  Returns ``doc_id``,
+    ``templates`` has ``license_id`` and ``wording``, each of five words or more (a shorter
+    one is an error); its shingles become constants of the query.  Returns ``doc_id``,
     ``license_id``, ``containment`` (0.8 to 1) and ``at``, the word at which the best window
     starts.  Case and punctuation are ignored.  Null, empty and short texts have no
     licence.  Rows that share an id, null included, are reported together.  Extra
     columns are ignored; an empty table gives no rows.
     """
-    table = template_table(docs.sparkSession, templates, phrases)
+    table = template_table(default_templates(docs.sparkSession) if templates is None else templates)
     known = table.select("size", "hashes").collect()
     shingles = sorted({h for row in known for h in row["hashes"]})
     words = docs.select(F.col("doc_id").cast("long"), normal_words(F.col("text").cast("string")).alias("words"))
@@ -111,16 +119,21 @@ def scan_licenses(
     )
     banded = windowed.select("doc_id", "size", "at", "inside", F.explode_outer(minhash_bands(F.col("inside"))).alias("b"))
     template_bands = broadcast_if_small(staged(
-        table.select("template", "license_id", "size", "required", F.col("hashes").alias("wanted"),
+        table.select("template", "license_id", "size", "rivals", F.col("hashes").alias("wanted"),
                      F.explode_outer(minhash_bands(F.col("hashes"))).alias("b"))
-        .select("template", "license_id", "size", "required", "wanted", "b.*"),
+        .select("template", "license_id", "size", "rivals", "wanted", "b.*"),
         "license-bands",
     ))
     share = F.size(F.array_intersect("wanted", "inside")) / F.size("wanted")
+
+    def present(hashes: Column) -> Column:
+        return F.size(F.array_intersect(hashes, F.col("inside"))) / F.greatest(F.size(hashes), F.lit(1))
+
+    outdone = F.exists("rivals", lambda r: (present(r["own"]) < 0.5) & (present(r["own"]) < present(r["other"])))
     found = (
         banded.select("doc_id", "size", "at", "inside", "b.*")
         .join(template_bands, ["size", "band", "value"])
-        .where(F.size(F.array_except("required", "inside")) == 0)
+        .where(~F.coalesce(outdone, F.lit(False)))
         .select("doc_id", "license_id", share.alias("containment"), (-F.col("at")).alias("early"))
     )
     return (

@@ -37,7 +37,12 @@ LICENSE_TEMPLATES = [
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
-     "permitted provided that the following conditions are met"),
+     "permitted provided that the following conditions are met: Redistributions of source code must retain the "
+     "above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary "
+     "form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+     "documentation and/or other materials provided with the distribution. Neither the name of the copyright "
+     "holder nor the names of its contributors may be used to endorse or promote products derived from this "
+     "software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
      "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
@@ -48,13 +53,20 @@ LICENSE_TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
      "License."),
-]
-
-# Phrases of five words that tell related licences and their versions apart.
-DISTINGUISHING_PHRASES = [
-    "terms of the GNU General", "terms of the GNU Lesser", "terms of the GNU Affero",
-    "either version 2 of the", "either version 3 of the", "either version 2.1 of",
-    "GNU General Public License, version", "Lesser General Public License, version",
-    "Affero General Public License, version",
-    "General Public License, version 2", "General Public License, version 3", "Public License, version 2.1",
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "This project is licensed under the MIT License."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the "
+     "GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are "
+     "permitted provided that the following conditions are met: Redistributions of source code must retain the "
+     "above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary "
+     "form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+     "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+     "rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+     "Public License 2.0"),
 ]

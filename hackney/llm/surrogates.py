@@ -1,23 +1,24 @@
 """Replace personal data by surrogates of the same type and format.
 
-E-mail addresses, phone numbers, card and identity numbers, IP addresses, access
-tokens, passwords and personal names are found in whole texts.  A name is found by its
+E-mail addresses, phone numbers, card, account and identity numbers, IP addresses,
+access tokens, passwords and personal names are found in whole texts.  A name is found by its
 listed given name or by the title in front of it, and then wherever it comes again in
-that text.  A secret key decides each
-surrogate, and the same entity gets the same one everywhere, so references stay
-intact across documents and spellings.
+that text.  A secret key decides each surrogate, and the same entity gets the same one
+everywhere, so references stay intact across documents and spellings.
 
 Surrogates come from keyed permutations: each character is replaced within its own
 class (digit, vowel, consonant, script), and given names within their gender and
-script.  A permutation never gives two entities one surrogate, at any corpus size
-and without a shared table.  Every document's replacements are still checked, and
+script.  A permutation never gives two entities one surrogate and leaves none as it
+is, at any corpus size and without a shared table.  Every document's replacements are still checked, and
 collisions are reported.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,13 +30,43 @@ from hackney.llm.given_names import GIVEN_NAMES
 
 ROUNDS = 6
 DIGITS = "0123456789"
-HEX_LETTERS = "abcdef"
+HEX_CLASSES = defaultdict(str, {c: group for group in (DIGITS, "abcdef") for c in group})
 # Letters that replace each other: vowels and consonants of each script.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "äöü", "áéíóú", "àèùâêîôû", "ñçćčđłńřśšźżž",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
-CLASS_OF = {letter: letters for letters in [DIGITS, *LETTERS] for letter in letters}
 
-NAME_LISTS = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
+
+class CharacterClasses(dict):
+    """The characters that may replace each one; empty for all but letters and digits.
+
+    Letters outside ``LETTERS`` form classes with those of the same kind (small letters
+    with a capital, those without, and letters without case) in their 128 code points,
+    which belong to one script.
+    """
+
+    def __missing__(self, character: str) -> str:
+        first = ord(character) & ~127
+        kind = letter_kind(character)
+        members = kind and "".join(
+            c for c in map(chr, range(first, first + 128)) if letter_kind(c) == kind and c not in LISTED
+        )
+        self |= dict.fromkeys(members or character, members)
+        return members
+
+
+def letter_kind(character: str) -> str:
+    if not character.isalpha():
+        return ""
+    if not character.islower():
+        return "caseless"
+    capital = character.upper()
+    return "paired" if len(capital) == 1 and capital != character and capital.lower() == character else "small"
+
+
+LISTED = {letter: letters for letters in [DIGITS, *LETTERS] for letter in letters}
+CLASS_OF = CharacterClasses(LISTED)
+
+NAMES = {name for names in GIVEN_NAMES.values() for name in names.split()}
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
@@ -59,6 +90,9 @@ NUMBER = re.compile(
     r"|(?P<identity>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
     rf"|(?P<phone>{'|'.join(PHONES)})"
 )
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)")
+# Checked further by whether it parses.
+IPV6 = re.compile(r"(?<![\w:.])(?:[\da-fA-F]{1,4})?(?::{1,2}[\da-fA-F]{1,4}){2,7}(?![\w:])")
 NUMBER_START = re.compile(r"[+(\d]")
 # Country codes of one and two digits; all others have three.
 COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
@@ -105,30 +139,46 @@ class SurrogateMaker:
 
     def __init__(self, key: bytes):
         self._key = hashlib.blake2b(key, digest_size=32).digest()
+        self._next_names: dict[str, str] = {}
+        for names in GIVEN_NAMES.values():
+            order = sorted(names.split(), key=lambda name: hashlib.blake2b(name.encode(), key=self._key).digest())
+            self._next_names |= dict(zip(order, [*order[1:], order[0]]))
 
     def permute(self, kind: str, values: list[int], sizes: list[int]) -> list[int]:
-        """A keyed permutation of all lists with ``values[i] < sizes[i]``.
+        """A keyed permutation of all lists with ``values[i] < sizes[i]`` that moves each one.
 
-        Even and odd places take turns: one half is shifted by amounts that depend
-        on the other half only, so each round can be undone.
+        A list is shuffled, replaced by the one that follows it in counting order, and the
+        shuffle is undone, so no list can stay in place.
         """
+        if all(size == 1 for size in sizes):
+            return list(values)
+        shuffled = self._shuffle(kind, values, sizes, 1)
+        for place, size in enumerate(sizes):
+            shuffled[place] = (shuffled[place] + 1) % size
+            if shuffled[place]:
+                break
+        return self._shuffle(kind, shuffled, sizes, -1)
+
+    def _shuffle(self, kind: str, values: list[int], sizes: list[int], direction: int) -> list[int]:
+        """Even and odd places take turns: one half is shifted by amounts that depend
+        on the other half only, so each round can be undone."""
         values = list(values)
         context = f"{kind}:{sizes}".encode()
-        for turn in range(ROUNDS):
+        for turn in range(ROUNDS)[::direction]:
             fixed = bytes(b for value in values[turn % 2:: 2] for b in value.to_bytes(2, "little"))
             moved = range(1 - turn % 2, len(values), 2)
             stream = hashlib.shake_256(self._key + bytes([turn]) + context + b":" + fixed).digest(2 * len(moved))
             for at, place in enumerate(moved):
                 shift = int.from_bytes(stream[2 * at: 2 * at + 2], "little")
-                values[place] = (values[place] + shift) % sizes[place]
+                values[place] = (values[place] + direction * shift) % sizes[place]
         return values
 
     def characters(self, kind: str, text: str, classes: dict[str, str] = CLASS_OF) -> str:
         """Replace each letter and digit within its class; keep case and all else."""
         lower = [c.lower() if len(c.lower()) == 1 else c for c in text]
-        places = [i for i, c in enumerate(lower) if c in classes]
+        places = [i for i, c in enumerate(lower) if len(c) == 1 and classes[c]]
         groups = [classes[lower[i]] for i in places]
-        frame = "".join("." if c in classes else c for c in lower)
+        frame = "".join("." if len(c) == 1 and classes[c] else c for c in lower)
         moved = self.permute(
             f"{kind}:{frame}:{groups}", [g.index(lower[i]) for i, g in zip(places, groups)], [len(g) for g in groups]
         )
@@ -163,12 +213,22 @@ class SurrogateMaker:
         moved = self.permute("ip", [int(o) - low for o, low in zip(octets, lowest)], sizes)
         return ".".join(str(value + low) for value, low in zip(moved, lowest))
 
+    def ipv6(self, text: str) -> str:
+        return self.characters("ipv6", text, HEX_CLASSES)
+
+    def account(self, text: str) -> str:
+        """Another account number of the same country, with check digits that are right."""
+        compact = text.replace(" ", "")
+        moved = self.characters("account", compact[4:])
+        check = f"{98 - account_remainder(f'{compact[:2]}00{moved}'):02d}"
+        following = iter(compact[:2] + check + moved)
+        return "".join(c if c == " " else next(following) for c in text)
+
     def secret(self, text: str) -> str:
         if is_hex(text):
-            classes = {c: group for group in (DIGITS, HEX_LETTERS) for c in group}
-            return self.characters("hex", text, classes)
+            return self.characters("hex", text, HEX_CLASSES)
         if not any(c.isalnum() for c in text):
-            return self.characters("symbols", text, dict.fromkeys(SYMBOLS, SYMBOLS))
+            return self.characters("symbols", text, defaultdict(str, dict.fromkeys(SYMBOLS, SYMBOLS)))
         text = self.characters("secret", text)
         while is_hex(text):
             text = self.characters("secret", text)
@@ -185,9 +245,7 @@ class SurrogateMaker:
             while listed_name(name):
                 name = self.surname(name)
             return name
-        names = NAME_LISTS[listed]
-        shift = self.permute(f"name:{names[0]}", [0], [len(names) - 1])[0] + 1
-        other = names[(names.index(listed) + shift) % len(names)]
+        other = self._next_names[listed]
         return other.upper() if name.isupper() else other
 
     def surname(self, name: str) -> str:
@@ -196,9 +254,9 @@ class SurrogateMaker:
 
 def listed_name(word: str) -> str | None:
     """The listed given name that a word spells, also in capitals."""
-    if word in NAME_LISTS:
+    if word in NAMES:
         return word
-    return word.capitalize() if word.isupper() and word.capitalize() in NAME_LISTS else None
+    return word.capitalize() if word.isupper() and word.capitalize() in NAMES else None
 
 
 def is_hex(text: str) -> bool:
@@ -223,6 +281,18 @@ def passes_luhn(number: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def account_remainder(account: str) -> int:
+    """The remainder by 97 of an account number with its head moved to the end; 1 if valid."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def is_ipv6(text: str) -> bool:
+    try:
+        return ipaddress.IPv6Address(text) is not None
+    except ValueError:
+        return False
+
+
 def find_secrets(text: str) -> Iterator[tuple[int, int]]:
     """Where values of passwords, tokens and keys stand."""
     for sign in ASSIGNMENT.finditer(text):
@@ -289,6 +359,11 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             at = first.end()
             while at < len(text) and text[at].isdigit() and text[at - 1].isdigit():
                 at += 1
+    found += [
+        (*m.span(), "account") for m in IBAN.finditer(text) if account_remainder(m[0].replace(" ", "")) == 1
+    ]
+    if ":" in text:
+        found += [(*m.span(), "ipv6") for m in IPV6.finditer(text) if is_ipv6(m[0])]
     found += [(*span, "secret") for span in find_secrets(text)]
     found += find_names(text)
     kept, end = [], 0
@@ -304,6 +379,8 @@ def replace_entities(text: str, maker: SurrogateMaker) -> tuple[str, list[dict],
     makers = {
         "email": maker.email,
         "ip": maker.ip,
+        "ipv6": maker.ipv6,
+        "account": maker.account,
         "secret": maker.secret,
         "given_name": maker.given_name,
         "surname": maker.surname,
@@ -316,6 +393,8 @@ def replace_entities(text: str, maker: SurrogateMaker) -> tuple[str, list[dict],
     for start, stop, kind in find_entities(text):
         original = text[start:stop]
         surrogate = originals.setdefault((kind, original), makers[kind](original))
+        if surrogate == original:
+            continue
         parts += [text[end:start], surrogate]
         length += start - end + len(surrogate)
         places.append({"kind": kind, "start": length - len(surrogate), "length": len(surrogate)})

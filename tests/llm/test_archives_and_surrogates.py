@@ -150,3 +150,37 @@ def test_short_secrets_are_replaced(text, secret):
 def test_dates_and_amounts_are_no_phone_numbers():
     text = "2018-05-06 12:30, 06.12.2018 14:30, 05/06/2018 10:30, 0.1234567890, 1700000000, 3.14159265358; key: value"
     assert surrogates.replace_entities(text, surrogates.SurrogateMaker(b"key"))[0] == text
+
+
+def test_names_in_all_scripts_are_replaced():
+    """Names invented for this test."""
+    maker = surrogates.SurrogateMaker(b"key")
+    for text in ("Dr Παπαδόπουλος", "Mr Øå", "Mrs Þórðardóttir", "Mr Őz", "Prof. Æbelø"):
+        found, places, collisions = surrogates.replace_entities(f"We met {text} today.", maker)
+        assert len(places) == 1 and collisions == 0
+        name, other = text.split()[1], found.split()[3]
+        assert len(name) == len(other) and name != other and other[0].isupper() and other[1:].islower()
+    everyone = {maker.surname(a + b): a + b for a in "ØÅÆÞÐ" for b in "øåæþð"}
+    assert len(everyone) == 25 and all(new != old for new, old in everyone.items())
+
+
+def test_one_known_name_does_not_reveal_the_others():
+    names = surrogates.GIVEN_NAMES["female latin"].split()
+    maker = surrogates.SurrogateMaker(b"key")
+    moves = {(names.index(maker.given_name(name)) - at) % len(names) for at, name in enumerate(names)}
+    assert len(moves) > len(names) / 3 and 0 not in moves
+
+
+def test_account_numbers_and_ipv6_addresses():
+    """Examples from the public descriptions of both formats."""
+    maker = surrogates.SurrogateMaker(b"key")
+    for account in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"):
+        found, places, _ = surrogates.replace_entities(f"Pay to {account}.", maker)
+        new = found[7:-1]
+        assert [p["kind"] for p in places] == ["account"] and new != account and new[:2] == account[:2]
+        assert surrogates.account_remainder(new.replace(" ", "")) == 1 and len(new) == len(account)
+    for address in ("2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"):
+        found, places, _ = surrogates.replace_entities(f"Host {address} is up", maker)
+        assert [p["kind"] for p in places] == ["ipv6"] and address not in found
+    text = "At 12:30:45 use std::vector"
+    assert surrogates.replace_entities(text, maker)[0] == text

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+
 from hackney.llm import decontaminate, license_scan
 from hackney.llm.license_templates import LICENSE_TEMPLATES
 from tests.llm.conftest import prose
@@ -67,6 +69,34 @@ def test_license_notices_are_found_in_long_texts(spark, documents):
     assert all(0.8 <= r.containment <= 1 for r in found)
 
 
+def test_lightly_edited_notices_are_found_as_their_own_licence(spark):
+    """One word of each notice differs; four fifths of its shingles are left by brute force."""
+    rows, expected = [], {}
+    for name, wording in LICENSE_TEMPLATES:
+        words = wording.split()
+        for at in range(0, len(words), 3):
+            edited = " ".join([*words[:at], "changed", *words[at + 1:]])
+            left = set(shingles(edited))
+            if len(left & set(shingles(wording))) >= 0.8 * len(set(shingles(wording))):
+                expected[len(rows)] = name
+                rows.append((len(rows), f"{prose(at, 40)} {edited} {prose(at + 1, 30)}"))
+    found = {}
+    for row in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(row["doc_id"], set()).add(row["license_id"])
+    caught = [doc for doc, name in expected.items() if name in found.get(doc, ())]
+    exact = [doc for doc, name in expected.items() if found.get(doc) == {name}]
+    assert len(caught) >= 0.98 * len(expected) and len(exact) >= 0.95 * len(expected), [
+        (expected[doc], found.get(doc), rows[doc][1][250:600]) for doc in expected if doc not in exact
+    ]
+
+
+def test_short_wording_is_an_error(spark):
+    templates = spark.createDataFrame([("X", "only four words here")], "license_id string, wording string")
+    docs = spark.createDataFrame([(1, prose(1))], "doc_id long, text string")
+    with pytest.raises(ValueError):
+        license_scan.scan_licenses(docs, templates)
+
+
 def test_no_documents(spark, no_documents):
     benchmark = spark.createDataFrame([(1, prose(1))], "item_id long, text string")
     assert decontaminate.find_contamination(no_documents, benchmark).count() == 0
