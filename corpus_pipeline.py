@@ -19,7 +19,10 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no known language fits."""
+    """Drop documents without a letter and those between whose languages the model cannot decide.
+
+    A text in a language without labelled documents is mostly kept, as the nearest known one.
+    """
     model = language_id.train(docs.where(~language_id.is_held_out(F.col("doc_id"))))
     predicted = language_id.language_column(model, F.col("text"))
     return docs.where(predicted["score"] >= LEAST_LANGUAGE_SCORE)
