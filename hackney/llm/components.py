@@ -4,7 +4,8 @@ Every round replaces edges by edges to the smallest known neighbour, first from
 the larger neighbours and then from the smaller ones, until each node has one
 edge to the smallest node of its component.  Rounds grow with the logarithm of
 the longest chain.  Neighbour lists are never gathered: a hub costs one minimum,
-combined before the shuffle.
+combined before the shuffle.  The minima are written before they are joined to the
+edges, so Spark can broadcast them while they are few, and split a hub's edges later.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _digest(edges: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
+    lowest = staged(both.groupBy("u").agg(F.least("u", F.min("v")).alias("low")), "lowest-neighbours")
     linked = both.where("v > u").join(lowest, "u")
     return linked.select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
 
@@ -46,6 +47,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    lowest = down.groupBy("u").agg(F.min("v").alias("low"))
+    lowest = staged(down.groupBy("u").agg(F.min("v").alias("low")), "lowest-neighbours")
     moved = down.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
