@@ -8,12 +8,14 @@ quarantine; readers prune to the partition they need.
 
 from __future__ import annotations
 
-import json
+import uuid
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.operators.merge import latest_per_key, replace_by_key
 from hackney.session import output_dir, run_dir
@@ -25,7 +27,6 @@ from hackney.sources.tables import (
     read_vendor_map,
     stage_parquet,
     table_path,
-    write_parquet,
 )
 
 
@@ -134,161 +135,91 @@ def feed_corrections(trips: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Incremental ingestion with a durable commit log.
+# Incremental ingestion.
+
+FINISHED_SCHEMA = "file_name string, run string"
+STORED_LINES_SCHEMA = T.StructType(
+    [
+        *landing.TRIP_INGEST_SCHEMA.fields,
+        T.StructField("raw_line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
 
 
 class IncrementalTripIngest:
-    """Ingest landed trip files in batches of whole files, in arrival order.
-
-    State lives under ``state_dir`` in the shared file system:
-
-    * ``commits/batch=N``    - one small JSON record per finished batch, naming
-      its files.  A batch counts as done only once its record is written
-      (Spark commits the record atomically).
-    * ``winners/batch=N``    - the latest landed version of each id in batch N,
-      with its arrival, file and line.
-    * ``quarantine/batch=N`` - lines rejected in batch N.
-    * ``compacted/v=N``      - the latest versions of every delta up to N,
-      recorded by a commit of its own (see :meth:`compact`).
-
-    A batch writes only its own rows, so its cost follows the size of its
-    files, not of the trip table.  The current table is the initial table
-    with every id that has a committed landed version replaced by the latest
-    one; because files are taken in arrival order, that is the table a
-    sequential merge of each batch would give.  A stop at any point loses
-    nothing: on restart the records tell which files are done, and an
-    unfinished batch is redone under the same number, overwriting its
-    partial output, so every file applies once and every rejected line is
-    quarantined once.
+    """Ingest landed trip files, each exactly once, however often a run is stopped.
+
+    ``state_dir``, in shared storage, holds two Parquet tables:
+
+    * ``lines``    - accepted and rejected lines, in a folder per run;
+    * ``finished`` - the files that are done, each with the run that read it.
+
+    A run takes every file that is not finished, writes their lines, and then
+    records the files.  Lines count only if their file is recorded with their run,
+    so whatever a stopped run left behind is ignored and its files are read again.
+    The current table is the initial one with each landed id replaced by its latest
+    accepted line.
     """
 
-    def __init__(self, spark: SparkSession, initial_trips_path: str, state_dir: str,
-                 files_per_batch: int = 1):
+    def __init__(self, spark: SparkSession, initial_trips_path: str, state_dir: str):
         self.spark = spark
         self.initial_trips_path = initial_trips_path
         self.state_dir = state_dir.rstrip("/")
-        self.files_per_batch = files_per_batch
 
-    def _commits(self) -> list[dict]:
-        path = f"{self.state_dir}/commits"
+    def _stored(self, name: str, schema) -> DataFrame:
         try:
-            rows = self.spark.read.json(path).collect()
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return []
-            raise
-        commits = []
-        for r in rows:
-            record = r.asDict()
-            commits.append(
-                {
-                    "batch": record["batch"],
-                    "files": list(record.get("files") or []),
-                    "base": record.get("base"),
-                }
-            )
-        return sorted(commits, key=lambda c: c["batch"])
-
-    def _next_number(self, commits: list[dict]) -> int:
-        return commits[-1]["batch"] + 1 if commits else 1
-
-    def _latest_versions(self, commits: list[dict]) -> DataFrame | None:
-        """The latest landed version per id, with its arrival, file and line:
-        the newest compaction plus the batches committed after it."""
-        bases = [c for c in commits if c["base"]]
-        folded = bases[-1]["batch"] if bases else 0
-        paths = [
-            f"{self.state_dir}/winners/batch={c['batch']}" for c in commits if c["batch"] > folded
-        ]
-        if bases:
-            paths.append(bases[-1]["base"])
-        if not paths:
-            return None
-        return latest_per_key(self.spark.read.parquet(*paths), ["id"], latest_landed())
-
-    def current_table(self) -> DataFrame:
-        initial = self.spark.read.parquet(self.initial_trips_path).select(*TRIP_COLUMNS)
-        winners = self._latest_versions(self._commits())
-        if winners is None:
-            return initial
-        return replace_by_key(initial, winners.select(*TRIP_COLUMNS), ["id"])
-
-    def compact(self) -> None:
-        """Fold the committed deltas into one table of latest versions.
-
-        The versions keep their arrival, file and line, so a file that is
-        processed later but arrived earlier still loses against them.  The table
-        is written first and recorded after, as a commit of its own, so a stop
-        during compaction leaves the previous state in force.
-        """
-        commits = self._commits()
-        latest = self._latest_versions(commits)
-        if latest is None:
-            return
-        number = self._next_number(commits)
-        path = f"{self.state_dir}/compacted/v={number}"
-        write_parquet(latest, path)
-        self._record({"batch": number, "files": [], "base": path})
-
-    def quarantine(self) -> DataFrame:
-        paths = [
-            f"{self.state_dir}/quarantine/batch={c['batch']}"
-            for c in self._commits()
-            if not c["base"]
-        ]
-        if not paths:
-            return self.spark.createDataFrame(
-                [], "file_name string, line_no bigint, raw_line string, reason string"
-            )
-        return self.spark.read.parquet(*paths).select(*landing.QUARANTINE_COLUMNS)
-
-    def _record(self, commit: dict) -> None:
-        record = json.dumps(commit)
-        self.spark.read.json(self.spark.sparkContext.parallelize([record], 1)).write.mode(
-            "overwrite"
-        ).json(f"{self.state_dir}/commits/batch={commit['batch']}")
-
-    def pending_files(self, lines: DataFrame) -> list[str]:
-        """Trip files not yet committed, in order of arrival then name."""
-        done = {f for c in self._commits() for f in c["files"]}
+            return self.spark.read.schema(schema).parquet(f"{self.state_dir}/{name}")
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def finished_files(self) -> DataFrame:
+        """``file_name`` and ``run`` of every file that is done."""
+        return self._stored("finished", FINISHED_SCHEMA)
+
+    def pending_files(self, lines: DataFrame, until: datetime | None = None) -> DataFrame:
+        """``file_name`` of trip files to do, or only of those that arrived by ``until``."""
         files = (
             lines.where(F.col("file_name").startswith(landing.TRIP_FILE_PREFIX))
             .groupBy("file_name")
             .agg(F.min("arrived_at").alias("arrived_at"))
-            .orderBy("arrived_at", "file_name")
-            .select("file_name")
-            .collect()
         )
-        return [r["file_name"] for r in files if r["file_name"] not in done]
-
-    def run(self, lines: DataFrame, max_batches: int | None = None) -> int:
-        """Process pending files; stop after ``max_batches`` batches if given.
-
-        Returns the number of batches committed by this call.
-        """
-        pending = self.pending_files(lines)
-        batches = [
-            pending[i : i + self.files_per_batch]
-            for i in range(0, len(pending), self.files_per_batch)
-        ]
-        done = 0
-        for files in batches:
-            if max_batches is not None and done >= max_batches:
-                break
-            self.apply_batch(lines, files)
-            done += 1
-        return done
-
-    def apply_batch(self, lines: DataFrame, files: list[str], commit: bool = True) -> None:
-        number = self._next_number(self._commits())
-        batch = ingest_trip_lines(
-            lines.where(F.col("file_name").isin(files)), f"{self.state_dir}/ingest/batch={number}"
+        if until is not None:
+            files = files.where(F.col("arrived_at") <= F.lit(until.isoformat()).cast("timestamp_ntz"))
+        return files.join(self.finished_files(), "file_name", "left_anti").select("file_name")
+
+    def run(self, lines: DataFrame, until: datetime | None = None) -> None:
+        """Ingest all pending files in one batch; ``until`` keeps later arrivals for another run."""
+        run = f"run-{uuid.uuid4().hex}"
+        # Written first, so that files landing meanwhile cannot be recorded unread.
+        files = stage_parquet(self.pending_files(lines, until), f"{self.state_dir}/taken/{run}")
+        self.write_lines(lines, files, run)
+        files.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{self.state_dir}/finished")
+
+    def write_lines(self, lines: DataFrame, files: DataFrame, run: str) -> None:
+        """Judge the lines of ``files`` and write them under ``run``."""
+        taken = lines.join(files, "file_name", "left_semi")
+        write_outcomes(
+            landing.classify_trip_lines(taken.select(*lines.columns)), f"{self.state_dir}/lines/run={run}",
+            landing.TRIP_INGEST_COLUMNS, landing.TRIP_INGEST_SCHEMA,
         )
-        write_parquet(batch.rejected, f"{self.state_dir}/quarantine/batch={number}")
-        winners = latest_per_key(batch.accepted, ["id"], latest_landed())
-        write_parquet(winners, f"{self.state_dir}/winners/batch={number}")
-        if commit:
-            self._record({"batch": number, "files": files, "base": None})
+
+    def _finished_lines(self, outcome: str) -> DataFrame:
+        stored = self._stored("lines", STORED_LINES_SCHEMA).where(F.col("outcome") == outcome)
+        return stored.join(self.finished_files(), ["run", "file_name"], "left_semi")
+
+    def current_table(self) -> DataFrame:
+        """The trip table after all finished files."""
+        initial = self.spark.read.parquet(self.initial_trips_path)
+        return merge_trip_feed(initial, self._finished_lines("accepted"))
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines of all finished files."""
+        return self._finished_lines("rejected").select(*landing.QUARANTINE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -362,14 +293,17 @@ def vendor_map_upsert_job(spark: SparkSession, tables_dir: str, path: str | None
     return stage_parquet(merged, path or output_dir(spark, "merged-trip-vendor-map", tables_dir))
 
 
-def incremental_landing_ingest_restart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the incremental ingest one file per batch, stop after the first
-    batch and compact, restart and finish; return the final trip table."""
-    state = run_dir(spark, "incremental-ingest")
+def incremental_landing_ingest_restart_job(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None
+) -> DataFrame:
+    """The trip table after ingesting the landed files in two runs, split at the median arrival.
+
+    With a ``state_dir`` of an earlier call, only files that are new since then are read."""
+    state = state_dir or run_dir(spark, "incremental-ingest")
     lines = read_landed_lines(spark, tables_dir)
-    first = IncrementalTripIngest(spark, table_path(tables_dir, "trip_records"), state)
-    first.run(lines, max_batches=1)
-    first.compact()
-    resumed = IncrementalTripIngest(spark, table_path(tables_dir, "trip_records"), state)
+    initial = table_path(tables_dir, "trip_records")
+    middle = lines.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    IncrementalTripIngest(spark, initial, state).run(lines, until=middle)
+    resumed = IncrementalTripIngest(spark, initial, state)
     resumed.run(lines)
     return resumed.current_table()

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hackney.operators.merge import latest_per_key, replace_by_key
-from hackney.plans.feed import latest_landed
+from hackney.operators.merge import latest_per_key
+from hackney.plans.feed import latest_landed, merge_trip_feed
 from hackney.session import run_dir
 from hackney.sources import landing
-from hackney.sources.tables import LANDED_LINES_SCHEMA, TRIP_COLUMNS, read_trips
+from hackney.sources.tables import LANDED_LINES_SCHEMA, read_trips
 from hackney.streaming.runner import (
     FILES_PER_BATCH,
     file_stream,
@@ -73,11 +71,6 @@ class LandingIngestStream:
         return rows.select(*landing.QUARANTINE_COLUMNS)
 
 
-def merged_trip_table(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """The trip table as of the winners: base rows of other ids plus winners."""
-    return replace_by_key(base.select(*TRIP_COLUMNS), winners.select(*TRIP_COLUMNS), ["id"])
-
-
 class TripUpsertStream:
     """Merge a stream of accepted landed trip rows into the trip table.
 
@@ -104,53 +97,10 @@ class TripUpsertStream:
 
         run_available(per_batch_writer(accepted, write), f"{self.work_dir}/checkpoint")
 
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.work_dir}/{name}")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            return None
-
-    def latest_versions(self) -> DataFrame | None:
-        """The latest landed version per id: the newest compaction plus the
-        batches written after it."""
-        compacted = self._read("compacted")
-        deltas = self._read("winners")
-        parts = []
-        through = -1
-        if compacted is not None:
-            newest = compacted.agg(F.max("through")).first()[0]
-            if newest is not None:
-                # An empty compaction has no rows to name its batch; then every
-                # delta is read again, which leaves the latest versions unchanged.
-                through = newest
-                parts.append(compacted.where(F.col("through") == through).drop("through"))
-        if deltas is not None:
-            parts.append(deltas.where(F.col("batch") > through).drop("batch"))
-        if not parts:
-            return None
-        landed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_key(landed, ["id"], latest_landed())
-
-    def compact(self) -> None:
-        """Fold every batch written so far into ``compacted/through=N``.
-
-        Run it while the stream is stopped: a replayed batch rewrites its
-        folder, and a compaction reading at that moment could miss it.
-        """
-        deltas = self._read("winners")
-        if deltas is None:
-            return
-        through = deltas.agg(F.max("batch")).first()[0]
-        latest = self.latest_versions()
-        latest.write.mode("overwrite").parquet(f"{self.work_dir}/compacted/through={through}")
-
     def table(self) -> DataFrame:
-        latest = self.latest_versions()
-        if latest is None:
-            return self.base.select(*TRIP_COLUMNS)
-        return merged_trip_table(self.base, latest)
+        """The trip table after all batches written so far."""
+        landed = read_result(self.spark, f"{self.work_dir}/winners", landing.TRIP_INGEST_SCHEMA)
+        return merge_trip_feed(self.base, landed)
 
 
 # ---------------------------------------------------------------------------

@@ -8,10 +8,11 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from hackney.plans import feed, staging
 from hackney.session import run_dir
-from hackney.sources.tables import read_landed_lines, table_path
+from hackney.sources.tables import read_landed_lines, read_trips, table_path
 from tests.oracle import assert_same_rows, check_against_sql
 
 FEED = [
@@ -95,24 +96,34 @@ def test_incremental_ingest_survives_restarts(spark, sf001):
     state = run_dir(spark, "restart-test")
     initial = table_path(sf001, "trip_records")
     ingest = feed.IncrementalTripIngest(spark, initial, state)
-    files = ingest.pending_files(lines)
-    assert len(files) >= 2
-    assert ingest.run(lines, max_batches=1) == 1
-    ingest.compact()
-    # A stop inside the next batch: its outputs are written but never committed.
-    feed.IncrementalTripIngest(spark, initial, state).apply_batch(lines, files[1:2], commit=False)
+    assert_same_rows(ingest.current_table().collect(), read_trips(spark, sf001).collect())
+    names = lambda files: {r.file_name for r in files.collect()}
+    files = names(ingest.pending_files(lines))
+    first = lines.where(F.col("file_name").isin(list(files))).agg(F.min("arrived_at")).first()[0]
+    ingest.run(lines, until=first)
+    done = names(ingest.finished_files())
+    assert done and done < files
+    before = ingest.current_table().collect()
+    # A stop inside the next run: its lines are written, but its files are not recorded.
+    ingest.write_lines(lines, ingest.pending_files(lines), "run-stopped")
+    assert_same_rows(ingest.current_table().collect(), before)
     resumed = feed.IncrementalTripIngest(spark, initial, state)
-    assert resumed.pending_files(lines) == files[1:]
-    resumed.run(lines)
-    assert resumed.pending_files(lines) == []
-    assert resumed.run(lines) == 0
-    before = resumed.current_table().collect()
-    resumed.compact()
-    assert_same_rows(resumed.current_table().collect(), before)
-    expected = feed.trip_feed_upsert_job(spark, sf001)
-    assert_same_rows(resumed.current_table().collect(), expected.collect())
-    quarantine = feed.trip_line_quarantine_job(spark, sf001)
-    assert_same_rows(resumed.quarantine().collect(), quarantine.collect())
+    assert names(resumed.pending_files(lines)) == files - done
+    for _ in range(2):
+        resumed.run(lines)
+        assert names(resumed.pending_files(lines)) == set()
+        assert resumed.finished_files().count() == len(files)
+        expected = feed.trip_feed_upsert_job(spark, sf001)
+        assert_same_rows(resumed.current_table().collect(), expected.collect())
+        quarantine = feed.trip_line_quarantine_job(spark, sf001)
+        assert_same_rows(resumed.quarantine().collect(), quarantine.collect())
+
+
+def test_incremental_ingest_job_resumes_from_its_state(spark, sf0001):
+    state = run_dir(spark, "resumed-job")
+    runs = [feed.incremental_landing_ingest_restart_job(spark, sf0001, state).collect() for _ in range(2)]
+    assert_same_rows(runs[0], feed.trip_feed_upsert_job(spark, sf0001).collect())
+    assert_same_rows(runs[1], runs[0])
 
 
 def test_broadcast_setting_is_scoped_to_the_job(spark, sf001):

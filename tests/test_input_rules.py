@@ -63,12 +63,11 @@ def test_only_fields_that_open_with_a_quote_span_lines(spark):
     ]
 
 
-def test_a_late_file_that_arrived_earlier_loses_after_compaction(spark, sf0001):
+def test_a_late_file_that_arrived_earlier_loses(spark, sf0001):
     newer = landed(spark, "trips_20150702_a.csv", [trip_line(-1, 20)], ARRIVAL + datetime.timedelta(days=1))
     older = landed(spark, "trips_20150701_a.csv", [trip_line(-1, 10), trip_line(-2, 11)])
     ingest = feed.IncrementalTripIngest(spark, table_path(sf0001, "trip_records"), run_dir(spark, "late-file"))
     ingest.run(newer)
-    ingest.compact()
     ingest.run(newer.unionByName(older))
     costs = {r.id: r.cost for r in ingest.current_table().where("id < 0").collect()}
     assert costs == {-1: 20.0, -2: 11.0}

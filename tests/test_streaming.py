@@ -99,7 +99,6 @@ def test_landing_ingest_and_upsert_survive_restart(spark, sf001):
     ingest = ingest_once()
     schema = ingest.accepted().schema
     upsert_once(schema)
-    upsert.compact()
     lines.where(~F.col("file_name").isin(half)).write.mode("append").parquet(source)
     ingest_once()
     ingest_once()
@@ -111,8 +110,6 @@ def test_landing_ingest_and_upsert_survive_restart(spark, sf001):
     assert_same_rows(ingest.quarantine().collect(), feed.trip_line_quarantine_job(spark, sf001).collect())
     merged = feed.trip_feed_upsert_job(spark, sf001).collect()
     assert_same_rows(upsert.table().collect(), merged)
-    upsert.compact()
-    assert_same_rows(upsert.table().collect(), merged)
 
 
 def test_watermark_drops_only_late_rows(spark):
