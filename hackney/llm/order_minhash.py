@@ -6,9 +6,10 @@ values, keeps them in text order and hashes that tuple.  Two texts agree in a
 tuple when they share these k-mers in the same order, so moved text lowers the
 likeness as changed text does.
 
-The hash functions are rotations of one hash: function j orders k-mers by their
-hash minus j steps of 1/``FUNCTIONS`` of its range.  One sort therefore serves all
-functions, and everything is a native expression on the document's row.
+The hash functions are ``HASHES`` independent hashes with ``ROTATIONS`` rotations each:
+rotation j orders k-mers by their hash minus j steps of 1/``ROTATIONS`` of its range.
+One sort therefore serves all rotations of a hash, and everything is a native
+expression on the document's row.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from hackney.llm.common import read_documents, staged
 from hackney.operators.positions import bucketize
 
-FUNCTION_BITS = 6
-FUNCTIONS = 1 << FUNCTION_BITS
+HASHES = 4
+ROTATION_BITS = 4
+ROTATIONS = 1 << ROTATION_BITS
+FUNCTIONS = HASHES * ROTATIONS
 SELECTED = 2
 TOKEN = r"\S{1,8}"
-PLACE_BITS = 24
+# The longest array of 8-byte values that a row can hold has 2^28 of them.
+PLACE_BITS = 28
 PLACE = (1 << PLACE_BITS) - 1
 BUCKETS_PER_PARTITION = 3
 
@@ -58,24 +62,36 @@ def with_fingerprint(df: DataFrame, text: str, out_col: str) -> DataFrame:
         F.sequence(start, F.coalesce(F.get("_runs", run + 1), F.size("_repeats")) - 1),
         lambda i: _packed(F.xxhash64(_kmer(F.get("_repeats", i)), i - start + 1), F.get("_repeats", i)),
     )))
-    df = df.select(*step("_ordered", F.sort_array(
-        F.when(F.size("_repeats") > 0, F.concat("_first", numbered)).otherwise(F.col("_first"))
-    )))
+    df = df.select(*step(
+        "_numbered", F.when(F.size("_repeats") > 0, F.concat("_first", numbered)).otherwise(F.col("_first"))
+    ))
+    parts = [f"_tuples{n}" for n in range(HASHES)]
+    for n, part in enumerate(parts):
+        df = _with_tuples(df, n, part)
+    return df.select(*kept, F.concat(*parts).alias(out_col))
+
+
+def _with_tuples(df: DataFrame, seed: int, out_col: str) -> DataFrame:
+    """Add the tuple hashes of all rotations of one hash over the k-mers in ``_numbered``."""
+    kept = df.columns
+    df = df.select(*kept, F.sort_array(F.transform(
+        "_numbered", lambda x: _packed(F.xxhash64(_kmer(x), F.lit(seed)), x)
+    )).alias("_ordered"))
     # Where each step of the hash range begins among the sorted k-mers.
-    share = lambda x: F.shiftright(x, 64 - FUNCTION_BITS).cast("int") + FUNCTIONS // 2
+    share = lambda x: F.shiftright(x, 64 - ROTATION_BITS).cast("int") + ROTATIONS // 2
     df = df.select(*kept, "_ordered", F.filter(
         F.transform("_ordered", lambda x, i: F.when(
             (i == 0) | (share(x) != share(F.get("_ordered", i - 1))), F.struct(share(x).alias("share"), i.alias("at"))
         )),
         lambda x: x.isNotNull(),
     ).alias("_shares"))
-    # A function starts at the first k-mer in or after its share of the range, and
+    # A rotation starts at the first k-mer in or after its share of the range, and
     # past the last one at the beginning again.
     last_share = lambda run: F.coalesce(F.get("_shares", run - 1)["share"], F.lit(-1))
     begins = F.flatten(F.transform(
         "_shares", lambda x, run: F.array_repeat(x["at"], x["share"] - last_share(run))
     ))
-    wrapped = F.array_repeat(F.lit(0), FUNCTIONS - 1 - last_share(F.size("_shares")))
+    wrapped = F.array_repeat(F.lit(0), ROTATIONS - 1 - last_share(F.size("_shares")))
     df = df.select(*kept, "_ordered", F.concat(begins, wrapped).alias("_begins"))
     chosen = lambda at: F.array_sort(
         F.transform(

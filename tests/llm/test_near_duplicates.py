@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from hackney.llm import order_minhash, simhash_dedup
 from tests.llm.conftest import prose
@@ -111,3 +113,42 @@ def test_order_of_words_counts(spark):
 def test_no_documents(no_documents):
     assert simhash_dedup.near_duplicates(no_documents).count() == 0
     assert order_minhash.edit_fingerprints(no_documents).count() == 0
+
+
+def order_likeness(left: list[str], right: list[str], draws: np.random.Generator, functions: int = 2000) -> float:
+    """Share of equal tuples over many independent random orders of the k-mers."""
+    def kmers(words):
+        seen = Counter()
+        for pair in zip(words, words[1:]):
+            seen[pair] += 1
+            yield (*pair, seen[pair])
+
+    texts = [list(kmers(left)), list(kmers(right))]
+    place = {kmer: n for n, kmer in enumerate(dict.fromkeys(texts[0] + texts[1]))}
+    values = draws.random((functions, len(place)))
+    chosen = []
+    for text in texts:
+        at = np.array([place[kmer] for kmer in text])
+        least = np.sort(np.argsort(values[:, at], axis=1)[:, :2], axis=1)
+        chosen.append(at[least])
+    return float((chosen[0] == chosen[1]).all(axis=1).mean())
+
+
+def test_likeness_of_short_texts_matches_independent_functions(spark):
+    draws = np.random.default_rng(5)
+    rows, expected = [], []
+    for n in range(200):
+        words = [f"w{draws.integers(40)}" for _ in range(12)]
+        other = list(words)
+        if n % 2:
+            other[draws.integers(12)] = "new"
+        else:
+            other = words[4:] + words[:4]
+        rows.append((n, " ".join(words), " ".join(other)))
+        expected.append(order_likeness(words, other, draws))
+    frame = spark.createDataFrame(rows, "n int, a string, b string")
+    printed = order_minhash.with_fingerprint(order_minhash.with_fingerprint(frame, "a", "pa"), "b", "pb")
+    likeness = order_minhash.likeness(F.col("pa"), F.col("pb"))
+    found = [r[0] for r in printed.orderBy("n").select(likeness).collect()]
+    error = np.array(found) - np.array(expected)
+    assert abs(error.mean()) < 0.03 and error.std() < 0.12
