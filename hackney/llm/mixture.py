@@ -1,11 +1,11 @@
 """Mix sources to target weights with Pareto order sampling.
 
-Each source gets a target number of words.  A document's expected number of
-copies is its source's target over the source's size: the whole part is given to
-every document, and the fraction is its inclusion probability for one more copy.
-Documents are then ranked by random odds over inclusion odds, and the lowest
-ranks fill the source's remaining words, which makes the sample's size fixed
-where independent draws would let it vary.
+Each source gets a target number of words.  Within a source, a document's expected
+number of copies is in proportion to its weight, up to the most copies allowed: the
+whole part is given to the document for certain, and the fraction is its inclusion
+probability for one more copy.  Documents are then ranked by random odds over
+inclusion odds, and the lowest ranks fill the source's remaining words, which makes
+the sample's size fixed where independent draws would let it vary.
 
 The cut in the ranking is found from word totals of narrow rank bins, so no task
 sorts a whole source.
@@ -73,47 +73,108 @@ def source_targets(
     )
 
 
+def variety(text: Column) -> Column:
+    """Weight of a text by the variety of its words, above 0 and at most 1.
+
+    The logarithm of the number of different words over that of all words, which,
+    unlike their plain ratio, hardly depends on the length.  Text that repeats
+    itself weighs less; text of at most one word, or null, weighs 1.
+    """
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+    different = F.size(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
+    return F.when(F.size(words) > 1, F.log1p(different) / F.log1p(F.size(words))).otherwise(1.0)
+
+
+def expected_copies(classes: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
+    """Add ``expected``, the expected copies of each document, to classes of equal weight.
+
+    ``classes`` has ``source``, ``weight``, ``words`` (of the class), ``source_size`` and
+    ``target``.  Copies are in proportion to the weight and no more than
+    ``most_copies``; what the heaviest classes cannot take goes to the others, so the
+    expected words of a source add up to its target.  Also adds ``remaining``, the
+    words that whole copies leave open.
+    """
+    source = Window.partitionBy("source")
+    heaviest = source.orderBy(F.desc("weight"))
+    before = heaviest.rowsBetween(Window.unboundedPreceding, -1)
+    rest = heaviest.rowsBetween(0, Window.unboundedFollowing)
+    # Copies per unit of weight if this class and all lighter ones stay below the limit.
+    level = F.try_divide(
+        F.col("target") - most_copies * F.coalesce(F.sum("words").over(before), F.lit(0)),
+        F.sum(F.col("weight") * F.col("words")).over(rest),
+    )
+    levelled = classes.withColumn("level", level)
+    # A share within rounding of the limit has reached it.
+    full = F.col("weight") * F.col("level") >= most_copies - 1e-9
+    shared = F.max(F.when(~full, F.col("level"))).over(source)
+    copies = F.when(full, F.lit(float(most_copies))).otherwise(
+        F.coalesce(F.least(F.col("weight") * shared, F.lit(float(most_copies))), F.lit(float(most_copies)))
+    )
+    expected = levelled.withColumn("expected", F.when(F.col("source_size") > 0, copies).otherwise(1.0))
+    whole = F.floor(F.col("expected") + 1e-9).cast("long")
+    return expected.withColumn("whole", whole).withColumn(
+        "remaining", F.col("target") - F.sum(F.col("whole") * F.col("words")).over(source)
+    ).drop("level")
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
     most_copies: int = MOST_COPIES,
     seed: int = SEED,
+    document_weight: Column | None = None,
 ) -> DataFrame:
     """How often the mix takes each document.
 
+    ``document_weight`` is an expression over the columns of ``docs``: within a source,
+    a document of twice the weight is taken twice as often.  It counts to two
+    significant digits, and null, NaN or a number that is not above 0 counts as 1.
+    Without it all documents of a source weigh the same.
+
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (its source's
     words) and ``copies``.  Random numbers come from ``seed`` and ``doc_id``, so
     reruns agree.  Null texts have size 0, and a null source is a source of its
-    own.  A document without words follows its source's whole copies.  Repeated
-    ids are separate documents that draw the same number.  Extra columns are
-    ignored; an empty table gives no rows.
+    own.  Repeated ids are separate documents that draw the same number.  Extra
+    columns are ignored; an empty table gives no rows.
     """
+    weight = F.lit(1.0) if document_weight is None else document_weight.cast("double")
     sized = staged(
         docs.select(
             F.col("doc_id").cast("long"),
             F.col("source").cast("string"),
             word_count(F.col("text").cast("string")).alias("size"),
-        ),
+            weight.alias("weight"),
+        ).withColumn("weight", _two_digits(F.col("weight"))),
         "document-sizes",
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    classes = staged(
+        sized.groupBy("source", "weight").agg(F.sum("size").alias("words")), "weight-classes"
+    )
+    sizes = classes.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = staged(source_targets(sizes, weights, most_copies), "source-targets")
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
-    # A share within rounding of a whole number of copies is that number.
-    whole = F.floor(expected + 1e-9).cast("long")
-    inclusion = F.greatest(expected - whole, F.lit(0.0))
+    shares = staged(
+        expected_copies(
+            classes.alias("c")
+            .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
+            .select("c.source", "weight", "words", "source_size", "target"),
+            most_copies,
+        ),
+        "expected-copies",
+    )
+    inclusion = F.greatest(F.col("expected") - F.col("whole"), F.lit(0.0))
     uniform = (F.xxhash64(F.lit(seed), "doc_id").bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
-    odds = F.col("uniform") / (1 - F.col("uniform"))
+    odds = uniform / (1 - uniform)
     inclusion_odds = F.col("inclusion") / (1 - F.col("inclusion"))
+    same_class = F.col("d.source").eqNullSafe(F.col("t.source")) & (F.col("d.weight") == F.col("t.weight"))
     ranked = (
-        sized.withColumn("uniform", uniform).alias("d")
-        .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "uniform",
-                whole.alias("whole"), inclusion.alias("inclusion"))
+        sized.alias("d")
+        .join(shares.alias("t"), same_class)
+        .select("doc_id", "d.source", "size", "source_size", "target", "remaining", "whole",
+                inclusion.alias("inclusion"))
         .withColumn("rank", F.when(F.col("inclusion") > 0, odds / inclusion_odds))
-        # A source has one inclusion probability, so ranks rise with the uniform
-        # number, which fills the bins evenly.
-        .withColumn("bin", F.floor(F.col("uniform") * RANK_BINS).cast("int"))
+        # The cut lies near rank 1, the middle of the bins, where they are filled no
+        # more densely than by even spreading.
+        .withColumn("bin", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_BINS).cast("int"))
     )
     cut = _rank_cuts(ranked)
     below = F.col("rank") <= F.col("last_rank")
@@ -126,14 +187,19 @@ def mix(
     )
 
 
+def _two_digits(weight: Column) -> Column:
+    """``weight`` to two significant digits, so that a source has few classes of weight."""
+    usable = (weight > 0) & ~F.isnan(weight) & (weight < float("inf"))
+    return F.when(usable, F.format_string("%.1e", weight).cast("double")).otherwise(1.0)
+
+
 def _rank_cuts(ranked: DataFrame) -> DataFrame:
     """Per source, the last rank whose running words fit its remaining target,
     and the one later document that best fills what is then left."""
     open_rows = ranked.where("inclusion > 0")
-    remaining = F.col("target") - F.col("whole") * F.col("source_size")
     bins = staged(
         open_rows.groupBy("source", "bin").agg(
-            F.sum("size").alias("words"), F.first(remaining).alias("remaining")
+            F.sum("size").alias("words"), F.first("remaining").alias("remaining")
         ),
         "rank-bins",
     )
@@ -154,7 +220,7 @@ def _rank_cuts(ranked: DataFrame) -> DataFrame:
         open_rows.alias("r")
         .join(crossing.alias("b"),
               F.col("r.source").eqNullSafe(F.col("b.source")) & (F.col("r.bin") == F.col("b.bin")))
-        .select("r.source", "rank", "size", "b.bin", "before", "remaining")
+        .select("r.source", "rank", "size", "b.bin", "before", "b.remaining")
     )
     running = Window.partitionBy("source").orderBy("rank").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -203,8 +269,8 @@ def _crossing(totals: DataFrame, place: str) -> DataFrame:
 
 
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all documents and return the words taken from each."""
-    mixed = mix(read_documents(spark, tables_dir))
+    """Mix all documents, varied texts first, and return the words taken from each."""
+    mixed = mix(read_documents(spark, tables_dir), document_weight=variety(F.col("text")))
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )

@@ -99,3 +99,59 @@ def test_odd_documents_are_mixed_and_repeated(documents, document_rows, no_docum
     assert applied.columns == documents.columns
     assert applied.count() == sum(copies[d] for d, *_ in document_rows)
     assert mixture.mix(no_documents).count() == 0
+
+
+def expected_by_weight(words: dict[float, int], target: float, most: int = 3) -> dict[float, float]:
+    """Copies per document for each weight, by sharing again until none is above the most."""
+    full = set()
+    while True:
+        left = target - sum(most * words[w] for w in full)
+        level = left / (sum(w * words[w] for w in words if w not in full) or 1)
+        above = {w for w in words if w not in full and w * level > most}
+        if not above:
+            return {w: most if w in full else w * level for w in words}
+        full |= above
+
+
+def test_heavier_documents_are_taken_more_often(spark):
+    per_class = {0.5: 3000, 1.0: 1500, 2.0: 900, 40.0: 100}
+    rows = [
+        (i, "w " * (5 + i % 7), name, weight)
+        for i, (name, weight) in enumerate(
+            (name, weight) for name in ("a", "b", "c") for weight, count in per_class.items() for _ in range(count)
+        )
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, worth double")
+    mixed = mixture.mix(docs, document_weight=F.col("worth")).collect()
+    assert len(mixed) == len(rows)
+    words, taken, copies, counts = (defaultdict(int) for _ in range(4))
+    target = {}
+    for r in mixed:
+        _, _, name, weight = rows[r.doc_id]
+        words[name, weight] += r["size"]
+        taken[name] += r["size"] * r.copies
+        copies[name, weight] += r.copies
+        counts[name, weight] += 1
+        target[name] = r.target
+        assert 0 <= r.copies <= 3
+    for name in target:
+        assert abs(taken[name] - target[name]) <= 11
+        expected = expected_by_weight({w: words[name, w] for w in per_class}, target[name])
+        for weight, share in expected.items():
+            spread = 0.5 / counts[name, weight] ** 0.5
+            assert copies[name, weight] / counts[name, weight] == pytest.approx(share, abs=4 * spread + 1e-6)
+
+
+def test_unusable_weights_count_as_one(spark):
+    rows = [(i, "some words here", "ab"[i % 2], w) for i, w in enumerate(
+        [None, 0.0, -1.0, float("nan"), float("inf"), 1.0] * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, worth double")
+    found = {(r.doc_id, r.copies) for r in mixture.mix(docs, document_weight=F.col("worth")).collect()}
+    assert found == {(r.doc_id, r.copies) for r in mixture.mix(docs).collect()}
+
+
+def test_repetitive_text_has_less_variety(spark):
+    texts = [None, "", "one", "one two three four", "one one one one", "again and " * 500]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", mixture.variety(F.col("text")).alias("v"))
+    v = {r.n: r.v for r in rows.collect()}
+    assert v[0] == v[1] == v[2] == v[3] == 1.0 and 0 < v[5] < v[4] < 1
