@@ -54,8 +54,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their target weights."""
-    copies = mixture.mix(docs).select("doc_id", "copies")
+    """Repeat or drop documents so that the sources meet their target weights.
+
+    Within a source, texts that repeat themselves are taken less often.
+    """
+    copies = mixture.mix(docs, document_weight=mixture.variety(F.col("text"))).select("doc_id", "copies")
     return mixture.apply_mixture(docs, copies)
 
 
