@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from hackney.llm.common import read_documents, staged
 from hackney.operators.positions import bucketize
 
-HASHES = 4
-ROTATION_BITS = 4
+HASHES = 2
+ROTATION_BITS = 5
 ROTATIONS = 1 << ROTATION_BITS
 FUNCTIONS = HASHES * ROTATIONS
 SELECTED = 2
