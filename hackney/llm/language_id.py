@@ -180,9 +180,11 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     draw = F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     counts = F.pandas_udf(_sparse_rows, "features array<int>, counts array<int>")
     sample = usable.where(draw < chance).select("doc_id", "lang", counts("text").alias("row"))
-    sample = sample.select("doc_id", "lang", "row.*").toPandas().sort_values("doc_id")
-    labels = np.searchsorted(languages, sample["lang"].to_numpy(dtype=str))
-    rows = [(f, weigh(f, c, idf)) for f, c in zip(sample["features"], sample["counts"])]
+    # Arrow keeps the numbers as arrays; as Python integers they take several times the memory.
+    sample = sample.select("doc_id", "lang", "row.*").toArrow().sort_by("doc_id")
+    labels = np.searchsorted(languages, np.array(sample["lang"].to_pylist(), dtype=str))
+    pairs = ((f.values.to_numpy(), c.values.to_numpy()) for f, c in zip(sample["features"], sample["counts"]))
+    rows = [(f, weigh(f, c, idf)) for f, c in pairs]
 
     # Every fifth document is kept back to fit the temperature.
     kept_back = np.arange(len(rows)) % 5 == 4

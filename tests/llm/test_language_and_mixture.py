@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -44,6 +45,20 @@ def test_without_labels_everything_is_undetermined(documents, no_documents):
     assert {r.p.lang_pred for r in rows} == {"und"}
 
 
+def test_training_holds_a_few_bytes_per_feature(spark):
+    """Long made-up texts of random letters, which hold most of the possible features."""
+    source = random.Random(3)
+    rows = [(i, "".join(source.choices("abcdefghijklmnopqrstuvwxyz ", k=15_000)), "ab"[i % 2]) for i in range(150)]
+    features = sum(len(language_id.ngram_counts(text)[0]) for _, text, _ in rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(8).localCheckpoint()
+    tracemalloc.start()
+    try:
+        assert language_id.train(docs).languages == ["a", "b"]
+        assert tracemalloc.get_traced_memory()[1] < 20 * features
+    finally:
+        tracemalloc.stop()
+
+
 def shared_targets(sizes, weights=(5, 2, 1), most=3):
     """Share all words by weight, again and again, until no target is above its limit."""
     order = sorted(sizes, key=lambda s: (s is None, s))
