@@ -102,6 +102,14 @@ def test_study_scores_each_fold_without_learning_from_it(spark, sf001):
     assert complaint_models.vocabulary_size_study(alone, stops, sizes=(4,), folds=3).first()[:3] == (4, 30, 1.0)
 
 
+def test_vocabulary_words_are_counted_without_filling_the_vector_up(spark):
+    tokens = spark.createDataFrame([(["a", "b", "a", "z"],), (["z"],), ([],)], "tokens array<string>")
+    counted = text.vocabulary_counts(tokens, ["a", "b"], 500)
+    assert [r.n_vocab_tokens for r in counted.collect()] == [3, 0, 0]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" in plan and "aggregate(UDF(" not in plan
+
+
 def test_twenty_thousand_labels_are_indexed(spark):
     docs = spark.range(60_000).select((F.col("id") % 20_001).cast("string").alias("label"))
     indexed = text.index_labels(docs, text.label_index(docs))
