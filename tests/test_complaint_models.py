@@ -136,3 +136,41 @@ def test_normalised_text_and_its_words(spark):
     assert [tuple(r) for r in given.select(normalize_text("t"), tokenize("t")).collect()] == [
         ("don t pay na ve", ["don", "t", "pay", "na", "ve"]), ("", []), (" ", []), (None, None),
     ]
+
+
+def test_training_uses_free_cores_evenly(spark):
+    assert classify.sized_for_training(spark.range(9_000)).rdd.getNumPartitions() == 1
+    assert classify.sized_for_training(spark.range(40_000)).rdd.getNumPartitions() == 4
+    assert [classify.training_partitions(n, 12) for n in (0, 120_000, 120_001, 600_001)] == [1, 12, 12, 24]
+
+
+def test_collapsing_copies_is_not_run_to_plan_the_next_step(spark):
+    rows = [(1, "2015-01-02", "Loan", "late fee"), (1, "2015-01-02", "Loan", "late fee"),
+            (1, "2015-01-02", "loan", "late fee"), (2, "2015-01-02", "Loan", "late fee")]
+    complaints = spark.createDataFrame(rows, "complaint_id long, received string, product string, narrative string")
+    stops = spark.createDataFrame([("the",)], "term string")
+    texts_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(narrative):
+        texts_read.add(1)
+        return narrative
+
+    tokens = text.complaint_tokens(complaints.withColumn("narrative", counted("narrative")), stops, dedup=True)
+    assert texts_read.value == 0
+    assert sorted(r.complaint_id for r in tokens.collect()) == [1, 1, 2]
+    assert texts_read.value > 0
+
+
+def test_documents_counted_once_equal_a_separate_fit(spark, tmp_path):
+    rows = [(1, "a", ["x", "y", "x"], True), (2, "b", ["y", "z"], True), (3, "", ["x"], True),
+            (4, "a", [], True), (5, "b", ["w", "x"], False), (6, "b", ["w"], False)]
+    tokens = spark.createDataFrame(rows, "id long, label string, tokens array<string>, known boolean")
+    for name, learn_from, known in [("all", None, tokens), ("some", F.col("known"), tokens.where("known"))]:
+        model, docs = text.fit_documents(tokens, str(tmp_path / name), learn_from)
+        expected = classify.without_unused(text.fit_tfidf(known))
+        assert model == expected
+        want = text.tfidf_vectors(expected, tokens).select("id", "label", "features").orderBy("id").collect()
+        assert docs.select("id", "label", "features").orderBy("id").collect() == want
+        # Later uses read the counts instead of splitting the texts again.
+        assert "tokens" not in docs._jdf.queryExecution().optimizedPlan().toString()
